@@ -45,3 +45,60 @@ def latest_batch_date(spark: SparkSession, data_dir: str) -> dt.date | None:
     from marketlake.functions import utc_date
 
     return feed(spark, data_dir).agg(utc_date(F.max("fetched_at"))).first()[0]
+
+
+# DuckDB statements that restate the jobs' results over the same tables (registered as
+# views under their table names). They are the jobs' own cross-checks; each builds on
+# these common table expressions.
+
+def _nan(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+def r(expr: str, places: int) -> str:
+    """Half-away-from-zero rounding in the check SQL (matches ``round_half_away``)."""
+    target = "BIGINT" if places == 0 else "DOUBLE"
+    # Through the shortest decimal text: DuckDB's direct double-to-decimal cast drifts.
+    return f"CAST(round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38, 9)), {places}) AS {target})"
+
+
+# Deliverable bars of every batch, cleaned as landing stages them.
+LANDING_SQL = f"""landing AS (
+  SELECT fetch_id, fetched_at, CAST(timezone('UTC', fetched_at) AS DATE) AS batch_date, date, ticker,
+         {_nan('open')} AS open, {_nan('high')} AS high, {_nan('low')} AS low, close,
+         {r(_nan('volume'), 0)} AS volume
+  FROM bar_feed
+  WHERE NOT coalesce(isnan(close), true)
+)"""
+
+# Keyed silver: earliest delivery per key, flagged by the quality rules.
+SILVER_SQL = LANDING_SQL + """,
+kept AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at, fetch_id, open, high, low, close, volume) AS rn
+    FROM landing) WHERE rn = 1
+),
+silver AS (
+  SELECT date, ticker, open, high, low, close, volume,
+         CAST(batch_date AS TIMESTAMP) AS load_date,
+         CASE WHEN close IS NULL OR open IS NULL THEN 'invalid_null'
+              WHEN close <= 0 OR open <= 0 THEN 'invalid_price'
+              WHEN high < low THEN 'invalid_high_low'
+              WHEN close > high OR close < low THEN 'invalid_close_range'
+              WHEN volume <= 0 THEN 'invalid_volume'
+              ELSE 'valid' END AS status,
+         batch_date, fetched_at, fetch_id
+  FROM kept
+),
+valid AS (SELECT * FROM silver WHERE status = 'valid')"""
+
+# The dimension: each ticker's last update by (updated_at, update_id).
+DIMENSION_SQL = """dim AS (
+  SELECT ticker, company_name, sector, industry, currency FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY updated_at DESC, update_id DESC) AS rn
+    FROM ticker_profiles) WHERE rn = 1
+)"""
+
+GOLD_INPUTS_SQL = "WITH " + SILVER_SQL + ",\n" + DIMENSION_SQL
+
+

@@ -153,3 +153,198 @@ def pair_correlation(spark: SparkSession, data_dir: str, t1: str | None = None,
         picked = most_traded_tickers(spark, data_dir, 2) + ["", ""]
         t1, t2 = picked[0], picked[1]
     return corr.pair_correlation(common.silver(spark, data_dir), t1, t2)
+
+
+# ---- DuckDB cross-checks of the jobs above (see ``common.GOLD_INPUTS_SQL``) -------------
+_W = "OVER (PARTITION BY v.ticker ORDER BY v.date"
+_VD = "FROM valid v JOIN dim d ON v.ticker = d.ticker"
+_AS_OF = "DATE '2026-12-31'"
+
+DAILY_RETURNS_SQL = common.GOLD_INPUTS_SQL + f"""
+SELECT v.date, v.ticker, d.company_name, d.sector, v.close,
+       lag(v.close) {_W}) AS prev_close,
+       {common.r(f"(v.close - lag(v.close) {_W})) / lag(v.close) {_W}) * 100", 2)} AS daily_return_pct
+{_VD}"""
+
+MOVING_AVERAGE_SQL = common.GOLD_INPUTS_SQL + f"""
+SELECT v.date, v.ticker, d.company_name, v.close,
+       {common.r(f"avg(v.close) {_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)", 2)} AS ma_30d,
+       {common.r(f"avg(v.close) {_W} ROWS BETWEEN 89 PRECEDING AND CURRENT ROW)", 2)} AS ma_90d
+{_VD}"""
+
+CUMULATIVE_RETURNS_SQL = common.GOLD_INPUTS_SQL + f""",
+base AS (SELECT ticker, arg_min(close, date) AS base FROM valid GROUP BY ticker)
+SELECT v.date, v.ticker, d.company_name, d.sector, v.close,
+       {common.r("(v.close - b.base) / b.base * 100", 2)} AS cumulative_return_pct
+{_VD} JOIN base b ON v.ticker = b.ticker"""
+
+VOLATILITY_SQL = common.GOLD_INPUTS_SQL + f"""
+SELECT v.date, v.ticker, d.company_name, d.sector,
+       {common.r(f"stddev_samp(v.close) {_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)", 2)} AS volatility_30d,
+       {common.r(f"stddev_samp(v.close) {_W} ROWS BETWEEN 89 PRECEDING AND CURRENT ROW)", 2)} AS volatility_90d,
+       {common.r(f"stddev_samp(v.close) {_W} ROWS BETWEEN 179 PRECEDING AND CURRENT ROW)", 2)} AS volatility_180d
+{_VD}"""
+
+DRAWDOWN_SQL = common.GOLD_INPUTS_SQL + f"""
+SELECT v.date, v.ticker, d.company_name, v.close,
+       max(v.close) {_W} ROWS UNBOUNDED PRECEDING) AS peak_price,
+       {common.r(f"(v.close - max(v.close) {_W} ROWS UNBOUNDED PRECEDING)) / max(v.close) {_W} ROWS UNBOUNDED PRECEDING) * 100", 2)} AS drawdown_pct
+{_VD}"""
+
+MONTHLY_VOLUME_SQL = common.GOLD_INPUTS_SQL + f"""
+SELECT CAST(date_trunc('month', v.date) AS DATE) AS month, v.ticker, d.company_name, d.sector,
+       {common.r("avg(v.volume)", 0)} AS avg_daily_volume, CAST(sum(v.volume) AS BIGINT) AS total_volume
+{_VD} GROUP BY ALL ORDER BY month, v.ticker"""
+
+_AVG_VOL = f"avg(v.volume) {_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"
+
+VOLUME_VS_PRICE_SQL = common.GOLD_INPUTS_SQL + f"""
+SELECT v.date, v.ticker, d.company_name, v.close, v.volume,
+       {common.r(_AVG_VOL, 0)} AS avg_volume_30d,
+       CASE WHEN v.volume > {_AVG_VOL} * 1.5 THEN 'high_volume' ELSE 'normal_volume' END AS volume_signal
+{_VD}"""
+
+TICKER_PROFILE_SQL = common.GOLD_INPUTS_SQL + f""",
+ma AS ({MOVING_AVERAGE_SQL.split(common.GOLD_INPUTS_SQL)[1]}),
+dd AS ({DRAWDOWN_SQL.split(common.GOLD_INPUTS_SQL)[1]}),
+vp AS ({VOLUME_VS_PRICE_SQL.split(common.GOLD_INPUTS_SQL)[1]})
+SELECT ma.date, ma.ticker, ma.close, ma.ma_30d, ma.ma_90d, dd.peak_price, dd.drawdown_pct,
+       vp.volume, vp.avg_volume_30d, vp.volume_signal
+FROM ma JOIN dd USING (ticker, date) JOIN vp USING (ticker, date)"""
+
+HIGH_VOLUME_DAYS_SQL = common.GOLD_INPUTS_SQL + f""",
+dr AS ({DAILY_RETURNS_SQL.split(common.GOLD_INPUTS_SQL)[1]}),
+vp AS ({VOLUME_VS_PRICE_SQL.split(common.GOLD_INPUTS_SQL)[1]})
+SELECT vp.date, vp.ticker, vp.volume, vp.avg_volume_30d, dr.daily_return_pct
+FROM vp JOIN dr USING (ticker, date) WHERE vp.volume_signal = 'high_volume'"""
+
+_MOST_TRADED = f"""dr AS ({DAILY_RETURNS_SQL.split(common.GOLD_INPUTS_SQL)[1]}),
+traded AS (SELECT ticker, row_number() OVER (ORDER BY count(*) DESC, ticker) AS pos FROM dr GROUP BY ticker)"""
+
+RECENT_RETURNS_SQL = common.GOLD_INPUTS_SQL + f""",
+{_MOST_TRADED}
+SELECT ticker, date, daily_return_pct FROM dr
+WHERE ticker = (SELECT ticker FROM traded WHERE pos = 1)
+ORDER BY date DESC LIMIT 10"""
+
+_PERFORMANCE_SNAP = f"""snap AS (
+  SELECT ticker, arg_max(close, date) AS cur,
+         arg_min(close, date) FILTER (WHERE date >= date_trunc('year', {_AS_OF})) AS ytd,
+         arg_min(close, date) FILTER (WHERE date >= {_AS_OF} - INTERVAL 1 MONTH) AS m1,
+         arg_min(close, date) FILTER (WHERE date >= {_AS_OF} - INTERVAL 3 MONTH) AS m3
+  FROM valid WHERE date <= {_AS_OF} GROUP BY ticker)"""
+
+_PERFORMANCE_SELECT = f"""SELECT s.ticker, d.company_name, d.sector, {common.r("s.cur", 2)} AS current_price,
+       {common.r("(s.cur - s.ytd) / s.ytd * 100", 2)} AS ytd_return_pct,
+       {common.r("(s.cur - s.m1) / s.m1 * 100", 2)} AS one_month_return_pct,
+       {common.r("(s.cur - s.m3) / s.m3 * 100", 2)} AS three_month_return_pct
+FROM snap s JOIN dim d ON s.ticker = d.ticker"""
+
+PERFORMANCE_SUMMARY_SQL = common.GOLD_INPUTS_SQL + ",\n" + _PERFORMANCE_SNAP + "\n" + _PERFORMANCE_SELECT
+
+BEST_WORST_PERFORMERS_SQL = common.GOLD_INPUTS_SQL + f""",
+v2 AS (SELECT * FROM valid WHERE date <= {_AS_OF}),
+snap AS (
+  SELECT ticker, max(date) AS last_date, arg_max(close, date) AS latest,
+         arg_max(close, date) FILTER (WHERE date <= {_AS_OF} - 30) AS c30,
+         arg_max(close, date) FILTER (WHERE date <= {_AS_OF} - 90) AS c90,
+         arg_max(close, date) FILTER (WHERE date <= {_AS_OF} - 180) AS c180
+  FROM v2 GROUP BY ticker),
+cur AS (
+  SELECT s.*, d.company_name, d.sector, (s.latest - s.c30) / s.c30 * 100 AS r30
+  FROM snap s JOIN dim d ON s.ticker = d.ticker
+  WHERE s.last_date = (SELECT max(date) FROM v2))
+SELECT ticker, company_name, sector, {common.r("latest", 2)} AS latest_close,
+       {common.r("c30", 2)} AS close_30d, {common.r("c90", 2)} AS close_90d, {common.r("c180", 2)} AS close_180d,
+       {common.r("r30", 2)} AS return_30d_pct,
+       {common.r("(latest - c90) / c90 * 100", 2)} AS return_90d_pct,
+       {common.r("(latest - c180) / c180 * 100", 2)} AS return_180d_pct,
+       CAST(rank() OVER (ORDER BY r30 DESC NULLS FIRST) AS BIGINT) AS rank_best
+FROM cur ORDER BY return_30d_pct DESC NULLS FIRST"""
+
+TOP_PERFORMERS_SQL = f"""SELECT ticker, company_name, return_30d_pct, rank_best
+FROM ({BEST_WORST_PERFORMERS_SQL}) ORDER BY rank_best"""
+
+PERIOD_KPIS_SQL = common.GOLD_INPUTS_SQL + f""",
+m AS (
+  SELECT v.ticker, v.date,
+         (v.close - lag(v.close) {_W})) / lag(v.close) {_W}) * 100 AS r,
+         {common.r(f"(v.close - max(v.close) {_W} ROWS UNBOUNDED PRECEDING)) / max(v.close) {_W} ROWS UNBOUNDED PRECEDING) * 100", 2)} AS dd
+  {_VD}),
+p AS (SELECT unnest([30, 90, 180]) AS period_days)
+SELECT m.ticker, CAST(p.period_days AS INTEGER) AS period_days, avg(m.r) AS avg_return_pct,
+       CASE WHEN count(m.r) >= 2 AND stddev_samp(m.r) <> 0 THEN avg(m.r) / stddev_samp(m.r) * sqrt(252) END AS sharpe_ratio,
+       min(m.dd) AS max_drawdown_pct
+FROM m JOIN p ON m.date <= {_AS_OF} AND m.date > {_AS_OF} - p.period_days
+GROUP BY ALL"""
+
+VOLATILITY_RANKING_SQL = common.GOLD_INPUTS_SQL + f""",
+vol AS ({VOLATILITY_SQL.split(common.GOLD_INPUTS_SQL)[1]}),
+last AS (SELECT ticker, max(date) AS date, arg_max(volatility_30d, date) AS volatility_30d FROM vol GROUP BY ticker)
+SELECT ticker, date, volatility_30d,
+       CAST(rank() OVER (ORDER BY volatility_30d DESC NULLS LAST) AS BIGINT) AS vol_rank
+FROM last"""
+
+SECTOR_PERIOD_RETURNS_SQL = common.GOLD_INPUTS_SQL + f""",
+{_PERFORMANCE_SNAP},
+ps AS ({_PERFORMANCE_SELECT})
+SELECT sector, count(*) AS member_count,
+       {common.r("avg(ytd_return_pct)", 2)} AS avg_ytd_return_pct,
+       {common.r("avg(one_month_return_pct)", 2)} AS avg_one_month_return_pct,
+       {common.r("avg(three_month_return_pct)", 2)} AS avg_three_month_return_pct
+FROM ps WHERE sector IS NOT NULL GROUP BY sector"""
+
+STALE_TICKERS_SQL = common.GOLD_INPUTS_SQL + """
+SELECT v.ticker, max(v.date) AS last_date,
+       CAST(datediff('day', max(v.date), (SELECT max(date) FROM valid)) AS INTEGER) AS days_behind
+FROM valid v JOIN dim d ON v.ticker = d.ticker
+GROUP BY v.ticker HAVING max(v.date) < (SELECT max(date) FROM valid)"""
+
+_SECTOR_DAYS = f"""sd AS (
+  SELECT v.date, d.sector, avg(v.close) AS m, count(*) AS member_count
+  {_VD} WHERE d.sector IS NOT NULL GROUP BY v.date, d.sector)"""
+
+SECTOR_COMPARISON_SQL = common.GOLD_INPUTS_SQL + f""",
+{_SECTOR_DAYS}
+SELECT date, sector, {common.r("m", 2)} AS avg_close,
+       {common.r("(m - first(m) OVER (PARTITION BY sector ORDER BY date)) / first(m) OVER (PARTITION BY sector ORDER BY date) * 100", 2)} AS sector_return_pct
+FROM sd ORDER BY date, sector"""
+
+SECTOR_MEMBERSHIP_DAILY_SQL = common.GOLD_INPUTS_SQL + f""",
+{_SECTOR_DAYS}
+SELECT date, sector, member_count FROM sd"""
+
+_RETURNS = """ret AS (
+  SELECT ticker, date, (close - lag(close) OVER w) / lag(close) OVER w AS r
+  FROM valid WINDOW w AS (PARTITION BY ticker ORDER BY date)
+  QUALIFY r IS NOT NULL),
+pairs AS (
+  SELECT a.ticker AS ticker_a, b.ticker AS ticker_b,
+         CASE WHEN count(*) < 2 OR min(a.r) = max(a.r) OR min(b.r) = max(b.r) THEN NULL
+              ELSE corr(a.r, b.r) END AS c
+  FROM ret a JOIN ret b ON a.date = b.date AND a.ticker < b.ticker
+  GROUP BY ALL)"""
+
+CORRELATION_SQL = common.GOLD_INPUTS_SQL + f""",
+{_RETURNS}
+SELECT ticker_a, ticker_b, {common.r("c", 4)} AS correlation FROM pairs"""
+
+CORRELATION_FULL_SQL = common.GOLD_INPUTS_SQL + f""",
+{_RETURNS},
+c AS (SELECT ticker_a, ticker_b, {common.r("c", 4)} AS correlation FROM pairs)
+SELECT ticker_a, ticker_b, correlation FROM c
+UNION ALL SELECT ticker_b, ticker_a, correlation FROM c
+UNION ALL SELECT DISTINCT ticker, ticker, 1.0 FROM valid"""
+
+CORRELATION_SUBSET_SQL = common.GOLD_INPUTS_SQL + f""",
+{_RETURNS},
+big AS (SELECT sector FROM dim WHERE sector IS NOT NULL GROUP BY sector ORDER BY count(*) DESC, sector LIMIT 1),
+members AS (SELECT ticker FROM dim WHERE sector = (SELECT sector FROM big))
+SELECT ticker_a, ticker_b, {common.r("c", 4)} AS correlation FROM pairs
+WHERE ticker_a IN (SELECT ticker FROM members) AND ticker_b IN (SELECT ticker FROM members)"""
+
+PAIR_CORRELATION_SQL = common.GOLD_INPUTS_SQL + f""",
+{_MOST_TRADED},
+{_RETURNS}
+SELECT ticker_a, ticker_b, {common.r("c", 4)} AS correlation FROM pairs
+WHERE ticker_a IN (SELECT ticker FROM traded WHERE pos <= 2) AND ticker_b IN (SELECT ticker FROM traded WHERE pos <= 2)"""

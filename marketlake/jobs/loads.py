@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from marketlake import schemas
 from marketlake.functions import bar_status
-from marketlake.jobs import common
+from marketlake.jobs import common, quality
 from marketlake.operators import keyed
 from marketlake.operators.landing import BAR_COLUMNS
 from marketlake.plans import gold, loads
@@ -137,3 +137,30 @@ def materialize_gold_tables(spark: SparkSession, data_dir: str, as_of=common.DEF
         store, common.silver(spark, data_dir), common.dimension_table(spark, data_dir), as_of
     )
     return spark.createDataFrame(written, "table_name string, row_count bigint")
+
+
+# ---- DuckDB cross-checks of the jobs above -----------------------------------------------
+LOAD_BRONZE_BY_KEY_SQL = "WITH " + common.SILVER_SQL + """
+SELECT date, ticker, open, high, low, close, volume FROM silver"""
+
+LOAD_SILVER_BY_KEY_SQL = "WITH " + common.SILVER_SQL + """
+SELECT date, ticker, open, high, low, close, volume, load_date, status FROM silver"""
+
+LOAD_BRONZE_WATERMARK_SQL = "WITH " + quality._WATERMARK_SQL + """
+SELECT date, ticker, open, high, low, close, volume FROM wm"""
+
+LOAD_SILVER_WATERMARK_SQL = "WITH " + quality._WATERMARK_SQL + f""",
+fail AS (SELECT min(batch_date) AS b FROM (SELECT batch_date FROM wm GROUP BY batch_date, ticker, date HAVING count(*) > 1))
+SELECT date, ticker, open, high, low, close, volume, CAST(batch_date AS TIMESTAMP) AS load_date, {quality._STATUS} AS status
+FROM wm WHERE (SELECT b FROM fail) IS NULL OR batch_date < (SELECT b FROM fail)"""
+
+LAND_FEED_FETCH_SQL = "WITH " + common.LANDING_SQL + """
+SELECT date, ticker, open, high, low, close, volume FROM landing
+WHERE batch_date = (SELECT max(CAST(timezone('UTC', fetched_at) AS DATE)) FROM bar_feed)"""
+
+READ_BARS_SQL = """WITH req AS (
+  SELECT unnest(symbols) AS ticker FROM (
+    SELECT symbols FROM fetch_runs WHERE kind = 'feed' ORDER BY started_at DESC, fetch_id DESC LIMIT 1))
+SELECT date, ticker, """ + ", ".join(f"{common._nan(m)} AS {m}" for m in ("open", "high", "low", "close", "volume")) + """
+FROM bar_feed
+WHERE ticker IN (SELECT ticker FROM req) AND date >= DATE '2026-12-31' - 730 AND date < DATE '2026-12-31' - 1"""

@@ -162,3 +162,150 @@ def dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers in silver without a dimension row, and the reverse."""
     return dimension.dimension_coverage(common.silver(spark, data_dir), common.dimension_table(spark, data_dir))
+
+
+# ---- DuckDB cross-checks of the jobs above (see ``common.GOLD_INPUTS_SQL``) -------------
+_STATUS = """CASE WHEN close IS NULL OR open IS NULL THEN 'invalid_null'
+              WHEN close <= 0 OR open <= 0 THEN 'invalid_price'
+              WHEN high < low THEN 'invalid_high_low'
+              WHEN close > high OR close < low THEN 'invalid_close_range'
+              WHEN volume <= 0 THEN 'invalid_volume'
+              ELSE 'valid' END"""
+
+VALIDATE_BARS_SQL = f"""WITH b AS (
+  SELECT fetch_id, date, ticker, {common._nan('open')} AS open, {common._nan('high')} AS high,
+         {common._nan('low')} AS low, {common._nan('close')} AS close, {common._nan('volume')} AS volume
+  FROM bar_feed)
+SELECT *, {_STATUS} AS status FROM b"""
+
+INVALID_ROWS_SQL = "WITH " + common.SILVER_SQL + """
+SELECT date, ticker, status FROM silver WHERE status <> 'valid'"""
+
+QUALITY_SUMMARY_SQL = "WITH " + common.SILVER_SQL + """
+SELECT batch_date, count(*) FILTER (WHERE status = 'valid') AS valid_count,
+       count(*) FILTER (WHERE status <> 'valid') AS invalid_count
+FROM silver GROUP BY batch_date"""
+
+QUALITY_BY_TICKER_MONTH_SQL = "WITH " + common.SILVER_SQL + """
+SELECT ticker, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS total_rows,
+       count(*) FILTER (WHERE status = 'valid') AS valid_rows,
+       count(*) FILTER (WHERE status = 'invalid_null') AS invalid_null,
+       count(*) FILTER (WHERE status = 'invalid_price') AS invalid_price,
+       count(*) FILTER (WHERE status = 'invalid_high_low') AS invalid_high_low,
+       count(*) FILTER (WHERE status = 'invalid_close_range') AS invalid_close_range,
+       count(*) FILTER (WHERE status = 'invalid_volume') AS invalid_volume
+FROM silver GROUP BY ALL"""
+
+TRADING_GAPS_SQL = "WITH " + common.SILVER_SQL + """,
+g AS (SELECT ticker, lag(date) OVER (PARTITION BY ticker ORDER BY date) AS gap_start, date AS gap_end FROM valid)
+SELECT ticker, gap_start, gap_end, CAST(gap_end - gap_start AS INTEGER) AS gap_days
+FROM g WHERE gap_end - gap_start >= 5"""
+
+DUPLICATE_KEYS_SQL = "WITH " + common.LANDING_SQL + """,
+k AS (SELECT batch_date, ticker, date, count(*) AS copies FROM landing GROUP BY ALL),
+f AS (SELECT ticker, date, min(batch_date) AS first_batch FROM landing GROUP BY ALL)
+SELECT k.batch_date, k.ticker, k.date, k.copies, k.batch_date > f.first_batch AS in_earlier
+FROM k JOIN f USING (ticker, date) WHERE k.copies > 1 OR k.batch_date > f.first_batch"""
+
+INSERT_MISSING_COUNTS_SQL = "WITH " + common.LANDING_SQL + """,
+f AS (SELECT ticker, date, min(batch_date) AS batch_date FROM landing GROUP BY ALL),
+ins AS (SELECT batch_date, count(*) AS inserted FROM f GROUP BY ALL),
+rows_ AS (SELECT batch_date, count(*) AS n FROM landing GROUP BY ALL)
+SELECT batch_date, CAST(coalesce(inserted, 0) AS BIGINT) AS inserted, CAST(n - coalesce(inserted, 0) AS BIGINT) AS skipped
+FROM rows_ LEFT JOIN ins USING (batch_date)"""
+
+FETCH_COMPLETENESS_SQL = """WITH req AS (
+  SELECT DISTINCT fetch_id, unnest(symbols) AS ticker FROM fetch_runs WHERE kind = 'feed' AND outcome = 'ok')
+SELECT fetch_id, ticker FROM req
+WHERE NOT EXISTS (SELECT 1 FROM bar_feed b WHERE b.fetch_id = req.fetch_id AND b.ticker = req.ticker)"""
+
+FETCH_RUN_HEALTH_SQL = """WITH r AS (
+  SELECT group_name, outcome, started_at,
+         row_number() OVER (PARTITION BY group_name ORDER BY started_at, fetch_id)
+         - row_number() OVER (PARTITION BY group_name, outcome = 'failed' ORDER BY started_at, fetch_id) AS island
+  FROM fetch_runs WHERE kind = 'feed'),
+s AS (SELECT group_name, max(n) AS streak FROM (
+        SELECT group_name, island, count(*) AS n FROM r WHERE outcome = 'failed' GROUP BY ALL) GROUP BY ALL)
+SELECT group_name, count(*) AS runs, count(*) FILTER (WHERE outcome = 'ok') AS ok_runs,
+       count(*) FILTER (WHERE outcome = 'empty') AS empty_runs,
+       count(*) FILTER (WHERE outcome = 'failed') AS failed_runs,
+       CAST(coalesce(any_value(s.streak), 0) AS BIGINT) AS max_failed_streak,
+       CAST(timezone('UTC', min(started_at)) AS DATE) AS first_run,
+       CAST(timezone('UTC', max(started_at)) AS DATE) AS last_run
+FROM r LEFT JOIN s USING (group_name) GROUP BY group_name"""
+
+DUPLICATE_DELIVERIES_SQL = """SELECT fetch_id, CAST(count(*) - count(DISTINCT (fetched_at, date, ticker,
+       CAST(open AS VARCHAR), CAST(high AS VARCHAR), CAST(low AS VARCHAR), CAST(close AS VARCHAR), CAST(volume AS VARCHAR))) AS BIGINT) AS repeated_rows
+FROM bar_feed GROUP BY fetch_id HAVING repeated_rows > 0"""
+
+RESTATED_BARS_SQL = "WITH " + common.LANDING_SQL.replace(
+    common.r(common._nan("volume"), 0) + " AS volume", common._nan("volume") + " AS volume"
+) + """
+SELECT ticker, date, count(DISTINCT (CAST(open AS VARCHAR), CAST(high AS VARCHAR), CAST(low AS VARCHAR),
+                                    CAST(close AS VARCHAR), CAST(volume AS VARCHAR))) AS versions,
+       arg_min(close, (fetched_at, fetch_id)) AS first_close, arg_max(close, (fetched_at, fetch_id)) AS last_close
+FROM landing GROUP BY ALL HAVING versions > 1"""
+
+LANDING_DROPS_SQL = """SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS batch_date, count(*) AS delivered,
+       count(*) FILTER (WHERE coalesce(isnan(close), true)) AS dropped,
+       count(DISTINCT ticker) FILTER (WHERE coalesce(isnan(close), true)) AS dropped_tickers
+FROM bar_feed GROUP BY ALL"""
+
+# Watermark bronze: a batch appends rows dated after the latest date of all earlier batches.
+_WATERMARK_SQL = common.LANDING_SQL + """,
+marks AS (
+  SELECT batch_date, max(batch_max) OVER (ORDER BY batch_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark_before
+  FROM (SELECT batch_date, max(date) AS batch_max FROM landing GROUP BY ALL)),
+wm AS (SELECT l.*, m.mark_before FROM landing l JOIN marks m USING (batch_date)
+       WHERE m.mark_before IS NULL OR l.date > m.mark_before)"""
+
+BRONZE_KEY_CLASHES_SQL = "WITH " + _WATERMARK_SQL + """
+SELECT ticker, date, count(*) AS copies,
+       count(DISTINCT (CAST(open AS VARCHAR), CAST(high AS VARCHAR), CAST(low AS VARCHAR), CAST(close AS VARCHAR), CAST(volume AS VARCHAR))) AS distinct_versions,
+       min(batch_date) AS first_batch
+FROM wm GROUP BY ALL HAVING count(*) > 1"""
+
+LATE_ROWS_REPORT_SQL = "WITH " + common.SILVER_SQL + ",\n" + _WATERMARK_SQL.split(common.LANDING_SQL + ",")[1] + """
+SELECT s.ticker, s.date, s.fetched_at, m.mark_before AS bronze_mark
+FROM silver s JOIN marks m USING (batch_date)
+WHERE NOT EXISTS (SELECT 1 FROM wm WHERE wm.ticker = s.ticker AND wm.date = s.date)"""
+
+LOAD_MODE_COMPARISON_SQL = "WITH " + _WATERMARK_SQL + """,
+f AS (SELECT ticker, date, min(batch_date) AS batch_date FROM landing GROUP BY ALL)
+SELECT l.batch_date, count(*) AS landed,
+       (SELECT count(*) FROM wm WHERE wm.batch_date = l.batch_date) AS watermark_appended,
+       (SELECT count(*) FROM f WHERE f.batch_date = l.batch_date) AS key_inserted
+FROM landing l GROUP BY l.batch_date"""
+
+HIGH_WATER_MARK_SQL = "WITH " + common.SILVER_SQL + ",\n" + _WATERMARK_SQL.split(common.LANDING_SQL + ",")[1] + """
+SELECT (SELECT max(date) FROM wm) AS bronze_mark, (SELECT max(date) FROM silver) AS silver_mark"""
+
+SILVER_AS_OF_LOAD_SQL = "WITH " + common.SILVER_SQL + """,
+cut AS (SELECT min(batch_date) + CAST((max(batch_date) - min(batch_date)) // 2 AS INTEGER) AS d FROM landing)
+SELECT date, ticker, open, high, low, close, volume, status FROM silver WHERE batch_date <= (SELECT d FROM cut)"""
+
+UPSERT_TICKER_DIMENSION_SQL = "WITH " + common.DIMENSION_SQL + "\nSELECT * FROM dim"
+
+DIMENSION_AS_OF_SQL = """WITH cut AS (
+  SELECT to_timestamp((epoch_us(min(updated_at)) + (epoch_us(max(updated_at)) - epoch_us(min(updated_at))) // 2) / 1e6) AS t
+  FROM ticker_profiles)
+SELECT ticker, company_name, sector, industry, currency FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY updated_at DESC, update_id DESC) AS rn
+  FROM ticker_profiles WHERE updated_at <= (SELECT t FROM cut)) WHERE rn = 1"""
+
+DIMENSION_CHANGES_SQL = """WITH u AS (SELECT DISTINCT update_id, ticker, updated_at, company_name, sector, industry, currency FROM ticker_profiles),
+p AS (SELECT *, lag(company_name) OVER w AS pc, lag(sector) OVER w AS ps, lag(industry) OVER w AS pi,
+             lag(currency) OVER w AS pcur, row_number() OVER w AS pos
+      FROM u WINDOW w AS (PARTITION BY ticker ORDER BY updated_at, update_id)),
+c AS (SELECT update_id, ticker, updated_at,
+             list_filter([CASE WHEN company_name IS DISTINCT FROM pc THEN 'company_name' END,
+                          CASE WHEN sector IS DISTINCT FROM ps THEN 'sector' END,
+                          CASE WHEN industry IS DISTINCT FROM pi THEN 'industry' END,
+                          CASE WHEN currency IS DISTINCT FROM pcur THEN 'currency' END], lambda x: x IS NOT NULL) AS changed
+      FROM p WHERE pos > 1)
+SELECT * FROM c WHERE len(changed) > 0"""
+
+DIMENSION_COVERAGE_SQL = common.GOLD_INPUTS_SQL + """
+SELECT coalesce(s.ticker, d.ticker) AS ticker, s.ticker IS NOT NULL AS in_silver, d.ticker IS NOT NULL AS in_dimension
+FROM (SELECT DISTINCT ticker FROM silver) s FULL OUTER JOIN (SELECT ticker FROM dim) d ON s.ticker = d.ticker
+WHERE s.ticker IS NULL OR d.ticker IS NULL"""

@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.functions import pct_change, round_half_away, ticker_window, trailing_rows
 
-RUNNING = ticker_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def running():
+    """All rows of the ticker up to and including this one."""
+    return ticker_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def valid_rows(silver: DataFrame, *cols: str) -> DataFrame:
@@ -44,7 +48,7 @@ def moving_average(n: int) -> Column:
 
 
 def peak_price() -> Column:
-    return F.max("close").over(RUNNING)
+    return F.max("close").over(running())
 
 
 def avg_volume(n: int = 30) -> Column:
@@ -86,7 +90,7 @@ def moving_averages(silver: DataFrame, dimension: DataFrame, short: int = 30, lo
 def cumulative_returns(silver: DataFrame, dimension: DataFrame) -> DataFrame:
     """Percent change of close since the ticker's first valid row (0 on that row)."""
     rows = with_dimension(valid_rows(silver, "close"), dimension, "company_name", "sector")
-    base = F.first("close").over(RUNNING)
+    base = F.first("close").over(running())
     return rows.select(
         "date",
         "ticker",
