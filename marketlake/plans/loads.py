@@ -159,13 +159,22 @@ def load_bronze_by_key(store: TableStore, landing: DataFrame) -> LoadReport:
     return LoadReport(per_batch=[r.asDict() for r in counts])
 
 
-def load_silver_by_key(store: TableStore, load_ts: dt.datetime | None = None) -> LoadReport:
-    """Validate bronze rows whose (ticker, date) silver lacks and append them, flagged."""
+def load_silver_by_key(
+    store: TableStore, load_ts: dt.datetime | None = None, scope: DataFrame | None = None
+) -> LoadReport:
+    """Validate bronze rows whose (ticker, date) silver lacks and append them, flagged.
+
+    ``scope`` (a frame with ``ticker, date``) limits the step to those keys, e.g. the
+    keys of one streaming micro-batch; bronze rows of the scope that an interrupted run
+    left out of silver are picked up too.
+    """
     store.create(SILVER, SILVER_TABLE)
     silver = store.read(SILVER, SILVER_TABLE)
     bronze = store.read(BRONZE, BRONZE_TABLE)
     if bronze is None:
         return LoadReport()
+    if scope is not None:
+        bronze = bronze.join(scope.select(*KEY).distinct(), KEY, "left_semi")
     fresh = bronze.join(silver.select(*KEY), KEY, "left_anti")
     return _append_silver(store, keyed.stamp_silver(fresh, load_ts))
 
