@@ -93,7 +93,9 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     marks = watermark.batch_marks(land).select("batch_date", F.col("mark_before").alias("bronze_mark"))
     bronze_keys = watermark.watermark_appends(land).select(*keyed.KEY).distinct()
     kept = keyed.first_deliveries(land).join(bronze_keys, keyed.KEY, "left_anti")
-    return kept.join(marks, "batch_date").select("ticker", "date", "fetched_at", "bronze_mark")
+    return kept.join(watermark.broadcast_marks(marks), "batch_date").select(
+        "ticker", "date", "fetched_at", "bronze_mark"
+    )
 
 
 def load_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

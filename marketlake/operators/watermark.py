@@ -29,6 +29,17 @@ def batch_marks(landing: DataFrame, start_mark=None) -> DataFrame:
     return per_batch.withColumn("mark_before", running)
 
 
+def broadcast_marks(marks: DataFrame) -> DataFrame:
+    """Broadcast a per-batch table to a join with the rows.
+
+    It has one row per batch date, and batch dates are UTC calendar days of the
+    requests, so its size is bounded by the days in the span, not by the data. Without
+    the hint Spark would estimate it from the feed's size and shuffle every row by
+    ``batch_date``, sending a whole backfill batch to one task.
+    """
+    return F.broadcast(marks)
+
+
 def watermark_appends(landing: DataFrame, start_mark=None) -> DataFrame:
     """Rows each batch appends to bronze under the date watermark, unchanged.
 
@@ -36,7 +47,7 @@ def watermark_appends(landing: DataFrame, start_mark=None) -> DataFrame:
     mark is NULL (the first non-empty batch). Repeats inside an appended batch all stay.
     """
     marks = batch_marks(landing, start_mark).select("batch_date", "mark_before")
-    return landing.join(marks, "batch_date").where(
+    return landing.join(broadcast_marks(marks), "batch_date").where(
         F.col("mark_before").isNull() | (F.col("date") > F.col("mark_before"))
     )
 

@@ -95,3 +95,14 @@ def high_water_mark(table: DataFrame | None):
     if table is None:
         return None
     return table.agg(F.max("date")).first()[0]
+
+
+def read_new_rows(table: DataFrame | None, since, columns) -> DataFrame | None:
+    """Chosen columns of the rows dated strictly after ``since``; all rows when it is None.
+
+    The date bound is a literal, so it reaches the Parquet scan as a pushed filter.
+    """
+    if table is None:
+        return None
+    rows = table if since is None else table.where(F.col("date") > F.lit(since))
+    return rows.select(*columns)

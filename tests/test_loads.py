@@ -125,3 +125,22 @@ def test_dimension_upsert(spark):
     assert changes == {3: ["company_name"], 6: ["company_name"]}
     as_of = {r.ticker for r in dimension.dimension_as_of(updates, ts(1)).collect()}
     assert as_of == {"AAA", "abc "}
+
+
+def test_daily_load_registers_views_that_follow_silver(spark, store):
+    from marketlake.plans.daily import run_daily_load
+    from marketlake.plans.tables import read_new_rows
+
+    ts = lambda d: dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc)
+    profiles = spark.createDataFrame([(1, "A", "A Co", "Tech", "SW", "USD", ts(1))], schemas.TICKER_PROFILES)
+    first = _feed(spark, [(1, D(2024, 1, 2), D(2024, 1, 2), "A", 10.0), (1, D(2024, 1, 2), D(2024, 1, 1), "A", 9.0)])
+    report = run_daily_load(spark, store, first, profiles, as_of=D(2024, 1, 5))
+    assert len(report["views"]) == 11
+    assert spark.table("gold_daily_returns").count() == 2
+    second = _feed(spark, [(2, D(2024, 1, 3), D(2024, 1, 3), "A", 11.0)])
+    run_daily_load(spark, store, second, as_of=D(2024, 1, 5))
+    assert spark.table("gold_daily_returns").count() == 3
+    silver = store.read(loads.SILVER, loads.SILVER_TABLE)
+    newer = read_new_rows(silver, D(2024, 1, 2), ["date", "ticker"])
+    assert [tuple(r) for r in newer.collect()] == [(D(2024, 1, 3), "A")]
+    assert read_new_rows(silver, None, ["date"]).count() == 3
