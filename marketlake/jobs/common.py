@@ -102,3 +102,29 @@ DIMENSION_SQL = """dim AS (
 GOLD_INPUTS_SQL = "WITH " + SILVER_SQL + ",\n" + DIMENSION_SQL
 
 
+# Wide extracts in long form: one row per extract, date and (metric, suffix) column,
+# then the five metrics of each complete suffix side by side for requested symbols.
+WIDE_SQL = f"""long_ AS (
+  UNPIVOT wide_extracts ON COLUMNS(* EXCLUDE (extract_id, date)) INTO NAME col VALUE val),
+parts AS (
+  SELECT extract_id, date, split_part(col, '_', 1) AS metric,
+         substr(col, length(split_part(col, '_', 1)) + 2) AS suffix, val
+  FROM long_),
+complete AS (
+  SELECT substr(column_name, length(split_part(column_name, '_', 1)) + 2) AS suffix
+  FROM (DESCRIBE wide_extracts)
+  WHERE split_part(column_name, '_', 1) IN ('open', 'high', 'low', 'close', 'volume')
+  GROUP BY suffix HAVING count(DISTINCT split_part(column_name, '_', 1)) = 5),
+req AS (
+  SELECT DISTINCT fetch_id AS extract_id, s AS ticker,
+         replace(regexp_replace(lower(s), '^\\^', ''), '.', '_') AS suffix
+  FROM (SELECT fetch_id, unnest(symbols) AS s FROM fetch_runs WHERE kind = 'wide') WHERE s IS NOT NULL),
+bars AS (
+  SELECT p.extract_id, p.date, r.ticker,
+         {_nan("max(val) FILTER (WHERE metric = 'open')")} AS open,
+         {_nan("max(val) FILTER (WHERE metric = 'high')")} AS high,
+         {_nan("max(val) FILTER (WHERE metric = 'low')")} AS low,
+         {_nan("max(val) FILTER (WHERE metric = 'close')")} AS close,
+         {r(_nan("max(val) FILTER (WHERE metric = 'volume')"), 0)} AS volume
+  FROM parts p JOIN complete c USING (suffix) JOIN req r ON r.extract_id = p.extract_id AND r.suffix = p.suffix
+  GROUP BY p.extract_id, p.date, r.ticker)"""

@@ -4,6 +4,7 @@ directory, as a first run would, and returns what it wrote."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from marketlake.sources import read_bars as select_bars
 from marketlake.sources import read_wide_extracts, reshape_wide_bars as reshape, table_path
 
 
+log = logging.getLogger("marketlake.jobs")
+
+
 def _store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, fresh_root(spark, label))
 
@@ -63,9 +67,19 @@ def land_wide_extract(spark: SparkSession, data_dir: str, extract_id: int | None
     if extract_id is None:
         extract_id = runs.where(F.col("kind") == "wide").agg(F.min("fetch_id")).first()[0]
     rows = _wide(spark, data_dir).where(F.col("extract_id") == F.lit(extract_id))
+    _report_skipped(spark, data_dir, runs.where(F.col("fetch_id") == F.lit(extract_id)))
     return loads.land_batch(_store(spark, "landing-wide"), rows)
 
 
+def _report_skipped(spark: SparkSession, data_dir: str, runs: DataFrame) -> None:
+    """Log the requested symbols each wide extract skips for a missing metric column."""
+    from marketlake.sources import wide_extract_audit
+
+    audit = wide_extract_audit(spark, table_path(data_dir, "wide_extracts"), runs)
+    for r in audit.where(F.size("skipped") > 0).select("extract_id", "skipped").collect():
+        log.warning("wide extract %s: skipped %s (missing metric columns)", r["extract_id"], list(r["skipped"]))
+
+
 def load_wide_extracts_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed bar history from every wide extract; the earliest-started extract wins."""
     runs = common.fetch_runs(spark, data_dir).select(F.col("fetch_id").alias("extract_id"), "started_at")
@@ -75,6 +89,7 @@ def load_wide_extracts_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min(F.struct("started_at", "extract_id", *schemas.MEASURES)).alias("k"))
         .select(*keyed.KEY, *(F.col(f"k.{m}").alias(m) for m in schemas.MEASURES))
     )
+    _report_skipped(spark, data_dir, common.fetch_runs(spark, data_dir))
     store = _store(spark, "wide-history")
     store.create("bar_history", _HISTORY)
     history = store.read("bar_history", _HISTORY)
@@ -164,3 +179,16 @@ READ_BARS_SQL = """WITH req AS (
 SELECT date, ticker, """ + ", ".join(f"{common._nan(m)} AS {m}" for m in ("open", "high", "low", "close", "volume")) + """
 FROM bar_feed
 WHERE ticker IN (SELECT ticker FROM req) AND date >= DATE '2026-12-31' - 730 AND date < DATE '2026-12-31' - 1"""
+
+RESHAPE_WIDE_BARS_SQL = "WITH " + common.WIDE_SQL + """
+SELECT extract_id, date, ticker, open, high, low, close, volume FROM bars WHERE close IS NOT NULL"""
+
+LOAD_WIDE_EXTRACTS_BY_KEY_SQL = "WITH " + common.WIDE_SQL + f""",
+ranked AS (
+  SELECT b.*, row_number() OVER (PARTITION BY ticker, date ORDER BY f.started_at, b.extract_id) AS rn
+  FROM bars b JOIN fetch_runs f ON f.fetch_id = b.extract_id WHERE b.close IS NOT NULL)
+SELECT date, ticker, open, high, low, close, volume, {quality._STATUS} AS status FROM ranked WHERE rn = 1"""
+
+LAND_WIDE_EXTRACT_SQL = "WITH " + common.WIDE_SQL + """
+SELECT date, ticker, open, high, low, close, volume FROM bars
+WHERE close IS NOT NULL AND extract_id = (SELECT min(fetch_id) FROM fetch_runs WHERE kind = 'wide')"""

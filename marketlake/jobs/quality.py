@@ -140,11 +140,26 @@ def silver_as_of_load(spark: SparkSession, data_dir: str, batch_date: dt.date |
 
 
 def upsert_ticker_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticker dimension after every attribute update (type 1)."""
-    return common.dimension_table(spark, data_dir)
+    """The stored ticker dimension after upserting every attribute update (type 1).
+
+    The updates are applied as two batches in ``updated_at`` order -- those up to the
+    midpoint moment, then the rest -- into a newly created dimension table, so tickers
+    the second batch does not mention keep their rows.
+    """
+    from marketlake.plans.dimension import upsert_ticker_dimension as upsert
+    from marketlake.plans.tables import TableStore, fresh_root
+
+    updates = common.profiles(spark, data_dir)
+    store = TableStore(spark, fresh_root(spark, "dimension"))
+    moment = midpoint_update_time(spark, data_dir)
+    if moment is not None:
+        upsert(store, updates.where(F.col("updated_at") <= F.lit(moment)))
+        return upsert(store, updates.where(F.col("updated_at") > F.lit(moment)))
+    return upsert(store, updates)
 
 
 def midpoint_update_time(spark: SparkSession, data_dir: str):
+    """Midway between the first and last attribute update: an example moment."""
     lo, hi = common.profiles(spark, data_dir).agg(F.min("updated_at"), F.max("updated_at")).first()
     return None if lo is None else lo + (hi - lo) / 2
 
@@ -311,3 +326,12 @@ DIMENSION_COVERAGE_SQL = common.GOLD_INPUTS_SQL + """
 SELECT coalesce(s.ticker, d.ticker) AS ticker, s.ticker IS NOT NULL AS in_silver, d.ticker IS NOT NULL AS in_dimension
 FROM (SELECT DISTINCT ticker FROM silver) s FULL OUTER JOIN (SELECT ticker FROM dim) d ON s.ticker = d.ticker
 WHERE s.ticker IS NULL OR d.ticker IS NULL"""
+
+WIDE_EXTRACT_AUDIT_SQL = "WITH " + common.WIDE_SQL + """,
+landed AS (SELECT extract_id, count(DISTINCT ticker) AS n FROM bars WHERE close IS NOT NULL GROUP BY extract_id)
+SELECT f.fetch_id AS extract_id,
+       (SELECT count(*) FROM req WHERE req.extract_id = f.fetch_id) AS requested,
+       coalesce((SELECT n FROM landed WHERE landed.extract_id = f.fetch_id), 0) AS landed,
+       coalesce((SELECT list_sort(list(ticker)) FROM req
+                 WHERE req.extract_id = f.fetch_id AND suffix NOT IN (SELECT suffix FROM complete)), []) AS skipped
+FROM fetch_runs f WHERE f.kind = 'wide'"""

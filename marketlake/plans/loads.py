@@ -156,6 +156,8 @@ def load_bronze_by_key(store: TableStore, landing: DataFrame) -> LoadReport:
     )
     if any(r["inserted"] for r in counts):
         store.append(BRONZE, delta)
+    for r in counts:
+        log.info("bronze batch %s: inserted=%d skipped=%d", r["batch_date"], r["inserted"], r["skipped"])
     return LoadReport(per_batch=[r.asDict() for r in counts])
 
 
