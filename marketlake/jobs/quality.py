@@ -135,7 +135,10 @@ def silver_as_of_load(spark: SparkSession, data_dir: str, batch_date: dt.date |
     """Silver as it stood after the batch of ``batch_date`` (default: the midpoint batch)."""
     if batch_date is None:
         batch_date = midpoint_batch_date(spark, data_dir)
-    silver = common.silver(spark, data_dir).where(F.col("batch_date") <= F.lit(batch_date))
+    # A key's kept delivery is on or before the batch exactly when its earliest one is,
+    # so the batch bound is applied to the scan, before keys are chosen.
+    feed = landing.fetched_by_end_of(common.feed(spark, data_dir), batch_date)
+    silver = keyed.keyed_silver(feed)
     return silver.select("date", "ticker", "open", "high", "low", "close", "volume", "status")
 
 

@@ -44,11 +44,14 @@ def landing_rows(feed: DataFrame) -> DataFrame:
 
 def landing_batch(feed: DataFrame, batch_date: dt.date) -> DataFrame:
     """The landing rows of one evening, as the bar columns only."""
-    return (
-        landing_rows(feed.where(F.col("fetched_at") >= F.lit(_utc_start(batch_date))))
-        .where(F.col("batch_date") == F.lit(batch_date))
-        .select(*BAR_COLUMNS)
-    )
+    start, end = _utc_start(batch_date), _utc_start(batch_date + dt.timedelta(days=1))
+    in_batch = feed.where((F.col("fetched_at") >= F.lit(start)) & (F.col("fetched_at") < F.lit(end)))
+    return landing_rows(in_batch).select(*BAR_COLUMNS)
+
+
+def fetched_by_end_of(feed: DataFrame, batch_date: dt.date) -> DataFrame:
+    """Deliveries whose request ran on or before UTC date ``batch_date`` (a scan filter)."""
+    return feed.where(F.col("fetched_at") < F.lit(_utc_start(batch_date + dt.timedelta(days=1))))
 
 
 def _utc_start(d: dt.date) -> dt.datetime:

@@ -139,7 +139,7 @@ def load_bronze_by_key(store: TableStore, landing: DataFrame) -> LoadReport:
     skipped counts per batch; a rerun inserts nothing.
     """
     store.create(BRONZE, BRONZE_TABLE)
-    bronze = store.read(BRONZE, BRONZE_TABLE)
+    bronze = _from_earliest(store.read(BRONZE, BRONZE_TABLE), landing)
     kept = keyed.first_deliveries(landing).join(bronze.select(*KEY), KEY, "left_anti")
     delta = _checkpointed(kept.select(*BAR_COLUMNS, "batch_date"))
     inserted = delta.groupBy("batch_date").agg(F.count("*").alias("inserted"))
@@ -161,6 +161,19 @@ def load_bronze_by_key(store: TableStore, landing: DataFrame) -> LoadReport:
     return LoadReport(per_batch=[r.asDict() for r in counts])
 
 
+def _from_earliest(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``table`` rows dated on or after the earliest date in ``rows``.
+
+    Only those can share a key with ``rows``. The bound is a literal, so the Parquet
+    scan skips files and row groups whose date statistics lie entirely before it (loads
+    append date-clustered files).
+    """
+    earliest = rows.agg(F.min("date")).first()[0]
+    if earliest is None:
+        return table.limit(0)
+    return table.where(F.col("date") >= F.lit(earliest))
+
+
 def load_silver_by_key(
     store: TableStore, load_ts: dt.datetime | None = None, scope: DataFrame | None = None
 ) -> LoadReport:
@@ -176,7 +189,8 @@ def load_silver_by_key(
     if bronze is None:
         return LoadReport()
     if scope is not None:
-        bronze = bronze.join(scope.select(*KEY).distinct(), KEY, "left_semi")
+        bronze = _from_earliest(bronze, scope).join(scope.select(*KEY).distinct(), KEY, "left_semi")
+        silver = _from_earliest(silver, scope)
     fresh = bronze.join(silver.select(*KEY), KEY, "left_anti")
     return _append_silver(store, keyed.stamp_silver(fresh, load_ts))
 
