@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from marketlake import schemas
 from marketlake.functions import bar_status
 from marketlake.jobs import common, quality
+from marketlake.jobs import gold as gold_sql
 from marketlake.operators import keyed
 from marketlake.operators.landing import BAR_COLUMNS
 from marketlake.plans import gold, loads
@@ -192,3 +193,12 @@ SELECT date, ticker, open, high, low, close, volume, {quality._STATUS} AS status
 LAND_WIDE_EXTRACT_SQL = "WITH " + common.WIDE_SQL + """
 SELECT date, ticker, open, high, low, close, volume FROM bars
 WHERE close IS NOT NULL AND extract_id = (SELECT min(fetch_id) FROM fetch_runs WHERE kind = 'wide')"""
+
+_GOLD_NAMES = list(gold.gold_queries(common.DEFAULT_AS_OF))
+
+MATERIALIZE_GOLD_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'gold_{n}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({getattr(gold_sql, n.upper() + '_SQL')})"
+    for n in _GOLD_NAMES
+)
+
+REGISTER_GOLD_VIEWS_SQL = "SELECT * FROM (VALUES " + ", ".join(f"('gold_{n}')" for n in _GOLD_NAMES) + ") AS v(view_name)"

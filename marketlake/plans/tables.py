@@ -37,10 +37,7 @@ def try_read(spark: SparkSession, location: str, schema: T.StructType | None = N
     if schema is not None:
         reader = reader.schema(schema)
     try:
-        df = reader.load(location)
-        if schema is not None:
-            spark.read.format(fmt).load(location).schema  # fails when the path is absent
-        return df
+        return reader.load(location)
     except AnalysisException:
         return None
 
