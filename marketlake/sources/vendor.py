@@ -18,19 +18,33 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_bar_feed(spark: SparkSession, path: str) -> DataFrame:
+def read_declared(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Read ``path`` with a declared schema (no inference) in ``parquet``, ``csv`` or ``json``.
+
+    CSV files carry a header row; ``NaN`` in a numeric CSV column reads as NaN, as in
+    the Parquet deliveries. Array columns (the request symbols) need Parquet or JSON.
+    """
+    reader = spark.read.schema(schema).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true").option("mode", "FAILFAST")
+    elif fmt == "json":
+        reader = reader.option("mode", "FAILFAST")
+    return reader.load(path)
+
+
+def read_bar_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Every delivered bar as the vendor sent it (NaNs and repeats included)."""
-    return spark.read.schema(schemas.BAR_FEED).parquet(path)
+    return read_declared(spark, path, schemas.BAR_FEED, fmt)
 
 
-def read_fetch_runs(spark: SparkSession, path: str) -> DataFrame:
+def read_fetch_runs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """One row per vendor request, long feed and wide extracts alike."""
-    return spark.read.schema(schemas.FETCH_RUNS).parquet(path)
+    return read_declared(spark, path, schemas.FETCH_RUNS, fmt)
 
 
-def read_ticker_profiles(spark: SparkSession, path: str) -> DataFrame:
+def read_ticker_profiles(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Instrument attribute updates, as fed to the ticker dimension."""
-    return spark.read.schema(schemas.TICKER_PROFILES).parquet(path)
+    return read_declared(spark, path, schemas.TICKER_PROFILES, fmt)
 
 
 def fetch_window(mark: dt.date | None, as_of: dt.date, lookback_days: int = 730, lag_days: int = 1):

@@ -63,3 +63,30 @@ def test_validate_bars_keeps_every_row(spark):
     assert len(out) == 3
     assert sorted(r["status"] for r in out) == ["invalid_null", "valid", "valid"]
     assert all(r["close"] is None for r in out if r["status"] == "invalid_null")
+
+
+def test_feed_reads_the_same_from_csv_and_json(spark, tmp_path):
+    import datetime as dt
+
+    from marketlake import schemas
+    from marketlake.operators.keyed import keyed_silver
+    from marketlake.sources import read_bar_feed
+
+    ts = dt.datetime(2024, 1, 2, 22, 0, tzinfo=dt.timezone.utc)
+    rows = [
+        (1, ts, dt.date(2024, 1, 2), "AAA", 1.0, 2.0, 0.5, 1.5, 10.0),
+        (1, ts, dt.date(2024, 1, 3), "BRK.B", NAN, 2.0, 1.0, 1.5, NAN),
+        (2, ts, dt.date(2024, 1, 3), "AAA", 1.0, None, None, 1.5, 3.0),
+    ]
+    feed = spark.createDataFrame(rows, schemas.BAR_FEED)
+    for fmt in ("csv", "json"):
+        path = str(tmp_path / fmt)
+        writer = feed.write.format(fmt)
+        if fmt == "csv":
+            writer = writer.option("header", "true")
+        writer.save(path)
+        again = read_bar_feed(spark, path, fmt)
+        cols = ["ticker", "date", "close", "status"]
+        assert sorted(map(tuple, keyed_silver(again).select(*cols).collect())) == sorted(
+            map(tuple, keyed_silver(feed).select(*cols).collect())
+        ), fmt
