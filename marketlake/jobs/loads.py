@@ -19,7 +19,7 @@ from marketlake.operators.landing import BAR_COLUMNS
 from marketlake.plans import gold, loads
 from marketlake.plans.tables import TableStore, fresh_root
 from marketlake.sources import read_bars as select_bars
-from marketlake.sources import read_wide_extracts, reshape_wide_bars as reshape, table_path
+from marketlake.sources import read_wide_extracts, reshape_wide_bars as reshape, table_path, wide_extract_audit
 
 
 log = logging.getLogger("marketlake.jobs")
@@ -74,8 +74,6 @@ def land_wide_extract(spark: SparkSession, data_dir: str, extract_id: int | None
 
 def _report_skipped(spark: SparkSession, data_dir: str, runs: DataFrame) -> None:
     """Log the requested symbols each wide extract skips for a missing metric column."""
-    from marketlake.sources import wide_extract_audit
-
     audit = wide_extract_audit(spark, table_path(data_dir, "wide_extracts"), runs)
     for r in audit.where(F.size("skipped") > 0).select("extract_id", "skipped").collect():
         log.warning("wide extract %s: skipped %s (missing metric columns)", r["extract_id"], list(r["skipped"]))
