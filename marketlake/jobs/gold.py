@@ -59,6 +59,16 @@ def high_volume_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.high_volume_days(*_inputs(spark, data_dir))
 
 
+def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak-to-trough-to-recovery episodes of each ticker."""
+    return series.drawdown_episodes(*_inputs(spark, data_dir))
+
+
+def index_beta(spark: SparkSession, data_dir: str, index_ticker: str = "^CMX") -> DataFrame:
+    """Beta and correlation of each ticker's daily returns to the benchmark index."""
+    return series.index_beta(*_inputs(spark, data_dir), index_ticker)
+
+
 def most_traded_tickers(spark: SparkSession, data_dir: str, n: int) -> list[str]:
     """The ``n`` tickers with the most daily-return rows (ties by text): example arguments."""
     daily = series.daily_returns(*_inputs(spark, data_dir))
@@ -348,3 +358,28 @@ PAIR_CORRELATION_SQL = common.GOLD_INPUTS_SQL + f""",
 {_RETURNS}
 SELECT ticker_a, ticker_b, {common.r("c", 4)} AS correlation FROM pairs
 WHERE ticker_a IN (SELECT ticker FROM traded WHERE pos <= 2) AND ticker_b IN (SELECT ticker FROM traded WHERE pos <= 2)"""
+
+DRAWDOWN_EPISODES_SQL = common.GOLD_INPUTS_SQL + f""",
+m AS (
+  SELECT v.ticker, v.date, v.close, max(v.close) {_W} ROWS UNBOUNDED PRECEDING) AS peak
+  {_VD}),
+e AS (SELECT *, sum(CASE WHEN close >= peak THEN 1 ELSE 0 END) OVER (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING) AS episode FROM m),
+g AS (
+  SELECT ticker, episode, min(date) AS peak_date, arg_min(peak, date) AS peak_price,
+         min((close - peak) / peak * 100) AS depth_pct,
+         arg_min(date, ((close - peak) / peak * 100, date)) AS trough_date
+  FROM e GROUP BY ticker, episode)
+SELECT ticker, peak_date, peak_price, trough_date, depth_pct,
+       lead(peak_date) OVER (PARTITION BY ticker ORDER BY episode) AS recovery_date
+FROM g QUALIFY depth_pct < 0"""
+
+INDEX_BETA_SQL = common.GOLD_INPUTS_SQL + f""",
+ret AS (
+  SELECT v.ticker, v.date, (v.close - lag(v.close) {_W})) / lag(v.close) {_W}) AS r
+  {_VD} QUALIFY r IS NOT NULL),
+ix AS (SELECT date, r AS r_index FROM ret WHERE ticker = '^CMX')
+SELECT ret.ticker, count(*) AS shared_days,
+       CASE WHEN count(*) >= 2 AND var_samp(r_index) > 0 THEN covar_samp(r, r_index) / var_samp(r_index) END AS beta,
+       CASE WHEN count(*) >= 2 AND var_samp(r_index) > 0 AND var_samp(r) > 0
+            THEN covar_samp(r, r_index) / (stddev_samp(r) * stddev_samp(r_index)) END AS correlation
+FROM ret JOIN ix USING (date) WHERE ret.ticker <> '^CMX' GROUP BY ret.ticker"""

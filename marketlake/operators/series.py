@@ -206,3 +206,66 @@ def monthly_volume(silver: DataFrame, dimension: DataFrame) -> DataFrame:
         )
         .orderBy("month", "ticker")
     )
+
+
+def drawdown_episodes(silver: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Peak-to-trough-to-recovery episodes of each ticker's close.
+
+    An episode starts on a running peak and lasts until the next row that reaches a new
+    peak; only episodes that fall below their peak are kept. ``trough_date`` is the
+    first row at the deepest drawdown, ``depth_pct`` that drawdown (unrounded), and
+    ``recovery_date`` the first row back at or above the peak (NULL while still under
+    water). Episodes are numbered by a running count of peak rows, so this is one window
+    pass and one aggregate per (ticker, episode).
+    """
+    rows = with_dimension(valid_rows(silver, "close"), dimension)
+    peak = peak_price()
+    marked = rows.select(
+        "ticker", "date", "close", peak.alias("peak"), (F.col("close") >= peak).alias("at_peak")
+    ).withColumn("episode", F.sum(F.col("at_peak").cast("int")).over(running()))
+    episodes = marked.groupBy("ticker", "episode").agg(
+        F.min("date").alias("peak_date"),
+        F.max("peak").alias("peak_price"),
+        F.min(F.struct(pct_change("close", "peak").alias("depth"), F.col("date"))).alias("low"),
+    )
+    ordered = Window.partitionBy("ticker").orderBy("episode")
+    return (
+        episodes.withColumn("recovery_date", F.lead("peak_date").over(ordered))
+        .where(F.col("low.depth") < 0)
+        .select(
+            "ticker",
+            "peak_date",
+            "peak_price",
+            F.col("low.date").alias("trough_date"),
+            F.col("low.depth").alias("depth_pct"),
+            "recovery_date",
+        )
+    )
+
+
+def index_beta(silver: DataFrame, dimension: DataFrame, index_ticker: str = "^CMX") -> DataFrame:
+    """Each ticker's beta and correlation to a benchmark index over shared return dates.
+
+    Daily fractional returns are computed per ticker over its full valid history; each
+    ticker's returns are joined on date to the index's. The index's series is one
+    ticker's rows -- at most one per trading day of the span -- so it is broadcast.
+    ``beta = covar_samp(r, r_index) / var_samp(r_index)``; NULL with fewer than two
+    shared dates or a constant index series there.
+    """
+    rows = with_dimension(valid_rows(silver, "close"), dimension)
+    prev = F.lag("close").over(ticker_window())
+    returns = rows.select("ticker", "date", F.try_divide(F.col("close") - prev, prev).alias("r")).where(
+        F.col("r").isNotNull()
+    )
+    index = returns.where(F.col("ticker") == F.lit(index_ticker)).select("date", F.col("r").alias("r_index"))
+    paired = returns.where(F.col("ticker") != F.lit(index_ticker)).join(F.broadcast(index), "date")
+    n = F.count("*")
+    var_index = F.var_samp("r_index")
+    return paired.groupBy("ticker").agg(
+        n.alias("shared_days"),
+        F.when((n >= 2) & (var_index > 0), F.try_divide(F.covar_samp("r", "r_index"), var_index)).alias("beta"),
+        F.when(
+            (n >= 2) & (var_index > 0) & (F.var_samp("r") > 0),
+            F.try_divide(F.covar_samp("r", "r_index"), F.stddev_samp("r") * F.stddev_samp("r_index")),
+        ).alias("correlation"),
+    )

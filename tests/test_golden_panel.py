@@ -181,3 +181,31 @@ def test_period_kpis_and_rankings(panel):
     assert ranking == {"AAA": 1, "BBB": 2, "CCC": 3, "DDD": 4}
     stale = {r.ticker: r.days_behind for r in snapshots.stale_tickers(silver, dim).collect()}
     assert stale == {"DDD": (D(2024, 4, 12) - D(2024, 1, 16)).days}
+
+
+def test_drawdown_episodes(panel):
+    got = sorted(
+        (r.ticker, r.peak_date, r.peak_price, r.trough_date, round(r.depth_pct, 2), r.recovery_date)
+        for r in series.drawdown_episodes(*panel).collect()
+    )
+    assert got == [
+        ("AAA", D(2024, 1, 16), 121.0, D(2024, 3, 14), -18.18, D(2024, 4, 12)),
+        ("BBB", D(2023, 10, 2), 50.0, D(2024, 1, 2), -10.0, D(2024, 3, 14)),
+        ("BBB", D(2024, 3, 14), 60.0, D(2024, 4, 12), -20.0, None),
+    ]
+
+
+def test_index_beta(spark):
+    index_returns = [0.01, -0.02, 0.015, 0.0, -0.005, 0.02]
+    closes = {"^IX": [100.0], "TWICE": [50.0], "FLAT": [10.0] * 7}
+    for r in index_returns:
+        closes["^IX"].append(closes["^IX"][-1] * (1 + r))
+        closes["TWICE"].append(closes["TWICE"][-1] * (1 + 2 * r))
+    rows = [(t, D(2024, 1, 1 + i), c) for t, cs in closes.items() for i, c in enumerate(cs)]
+    silver = bars_frame(spark, rows)
+    dim = dimension_frame(spark, [(t, t, "S") for t in closes])
+    got = {r.ticker: r for r in series.index_beta(silver, dim, "^IX").collect()}
+    assert got["TWICE"].shared_days == 6
+    assert got["TWICE"].beta == pytest.approx(2.0)
+    assert got["TWICE"].correlation == pytest.approx(1.0)
+    assert got["FLAT"].beta == pytest.approx(0.0) and got["FLAT"].correlation is None
