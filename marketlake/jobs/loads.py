@@ -147,9 +147,10 @@ def register_gold_views(spark: SparkSession, data_dir: str, as_of=common.DEFAULT
 def materialize_gold_tables(spark: SparkSession, data_dir: str, as_of=common.DEFAULT_AS_OF) -> DataFrame:
     """Write every gold analytic to its own table; list tables and row counts."""
     store = _store(spark, "gold-tables")
-    written = gold.materialize_gold_tables(
-        store, common.silver(spark, data_dir), common.dimension_table(spark, data_dir), as_of
-    )
+    # Silver and the dimension are derived once and checkpointed; the eleven writes read them.
+    silver = common.silver(spark, data_dir).checkpoint()
+    dimension = common.dimension_table(spark, data_dir).checkpoint()
+    written = gold.materialize_gold_tables(store, silver, dimension, as_of)
     return spark.createDataFrame(written, "table_name string, row_count bigint")
 
 
