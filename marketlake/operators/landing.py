@@ -19,11 +19,6 @@ from marketlake.functions import nan_to_null, utc_date, whole_volume
 BAR_COLUMNS = [f.name for f in schemas.BARS.fields]
 
 
-def with_batch_date(feed: DataFrame) -> DataFrame:
-    """Add ``batch_date``, the UTC date on which the delivering request ran."""
-    return feed.withColumn("batch_date", utc_date("fetched_at"))
-
-
 def landing_rows(feed: DataFrame) -> DataFrame:
     """Every deliverable bar of every batch, with its provenance.
 

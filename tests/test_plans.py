@@ -6,7 +6,6 @@ import io
 import os
 
 from marketlake.jobs import common, gold
-from marketlake.operators import series
 from marketlake.sources import read_bars
 
 

@@ -1,7 +1,6 @@
 """Quality rules: the cases a bar can fall into, missing values as NaN and as NULL."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketlake.functions import bar_status, nan_to_null
 
