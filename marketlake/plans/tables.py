@@ -20,7 +20,11 @@ from pyspark.sql import types as T
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:  # a Spark Connect session has no SparkContext; the setting still holds
+        root = None
+    root = root or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
     return root
