@@ -92,10 +92,11 @@ def bronze_key_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys a keyed load keeps that the date watermark never loads, with the mark then."""
     land = common.landing_rows(spark, data_dir)
-    marks = watermark.batch_marks(land).select("batch_date", F.col("mark_before").alias("bronze_mark"))
-    bronze_keys = watermark.watermark_appends(land).select(*keyed.KEY).distinct()
+    marks = watermark.batch_marks(land)
+    bronze_keys = watermark.watermark_appends(land, marks=marks).select(*keyed.KEY).distinct()
     kept = keyed.first_deliveries(land).join(bronze_keys, keyed.KEY, "left_anti")
-    return kept.join(watermark.broadcast_marks(marks), "batch_date").select(
+    bronze_mark = marks.select("batch_date", F.col("mark_before").alias("bronze_mark"))
+    return kept.join(watermark.broadcast_marks(bronze_mark), "batch_date").select(
         "ticker", "date", "fetched_at", "bronze_mark"
     )
 

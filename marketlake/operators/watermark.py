@@ -40,13 +40,16 @@ def broadcast_marks(marks: DataFrame) -> DataFrame:
     return F.broadcast(marks)
 
 
-def watermark_appends(landing: DataFrame, start_mark=None) -> DataFrame:
+def watermark_appends(landing: DataFrame, start_mark=None, marks: DataFrame | None = None) -> DataFrame:
     """Rows each batch appends to bronze under the date watermark, unchanged.
 
     A row is appended when its date is after ``mark_before`` of its batch, or when the
     mark is NULL (the first non-empty batch). Repeats inside an appended batch all stay.
+    ``marks`` may pass in an already computed ``batch_marks`` table.
     """
-    marks = batch_marks(landing, start_mark).select("batch_date", "mark_before")
+    if marks is None:
+        marks = batch_marks(landing, start_mark)
+    marks = marks.select("batch_date", "mark_before")
     return landing.join(broadcast_marks(marks), "batch_date").where(
         F.col("mark_before").isNull() | (F.col("date") > F.col("mark_before"))
     )
