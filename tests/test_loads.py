@@ -144,3 +144,17 @@ def test_daily_load_registers_views_that_follow_silver(spark, store):
     newer = read_new_rows(silver, D(2024, 1, 2), ["date", "ticker"])
     assert [tuple(r) for r in newer.collect()] == [(D(2024, 1, 3), "A")]
     assert read_new_rows(silver, None, ["date"]).count() == 3
+
+
+def test_invalid_newest_row_still_advances_the_mark(spark, store):
+    from marketlake.plans.tables import high_water_mark
+
+    feed = _feed(spark, [
+        (1, D(2024, 1, 2), D(2024, 1, 2), "A", 10.0),
+        (1, D(2024, 1, 2), D(2024, 1, 3), "A", -5.0),   # newest bar, invalid price
+    ])
+    loads.run_key_mode(store, landing.landing_rows(feed))
+    silver = store.read(loads.SILVER, loads.SILVER_TABLE)
+    assert {r.status for r in silver.collect()} == {"valid", "invalid_price"}
+    assert high_water_mark(silver) == D(2024, 1, 3)
+    assert high_water_mark(None) is None
