@@ -1,10 +1,13 @@
 """Keep the ticker dimension current from attribute updates arriving as a stream.
 
-Updates may arrive in any order. The stored dimension keeps, per ticker, the key
-``(updated_at, update_id)`` of the update it reflects; each micro-batch merges its
-updates with the stored rows and keeps the greatest key per ticker, so a late-arriving
-older update changes nothing and a replayed micro-batch is a no-op. The dimension is
-one row per ticker; each micro-batch writes a new version of it.
+Updates may arrive in any order. A stateful streaming aggregation keeps, per ticker,
+the greatest ``(updated_at, update_id, attributes...)`` struct seen so far, so a
+late-arriving older update changes nothing; the state (one row per ticker) lives in
+the query's checkpoint and survives restarts. In update mode each micro-batch emits
+only the tickers whose state changed, and ``foreachBatch`` upserts those rows into the
+stored dimension (type 1: their attributes replace the stored ones, NULLs included).
+Re-applying a replayed micro-batch writes the same rows again, so a restart neither
+loses nor repeats an update.
 """
 
 from __future__ import annotations
@@ -18,24 +21,31 @@ from marketlake.operators.dimension import ATTRS
 from marketlake.plans.tables import TableStore
 
 DIMENSION_STATE = "dim_ticker_state"
+STATE_COLUMNS = ["ticker", "updated_at", "update_id", *ATTRS]
 
 
-def merge_updates(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Per ticker, the attributes of the greatest ``(updated_at, update_id)`` seen so far."""
-    cols = ["ticker", "updated_at", "update_id", *ATTRS]
-    rows = updates.select(*cols) if current is None else current.select(*cols).unionByName(updates.select(*cols))
+def latest_per_ticker(updates: DataFrame) -> DataFrame:
+    """Per ticker, the greatest ``(updated_at, update_id)`` update (batch or streaming)."""
     return (
-        rows.groupBy("ticker")
+        updates.groupBy("ticker")
         .agg(F.max(F.struct("updated_at", "update_id", *ATTRS)).alias("u"))
-        .select("ticker", "u.updated_at", "u.update_id", *(F.col(f"u.{a}").alias(a) for a in ATTRS))
+        .select("ticker", *(F.col(f"u.{c}").alias(c) for c in STATE_COLUMNS[1:]))
     )
 
 
-def dimension_batch_merger(store: TableStore):
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        store.replace(DIMENSION_STATE, merge_updates(store.read(DIMENSION_STATE), batch))
+def upsert_changed(store: TableStore, changed: DataFrame) -> None:
+    """Replace the stored rows of the tickers in ``changed`` and keep the others."""
+    current = store.read(DIMENSION_STATE)
+    merged = changed if current is None else (
+        current.select(*STATE_COLUMNS).join(changed.select("ticker"), "ticker", "left_anti").unionByName(changed)
+    )
+    store.replace(DIMENSION_STATE, merged)
+
+
+def dimension_batch_writer(store: TableStore):
+    def apply(changed: DataFrame, epoch_id: int) -> None:
+        if not changed.isEmpty():
+            upsert_changed(store, changed.select(*STATE_COLUMNS))
 
     return apply
 
@@ -51,7 +61,9 @@ def start_dimension_upsert(
 ) -> StreamingQuery:
     """Start the streaming upsert of ``updates_stream`` (rows with the profile schema)."""
     writer = (
-        updates_stream.writeStream.foreachBatch(dimension_batch_merger(store))
+        latest_per_ticker(updates_stream)
+        .writeStream.outputMode("update")
+        .foreachBatch(dimension_batch_writer(store))
         .option("checkpointLocation", checkpoint_location)
         .queryName("marketlake_dimension_upsert")
     )
