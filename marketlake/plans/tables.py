@@ -2,9 +2,10 @@
 
 Tables are directories under a root the caller names. Append tables (bronze, silver)
 grow by adding files. A replaced table (landing, dimension, gold) writes each version
-to a fresh directory and then switches a one-line pointer dataset to it, so readers
-never see a half-written version and a table is never overwritten while a job that
-builds its next version is still reading it.
+to a fresh directory and then appends one row naming it to the table's version log;
+readers take the newest entry. Readers therefore see either the old or the new
+version, never a half-written one, and a table is never overwritten while a job that
+builds its next version is still reading it. Earlier versions stay where they are.
 """
 
 from __future__ import annotations
@@ -73,24 +74,32 @@ class TableStore:
         df.write.mode("append").parquet(self.path(name))
 
     # Replaced tables -----------------------------------------------------------------
-    def _pointer(self, name: str) -> str:
-        return f"{self.root}/{name}.current"
+    def _versions(self, name: str) -> str:
+        return f"{self.root}/{name}.versions"
 
     def _current(self, name: str) -> str | None:
-        pointer = try_read(self.spark, self._pointer(name), fmt="text")
-        row = pointer.first() if pointer is not None else None
+        log = try_read(self.spark, self._versions(name), _VERSION_LOG)
+        if log is None:
+            return None
+        row = log.orderBy(F.col("version").desc()).select("location").first()
         return row[0] if row else None
 
     def replace(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the new version of table ``name`` and point readers at it."""
         location = f"{self.root}/{name}.v-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(location)
-        self.spark.createDataFrame([(location,)], "value string").coalesce(1).write.mode("overwrite").text(
-            self._pointer(name)
+        log = try_read(self.spark, self._versions(name), _VERSION_LOG)
+        latest = log.agg(F.max("version")).first()[0] if log is not None else None
+        entry = self.spark.createDataFrame([((latest or 0) + 1, location)], _VERSION_LOG).withColumn(
+            "written_at", F.current_timestamp()
         )
+        entry.coalesce(1).write.mode("append").parquet(self._versions(name))
         return location
 
 
+_VERSION_LOG = T.StructType([T.StructField("version", T.LongType()), T.StructField("location", T.StringType())])
+
+
 def high_water_mark(table: DataFrame | None):
     """Latest ``date`` in a table over all tickers and statuses; ``None`` if empty or absent."""
     if table is None:
