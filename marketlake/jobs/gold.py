@@ -141,6 +141,11 @@ def correlation_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return corr.correlation_full(silver, corr.correlation(silver))
 
 
+def correlation_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return correlations of the ticker pairs within each sector."""
+    return corr.correlation_by_sector(*_inputs(spark, data_dir))
+
+
 def largest_sector_members(spark: SparkSession, data_dir: str) -> list[str]:
     """Tickers of the dimension's largest sector (ties by name): an example watch list."""
     dim = common.dimension_table(spark, data_dir).where(F.col("sector").isNotNull())
@@ -383,3 +388,9 @@ SELECT ret.ticker, count(*) AS shared_days,
        CASE WHEN count(*) >= 2 AND var_samp(r_index) > 0 AND var_samp(r) > 0
             THEN covar_samp(r, r_index) / (stddev_samp(r) * stddev_samp(r_index)) END AS correlation
 FROM ret JOIN ix USING (date) WHERE ret.ticker <> '^CMX' GROUP BY ret.ticker"""
+
+CORRELATION_BY_SECTOR_SQL = common.GOLD_INPUTS_SQL + f""",
+{_RETURNS}
+SELECT da.sector, p.ticker_a, p.ticker_b, {common.r("p.c", 4)} AS correlation
+FROM pairs p JOIN dim da ON da.ticker = p.ticker_a JOIN dim db ON db.ticker = p.ticker_b
+WHERE da.sector = db.sector"""
