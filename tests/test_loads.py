@@ -158,3 +158,23 @@ def test_invalid_newest_row_still_advances_the_mark(spark, store):
     assert {r.status for r in silver.collect()} == {"valid", "invalid_price"}
     assert high_water_mark(silver) == D(2024, 1, 3)
     assert high_water_mark(None) is None
+
+
+def test_daily_load_in_watermark_mode_reports_the_rejected_batch(spark, store):
+    from marketlake.plans.daily import run_daily_load
+
+    ts = lambda d: dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc)
+    profiles = spark.createDataFrame([(1, "A", "A Co", "Tech", "SW", "USD", ts(1))], schemas.TICKER_PROFILES)
+    first = _feed(spark, [(1, D(2024, 1, 2), D(2024, 1, 2), "A", 10.0)])
+    report = run_daily_load(spark, store, first, profiles, mode="watermark", as_of=D(2024, 1, 5))
+    assert report["rejected_from"] is None and len(report["views"]) == 11
+    clash = _feed(spark, [
+        (2, D(2024, 1, 3), D(2024, 1, 3), "A", 11.0),
+        (3, D(2024, 1, 3), D(2024, 1, 3), "A", 11.0),   # a second group repeats the key
+    ])
+    report = run_daily_load(spark, store, clash, mode="watermark", as_of=D(2024, 1, 5))
+    assert report["rejected_from"] == D(2024, 1, 3)
+    assert store.read(loads.BRONZE, loads.BRONZE_TABLE).count() == 3
+    assert store.read(loads.SILVER, loads.SILVER_TABLE).count() == 1
+    with pytest.raises(ValueError):
+        run_daily_load(spark, store, first, mode="sometimes")
