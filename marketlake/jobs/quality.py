@@ -145,6 +145,12 @@ def silver_as_of_load(spark: SparkSession, data_dir: str, batch_date: dt.date |
     return silver.select("date", "ticker", "open", "high", "low", "close", "volume", "status")
 
 
+def corrected_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver with each key's latest delivery (vendor restatements applied)."""
+    silver = keyed.corrected_silver(common.feed(spark, data_dir))
+    return silver.select("date", "ticker", "open", "high", "low", "close", "volume", "status")
+
+
 def upsert_ticker_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ticker dimension after upserting every attribute update (type 1).
 
@@ -338,3 +344,8 @@ SELECT f.fetch_id AS extract_id,
        coalesce((SELECT list_sort(list(ticker)) FROM req
                  WHERE req.extract_id = f.fetch_id AND suffix NOT IN (SELECT suffix FROM complete)), []) AS skipped
 FROM fetch_runs f WHERE f.kind = 'wide'"""
+
+CORRECTED_SILVER_SQL = "WITH " + common.SILVER_SQL.replace(
+    "ORDER BY fetched_at, fetch_id, open, high, low, close, volume", "ORDER BY fetched_at DESC, fetch_id DESC"
+) + """
+SELECT date, ticker, open, high, low, close, volume, status FROM silver"""

@@ -22,16 +22,18 @@ from marketlake.operators.landing import landing_rows
 KEY = ["ticker", "date"]
 
 
-def first_deliveries(landing: DataFrame) -> DataFrame:
+def first_deliveries(landing: DataFrame, latest: bool = False) -> DataFrame:
     """Per (ticker, date): the landing row with the earliest ``(fetched_at, fetch_id)``.
 
-    Identical copies tie and are interchangeable. Columns: bar columns, ``fetch_id``,
-    ``fetched_at`` and ``batch_date`` of the kept row.
+    With ``latest`` the row with the latest one wins instead, so restatements replace
+    earlier values. Identical copies tie and are interchangeable. Columns: bar columns,
+    ``fetch_id``, ``fetched_at`` and ``batch_date`` of the kept row.
     """
     carried = ["fetched_at", "fetch_id", "batch_date", "open", "high", "low", "close", "volume"]
+    pick = F.max if latest else F.min
     return (
         landing.groupBy(*KEY)
-        .agg(F.min(F.struct(*carried)).alias("k"))
+        .agg(pick(F.struct(*carried)).alias("k"))
         .select(*KEY, *(F.col(f"k.{c}").alias(c) for c in carried))
     )
 
@@ -41,6 +43,18 @@ def keyed_bronze(feed: DataFrame) -> DataFrame:
     return first_deliveries(landing_rows(feed))
 
 
+def corrected_silver(feed: DataFrame) -> DataFrame:
+    """Silver where each key's latest delivery wins: vendor restatements applied.
+
+    The append-only history keeps a key's first delivery forever; this view is what
+    silver would hold if every re-delivery replaced it. ``batch_date`` and ``load_date``
+    are those of the winning delivery.
+    """
+    silver_cols = [f.name for f in schemas.SILVER.fields]
+    kept = first_deliveries(landing_rows(feed), latest=True)
+    return stamp_silver(kept).select(*silver_cols, "batch_date", "fetched_at", "fetch_id")
+
+
 def stamp_silver(rows: DataFrame, load_date=None) -> DataFrame:
     """Add ``status`` by the quality rules and a ``load_date``.
 

@@ -178,3 +178,16 @@ def test_daily_load_in_watermark_mode_reports_the_rejected_batch(spark, store):
     assert store.read(loads.SILVER, loads.SILVER_TABLE).count() == 1
     with pytest.raises(ValueError):
         run_daily_load(spark, store, first, mode="sometimes")
+
+
+def test_corrected_silver_applies_the_latest_delivery(spark):
+    feed = _feed(spark, [
+        (1, D(2024, 1, 2), D(2024, 1, 2), "A", 10.0),
+        (2, D(2024, 1, 3), D(2024, 1, 2), "A", 10.5),   # restated the next evening
+        (3, D(2024, 1, 3), D(2024, 1, 3), "A", 11.0),
+        (3, D(2024, 1, 3), D(2024, 1, 3), "A", 11.0),   # the same response written twice
+    ])
+    first = {r.date: r.close for r in keyed.keyed_silver(feed).collect()}
+    latest = {r.date: r.close for r in keyed.corrected_silver(feed).collect()}
+    assert first == {D(2024, 1, 2): 10.0, D(2024, 1, 3): 11.0}
+    assert latest == {D(2024, 1, 2): 10.5, D(2024, 1, 3): 11.0}
