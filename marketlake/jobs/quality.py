@@ -151,6 +151,11 @@ def corrected_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.select("date", "ticker", "open", "high", "low", "close", "volume", "status")
 
 
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restated keys: first and latest close, their change and both quality statuses."""
+    return keyed.restatement_impact(common.feed(spark, data_dir))
+
+
 def upsert_ticker_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ticker dimension after upserting every attribute update (type 1).
 
@@ -349,3 +354,30 @@ CORRECTED_SILVER_SQL = "WITH " + common.SILVER_SQL.replace(
     "ORDER BY fetched_at, fetch_id, open, high, low, close, volume", "ORDER BY fetched_at DESC, fetch_id DESC"
 ) + """
 SELECT date, ticker, open, high, low, close, volume, status FROM silver"""
+
+
+
+def _status_of(t: str) -> str:
+    """The quality rules over the bar columns of table alias ``t``."""
+    return f"""CASE WHEN {t}.close IS NULL OR {t}.open IS NULL THEN 'invalid_null'
+              WHEN {t}.close <= 0 OR {t}.open <= 0 THEN 'invalid_price'
+              WHEN {t}.high < {t}.low THEN 'invalid_high_low'
+              WHEN {t}.close > {t}.high OR {t}.close < {t}.low THEN 'invalid_close_range'
+              WHEN {t}.volume <= 0 THEN 'invalid_volume'
+              ELSE 'valid' END"""
+
+
+RESTATEMENT_IMPACT_SQL = "WITH " + common.LANDING_SQL + f""",
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at, fetch_id) AS rf,
+            row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, fetch_id DESC) AS rl
+  FROM landing),
+f AS (SELECT * FROM ranked WHERE rf = 1),
+l AS (SELECT * FROM ranked WHERE rl = 1)
+SELECT f.ticker, f.date, f.close AS first_close, l.close AS latest_close,
+       {common.r("(l.close - f.close) / nullif(f.close, 0) * 100", 2)} AS close_change_pct,
+       {_status_of("f")} AS first_status,
+       {_status_of("l")} AS latest_status
+FROM f JOIN l USING (ticker, date)
+WHERE f.open IS DISTINCT FROM l.open OR f.high IS DISTINCT FROM l.high OR f.low IS DISTINCT FROM l.low
+   OR f.close IS DISTINCT FROM l.close OR f.volume IS DISTINCT FROM l.volume"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.functions import bar_status
+from marketlake.functions import bar_status, pct_change, round_half_away
 from marketlake.functions.columns import utc_midnight
 from marketlake.operators.landing import landing_rows
 
@@ -55,6 +55,36 @@ def corrected_silver(feed: DataFrame) -> DataFrame:
     return stamp_silver(kept).select(*silver_cols, "batch_date", "fetched_at", "fetch_id")
 
 
+def restatement_impact(feed: DataFrame) -> DataFrame:
+    """Keys whose latest delivery differs from the first: what applying it would change.
+
+    One aggregate keeps both the earliest and the latest delivery of each key. Output:
+    both closes, the percent change of close (rounded half away from zero to 2 places)
+    and the quality status of each delivery, so a reader sees which restatements would
+    turn a valid bar invalid or the reverse. Keys differ when any of open, high, low,
+    close or volume differs, two NULLs being equal.
+    """
+    measures = ["open", "high", "low", "close", "volume"]
+    carried = ["fetched_at", "fetch_id", *measures]
+    both = landing_rows(feed).groupBy(*KEY).agg(
+        F.min(F.struct(*carried)).alias("first"), F.max(F.struct(*carried)).alias("latest")
+    )
+    differs = None
+    for m in measures:
+        d = ~F.col(f"first.{m}").eqNullSafe(F.col(f"latest.{m}"))
+        differs = d if differs is None else differs | d
+    status = lambda side: bar_status(*(F.col(f"{side}.{c}") for c in ("open", "high", "low", "close", "volume")))
+    return both.where(differs).select(
+        "ticker",
+        "date",
+        F.col("first.close").alias("first_close"),
+        F.col("latest.close").alias("latest_close"),
+        round_half_away(pct_change("latest.close", "first.close"), 2).alias("close_change_pct"),
+        status("first").alias("first_status"),
+        status("latest").alias("latest_status"),
+    )
+
+
 def stamp_silver(rows: DataFrame, load_date=None) -> DataFrame:
     """Add ``status`` by the quality rules and a ``load_date``.
 

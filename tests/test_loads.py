@@ -191,3 +191,21 @@ def test_corrected_silver_applies_the_latest_delivery(spark):
     latest = {r.date: r.close for r in keyed.corrected_silver(feed).collect()}
     assert first == {D(2024, 1, 2): 10.0, D(2024, 1, 3): 11.0}
     assert latest == {D(2024, 1, 2): 10.5, D(2024, 1, 3): 11.0}
+
+
+def test_restatement_impact(spark):
+    feed = _feed(spark, [
+        (1, D(2024, 1, 2), D(2024, 1, 2), "A", 10.0),
+        (2, D(2024, 1, 3), D(2024, 1, 2), "A", 10.5),    # restated close
+        (3, D(2024, 1, 4), D(2024, 1, 2), "A", 11.0),    # and again
+        (2, D(2024, 1, 3), D(2024, 1, 3), "A", 11.0),
+        (3, D(2024, 1, 4), D(2024, 1, 3), "A", 11.0),    # re-delivered unchanged
+        (2, D(2024, 1, 3), D(2024, 1, 3), "B", 0.0),
+        (3, D(2024, 1, 4), D(2024, 1, 3), "B", 4.0),     # a zero price corrected
+    ])
+    got = {(r.ticker, r.date): (r.close_change_pct, r.first_status, r.latest_status)
+           for r in keyed.restatement_impact(feed).collect()}
+    assert got == {
+        ("A", D(2024, 1, 2)): (10.0, "valid", "valid"),
+        ("B", D(2024, 1, 3)): (None, "invalid_price", "valid"),
+    }
