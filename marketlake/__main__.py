@@ -27,6 +27,15 @@ def available_jobs() -> dict:
     return jobs
 
 
+def _parse_value(name: str, value: str):
+    """Command-line text as a job argument: lists for list parameters, ints, else text."""
+    if name in ("symbols",):
+        return [v for v in value.split(",") if v]
+    if value.lstrip("-").isdigit():
+        return int(value)
+    return value
+
+
 def main(argv=None) -> None:
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="marketlake", description=__doc__)
@@ -35,11 +44,24 @@ def main(argv=None) -> None:
     parser.add_argument("--output", help="write the result here (replaced if present)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--as-of", help="reporting date (YYYY-MM-DD) for jobs that take one")
+    parser.add_argument(
+        "--param",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a job's keyword argument, e.g. ticker=ABCD or symbols=A,B (repeatable)",
+    )
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"marketlake-{args.job}").getOrCreate()
     fn = jobs[args.job]
-    kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}
+    accepted = inspect.signature(fn).parameters
+    kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in accepted else {}
+    for item in args.param:
+        name, _, value = item.partition("=")
+        if name not in accepted:
+            parser.error(f"{args.job} takes no parameter {name!r}")
+        kwargs[name] = _parse_value(name, value)
     result = fn(spark, args.data_dir, **kwargs)
     if args.output:
         writer = result.write.mode("overwrite").format(args.format)
