@@ -168,7 +168,10 @@ def _from_earliest(table: DataFrame, rows: DataFrame) -> DataFrame:
     scan skips files and row groups whose date statistics lie entirely before it (loads
     append date-clustered files).
     """
-    earliest = rows.agg(F.min("date")).first()[0]
+    return _from_date(table, rows.agg(F.min("date")).first()[0])
+
+
+def _from_date(table: DataFrame, earliest) -> DataFrame:
     if earliest is None:
         return table.limit(0)
     return table.where(F.col("date") >= F.lit(earliest))
@@ -189,8 +192,9 @@ def load_silver_by_key(
     if bronze is None:
         return LoadReport()
     if scope is not None:
-        bronze = _from_earliest(bronze, scope).join(scope.select(*KEY).distinct(), KEY, "left_semi")
-        silver = _from_earliest(silver, scope)
+        earliest = scope.agg(F.min("date")).first()[0]
+        bronze = _from_date(bronze, earliest).join(scope.select(*KEY).distinct(), KEY, "left_semi")
+        silver = _from_date(silver, earliest)
     fresh = bronze.join(silver.select(*KEY), KEY, "left_anti")
     return _append_silver(store, keyed.stamp_silver(fresh, load_ts))
 

@@ -29,14 +29,18 @@ def feed_batch_loader(store: TableStore, silver: bool = True):
     """The ``foreachBatch`` function: keyed bronze insert, then silver for the same keys."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        rows = landing_rows(batch)
-        bronze = loads.load_bronze_by_key(store, rows)
-        log.info("micro-batch %d: bronze %s", epoch_id, bronze.per_batch)
-        if silver:
-            stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            report = loads.load_silver_by_key(store, stamp, scope=rows)
-            for r in report.per_batch:
-                log.info("micro-batch %d batch %s: valid=%d invalid=%d", epoch_id, r["batch_date"], r["valid"], r["invalid"])
+        # Several jobs read the micro-batch; keep it in memory for them (recomputed if lost).
+        rows = landing_rows(batch).persist()
+        try:
+            bronze = loads.load_bronze_by_key(store, rows)
+            log.info("micro-batch %d: bronze %s", epoch_id, bronze.per_batch)
+            if silver:
+                stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                report = loads.load_silver_by_key(store, stamp, scope=rows)
+                for r in report.per_batch:
+                    log.info("micro-batch %d batch %s: valid=%d invalid=%d", epoch_id, r["batch_date"], r["valid"], r["invalid"])
+        finally:
+            rows.unpersist()
 
     return apply
 
