@@ -209,3 +209,13 @@ def test_index_beta(spark):
     assert got["TWICE"].beta == pytest.approx(2.0)
     assert got["TWICE"].correlation == pytest.approx(1.0)
     assert got["FLAT"].beta == pytest.approx(0.0) and got["FLAT"].correlation is None
+
+
+def test_volatility_ranking_puts_a_missing_current_value_last(spark):
+    rows = [("ONE", D(2024, 1, 2), 10.0)]
+    rows += [("TWO", D(2024, 1, d), c) for d, c in [(2, 10.0), (3, 12.0)]]
+    rows += [("LATE", D(2024, 1, d), c) for d, c in [(2, 10.0), (3, 10.0), (4, 10.0)]]
+    silver = bars_frame(spark, rows)
+    dim = dimension_frame(spark, [(t, t, "S") for t in ("ONE", "TWO", "LATE")])
+    got = {r.ticker: (r.volatility_30d, r.vol_rank) for r in snapshots.volatility_ranking(series.volatility(silver, dim)).collect()}
+    assert got == {"TWO": (1.41, 1), "LATE": (0.0, 2), "ONE": (None, 3)}
