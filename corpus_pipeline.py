@@ -27,9 +27,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose doc_id isn't in `dropped`."""
-    dropped = stored(dropped.select(F.col("doc_id").alias("dropped_id")))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    """The documents whose doc_id isn't in `dropped`, which grows with the corpus: a merge join at every size."""
+    dropped = dropped.select(F.col("doc_id").alias("dropped_id"))
+    return docs.join(dropped.hint("merge"), docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
