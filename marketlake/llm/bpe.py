@@ -26,7 +26,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SCAN_LIMIT = 128
-CACHED_CHUNKS, CACHED_WORDS = 500_000, 250_000
+CACHED_CHUNKS, CACHED_WORDS = 200_000, 150_000
 NO_MERGE = 1 << 60
 
 
