@@ -50,9 +50,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, with a digest of what they decode to."""
-    encode, decode = bpe.codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    encoded = docs.select("doc_id", "lang", "source", encode("text").alias("token_ids"))
-    return encoded.withColumns({"n_tokens": F.size("token_ids"), "decoded_sha256": F.sha2(decode("token_ids"), 256)})
+    _, _, recode = bpe.codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    encoded = docs.select("doc_id", "lang", "source", recode("text").alias("found"))
+    return encoded.select("doc_id", "lang", "source", F.col("found.ids").alias("token_ids"), F.size("found.ids").alias("n_tokens"),
+                          F.sha2("found.text", 256).alias("decoded_sha256"))
 
 
 STAGES = [

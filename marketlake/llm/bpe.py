@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 SCAN_LIMIT = 128
 CACHED_CHUNKS, CACHED_WORDS = 200_000, 150_000
 NO_MERGE = 1 << 60
+ROWS_AT_ONCE = 500
 
 
 def byte_letters() -> list[str]:
@@ -137,30 +138,50 @@ def _loaded(vocabulary: str) -> WordBpe:
 
 
 def codec(spark: SparkSession, vocabulary_path: str):
-    """`encode(text column)` and `decode(ids column)` for a vocabulary file the driver can open.
+    """Column functions `encode(text)`, `decode(ids)` and `recode(text)` for a vocabulary file the driver can open.
 
     `encode` gives an array of int (a null text counts as empty: no ids); `decode` gives the
-    tokens' strings with a space between them (a null array gives an empty text). The
-    vocabulary, some megabytes whatever the corpus, is sent to each executor once.
+    tokens' strings with a space between them (a null array gives an empty text); `recode`
+    does both in one pass and gives a struct of `ids` and `text`. The vocabulary, some
+    megabytes whatever the corpus, is sent to each executor once.
     """
     with open(vocabulary_path, encoding="utf-8") as file:
         sent = spark.sparkContext.broadcast(file.read())
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encoded(texts: pa.Array) -> list[np.ndarray]:
         bpe = _loaded(sent.value)
-        for texts in batches:
-            ids = [bpe.encode(t.as_py() or "") for t in texts]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int64).astype(np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+        return [bpe.encode(t.as_py() or "") for t in texts]
 
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decoded(lists: list[np.ndarray]) -> pa.Array:
         bpe = _loaded(sent.value)
-        for lists in batches:
-            yield pa.array([bpe.decode(np.array(x.values.drop_null() if x.is_valid else [], np.int32)) for x in lists], pa.string())
+        return pa.array([bpe.decode(ids) for ids in lists], pa.string())
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _slices(batches):
+            yield _id_lists(encoded(texts))
+
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in _slices(batches):
+            yield decoded([np.array(x.values.drop_null() if x.is_valid else [], np.int32) for x in lists])
+
+    def recode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _slices(batches):
+            ids = encoded(texts)
+            yield pa.StructArray.from_arrays([_id_lists(ids), decoded(ids)], ["ids", "text"])
+
+    return F.arrow_udf(encode, "array<int>"), F.arrow_udf(decode, "string"), F.arrow_udf(recode, "struct<ids:array<int>,text:string>")
+
+
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same rows in smaller arrays, so that few results are held at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
 
-    return encode, decode
+def _id_lists(ids: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int64).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
 
 
 def token_hash(ids: Column) -> Column:

@@ -15,10 +15,10 @@ VOCABULARY = "word_bpe_49k.json"
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every text encoded and decoded again: token count and digests of the ids and of the decoded text."""
-    encode, decode = bpe.codec(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
-    encoded = read(spark, data_dir, "documents").select("doc_id", encode("text").alias("ids"))
+    _, _, recode = bpe.codec(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    encoded = read(spark, data_dir, "documents").select("doc_id", recode("text").alias("found")).select("doc_id", "found.*")
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), bpe.token_hash(F.col("ids")).alias("ids_sha256"),
-                          F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+                          F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
