@@ -7,6 +7,7 @@ submit settings. Without ``--output`` the first rows are shown instead.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +28,16 @@ def available_jobs() -> dict:
     return jobs
 
 
-def _parse_value(name: str, value: str):
-    """Command-line text as a job argument: lists for list parameters, ints, else text."""
-    if name in ("symbols",):
+def parse_value(parameter: inspect.Parameter, value: str):
+    """Command-line text as the type that the job's parameter declares or defaults to."""
+    kind = f"{parameter.annotation} {type(parameter.default).__name__}"
+    if parameter.name == "symbols" or "list" in kind:
         return [v for v in value.split(",") if v]
-    if value.lstrip("-").isdigit():
-        return int(value)
-    return value
+    if parameter.name == "moment":
+        return dt.datetime.fromisoformat(value)
+    if "date" in kind or parameter.name in ("as_of", "batch_date"):
+        return dt.date.fromisoformat(value)
+    return int(value) if "int" in kind else value
 
 
 def main(argv=None) -> None:
@@ -56,12 +60,12 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"marketlake-{args.job}").getOrCreate()
     fn = jobs[args.job]
     accepted = inspect.signature(fn).parameters
-    kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in accepted else {}
+    kwargs = {"as_of": parse_value(accepted["as_of"], args.as_of)} if args.as_of and "as_of" in accepted else {}
     for item in args.param:
         name, _, value = item.partition("=")
         if name not in accepted:
             parser.error(f"{args.job} takes no parameter {name!r}")
-        kwargs[name] = _parse_value(name, value)
+        kwargs[name] = parse_value(accepted[name], value)
     result = fn(spark, args.data_dir, **kwargs)
     if args.output:
         writer = result.write.mode("overwrite").format(args.format)

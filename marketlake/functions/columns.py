@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,9 +25,13 @@ def round_half_away(c: Column | str, places: int) -> Column:
 
     The double is first fixed to nine decimals, so a value printed as ``x.xx5`` rounds
     up even when its binary form lies a hair below the tie. Zero places give a BIGINT.
+    Doubles from 2^53 on have no decimals and stay as they are.
     """
-    fixed = F.round(_col(c).try_cast(T.DecimalType(38, 9)), places)
-    return fixed.cast(T.LongType()) if places == 0 else fixed.cast(T.DoubleType())
+    value = _col(c)
+    fixed = F.round(value.try_cast(T.DecimalType(38, 9)), places)
+    if places == 0:
+        return fixed.cast(T.LongType())
+    return F.when(F.abs(value).between(2.0**53, sys.float_info.max), value).otherwise(fixed.cast(T.DoubleType()))
 
 
 def whole_volume(c: Column | str) -> Column:

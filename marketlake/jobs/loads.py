@@ -8,13 +8,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlake import schemas
-from marketlake.functions import bar_status
 from marketlake.jobs import common, quality
 from marketlake.jobs import gold as gold_sql
-from marketlake.operators import keyed
 from marketlake.operators.landing import BAR_COLUMNS
 from marketlake.plans import gold, loads
 from marketlake.plans.tables import TableStore, fresh_root
@@ -83,21 +80,8 @@ def load_wide_extracts_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed bar history from every wide extract; the earliest-started extract wins."""
     runs = common.fetch_runs(spark, data_dir).select(F.col("fetch_id").alias("extract_id"), "started_at")
     bars = _wide(spark, data_dir).join(runs, "extract_id")
-    kept = (
-        bars.groupBy(*keyed.KEY)
-        .agg(F.min(F.struct("started_at", "extract_id", *schemas.MEASURES)).alias("k"))
-        .select(*keyed.KEY, *(F.col(f"k.{m}").alias(m) for m in schemas.MEASURES))
-    )
     _report_skipped(spark, data_dir, common.fetch_runs(spark, data_dir))
-    store = _store(spark, "wide-history")
-    store.create("bar_history", _HISTORY)
-    history = store.read("bar_history", _HISTORY)
-    fresh = kept.join(history.select(*keyed.KEY), keyed.KEY, "left_anti").withColumn("status", bar_status())
-    store.append("bar_history", fresh.select(*(f.name for f in _HISTORY.fields)))
-    return store.read("bar_history", _HISTORY)
-
-
-_HISTORY = T.StructType(list(schemas.BARS.fields) + [schemas.SILVER["status"]])
+    return loads.load_wide_bars_by_key(_store(spark, "wide-history"), bars)
 
 
 def _landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -257,13 +257,13 @@ FETCH_RUN_HEALTH_SQL = """WITH r AS (
   FROM fetch_runs WHERE kind = 'feed'),
 s AS (SELECT group_name, max(n) AS streak FROM (
         SELECT group_name, island, count(*) AS n FROM r WHERE outcome = 'failed' GROUP BY ALL) GROUP BY ALL)
-SELECT group_name, count(*) AS runs, count(*) FILTER (WHERE outcome = 'ok') AS ok_runs,
+SELECT r.group_name, count(*) AS runs, count(*) FILTER (WHERE outcome = 'ok') AS ok_runs,
        count(*) FILTER (WHERE outcome = 'empty') AS empty_runs,
        count(*) FILTER (WHERE outcome = 'failed') AS failed_runs,
        CAST(coalesce(any_value(s.streak), 0) AS BIGINT) AS max_failed_streak,
        CAST(timezone('UTC', min(started_at)) AS DATE) AS first_run,
        CAST(timezone('UTC', max(started_at)) AS DATE) AS last_run
-FROM r LEFT JOIN s USING (group_name) GROUP BY group_name"""
+FROM r LEFT JOIN s ON r.group_name IS NOT DISTINCT FROM s.group_name GROUP BY r.group_name"""
 
 DUPLICATE_DELIVERIES_SQL = """SELECT fetch_id, CAST(count(*) - count(DISTINCT (fetched_at, date, ticker,
        CAST(open AS VARCHAR), CAST(high AS VARCHAR), CAST(low AS VARCHAR), CAST(close AS VARCHAR), CAST(volume AS VARCHAR))) AS BIGINT) AS repeated_rows

@@ -49,7 +49,8 @@ def fetch_run_health(fetch_runs: DataFrame) -> DataFrame:
         utc_date(F.min("started_at")).alias("first_run"),
         utc_date(F.max("started_at")).alias("last_run"),
     )
-    return counts.join(streaks, "group_name", "left").select(
+    streaks = streaks.withColumnRenamed("group_name", "streak_group")
+    return counts.join(streaks, F.col("group_name").eqNullSafe(F.col("streak_group")), "left").select(
         "group_name",
         "runs",
         "ok_runs",

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlake import schemas
 from marketlake.functions import pct_change, round_half_away, ticker_window, trailing_rows
@@ -106,43 +105,11 @@ def volatility(silver: DataFrame, dimension: DataFrame, frames=(30, 90, 180)) ->
     """Sample standard deviation of close over the last N valid rows, for each N.
 
     It measures the price level, not returns, and is not annualised; a one-row frame
-    gives NULL. Computed from running sums in exact decimal arithmetic (see
-    ``trailing_stddev``), so the cost is linear in the rows whatever the frame lengths.
+    gives NULL. Closes of any size are taken.
     """
     rows = with_dimension(valid_rows(silver, "close"), dimension, "company_name", "sector")
-    x = F.col("close").cast(T.DecimalType(18, 8))
-    sums = rows.select(
-        "*",
-        F.sum(x).over(running()).alias("_sum"),
-        F.sum(x * x).over(running()).alias("_sum_sq"),
-        F.row_number().over(ticker_window()).alias("_pos"),
-    )
-    return sums.select(
-        "date",
-        "ticker",
-        "company_name",
-        "sector",
-        *(round_half_away(trailing_stddev(n), 2).alias(f"volatility_{n}d") for n in frames),
-    )
-
-
-def trailing_stddev(n: int) -> Column:
-    """Sample standard deviation of close over this row and the ``n - 1`` before it.
-
-    Uses the running ``_sum``, ``_sum_sq`` and ``_pos`` columns of ``volatility``. Closes
-    are read as decimals with eight places, so running sums are exact and each frame's
-    sums are differences of them (one ``lag`` instead of re-reading the frame for every
-    row). The variance ``(S2 - S1^2 / k) / (k - 1)`` keeps at least 15 decimal places
-    throughout, so it is the frame's exact sample variance before the final square root.
-    Closes must stay below about 5e8 (frame sums fit ``decimal(19, 8)``); larger values
-    fail the cast under ANSI mode and give NULL otherwise.
-    """
-    w = ticker_window()
-    s1 = (F.col("_sum") - F.coalesce(F.lag("_sum", n).over(w), F.lit(0))).cast(T.DecimalType(19, 8))
-    s2 = F.col("_sum_sq") - F.coalesce(F.lag("_sum_sq", n).over(w), F.lit(0))
-    k = F.least(F.col("_pos"), F.lit(n))
-    variance = ((s2 - s1 * s1 / k) / (k - 1)).cast(T.DoubleType())
-    return F.when(k > 1, F.sqrt(F.when(variance < 0, F.lit(0.0)).otherwise(variance)))
+    spread = (round_half_away(F.stddev_samp("close").over(trailing_rows(n)), 2).alias(f"volatility_{n}d") for n in frames)
+    return rows.select("date", "ticker", "company_name", "sector", *spread)
 
 
 def drawdown(silver: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.operators.landing import landing_rows
@@ -46,10 +47,10 @@ def run_daily_load(
     silver_table = store.read(loads.SILVER, loads.SILVER_TABLE)
     dimension = store.read(DIMENSION, schemas.DIMENSION)
     if silver_table is not None and dimension is not None:
-        silver_table.createOrReplaceTempView("silver_stock_prices")
+        silver_table.createOrReplaceTempView(loads.SILVER_VIEW)
         dimension.createOrReplaceTempView("dim_ticker")
         report["views"] = gold.register_gold_views(
-            spark, "silver_stock_prices", "dim_ticker", as_of or dt.date.today()
+            spark, loads.SILVER_VIEW, "dim_ticker", as_of or F.current_date()
         )
     log.info("daily load: %s", {k: v for k, v in report.items() if k != "views"})
     return report

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake import schemas
+from marketlake.functions import bar_status
 from marketlake.operators import keyed, watermark
 from marketlake.operators.keyed import KEY
 from marketlake.operators.landing import BAR_COLUMNS, landing_batch
@@ -33,6 +34,10 @@ LANDING, BRONZE, SILVER, PROGRESS = "landing", "bronze", "silver", "load_progres
 BRONZE_TABLE = T.StructType(schemas.BARS.fields + [T.StructField("batch_date", T.DateType())])
 SILVER_TABLE = T.StructType(schemas.SILVER.fields + [T.StructField("batch_date", T.DateType())])
 
+BAR_HISTORY = "bar_history"
+BAR_HISTORY_TABLE = T.StructType([*schemas.BARS.fields, schemas.SILVER["status"]])
+SILVER_VIEW = "silver_stock_prices"
+
 
 @dataclass
 class LoadReport:
@@ -92,8 +97,7 @@ def load_bronze_watermark(store: TableStore, landing: DataFrame) -> LoadReport:
 def load_silver_watermark(store: TableStore, load_ts: dt.datetime | None = None) -> LoadReport:
     """Validate bronze rows newer than silver's mark and append them all, flagged.
 
-    A batch whose rows hold a (ticker, date) twice, or one silver already has, fails
-    and writes nothing; later batches then fail the same way, as the mark stays.
+    A batch whose rows hold a (ticker, date) twice fails and writes nothing; later batches then fail the same way, as the mark stays.
     """
     store.create(SILVER, SILVER_TABLE)
     silver = store.read(SILVER, SILVER_TABLE)
@@ -102,10 +106,8 @@ def load_silver_watermark(store: TableStore, load_ts: dt.datetime | None = None)
     if bronze is None:
         return LoadReport()
     newer = bronze if mark is None else bronze.where(F.col("date") > F.lit(mark))
-    already = newer.join(silver.select(*KEY), KEY, "left_semi").select("batch_date").distinct()
     rows, clashes = watermark.watermark_silver(newer)
-    failing = clashes.select("batch_date").unionByName(already)
-    first_failure = failing.agg(F.min("batch_date")).first()[0]
+    first_failure = clashes.agg(F.min("batch_date")).first()[0]
     if first_failure is not None:
         rows = rows.where(F.col("batch_date") < F.lit(first_failure))
         log.warning("silver (watermark): batch %s repeats a key; it and later batches rejected", first_failure)
@@ -126,6 +128,8 @@ def _append_silver(store: TableStore, stamped: DataFrame, failure=None) -> LoadR
     )
     if counts:
         store.append(SILVER, delta)
+        if store.spark.catalog.tableExists(SILVER_VIEW):
+            store.spark.catalog.refreshTable(SILVER_VIEW)  # views over it list its files anew
     for r in counts:
         log.info("silver batch %s: valid=%d invalid=%d", r["batch_date"], r["valid"], r["invalid"])
     invalid = delta.where(F.col("status") != schemas.STATUS_VALID).select("batch_date", "date", "ticker", "status")
@@ -177,6 +181,21 @@ def _from_date(table: DataFrame, earliest) -> DataFrame:
     return table.where(F.col("date") >= F.lit(earliest))
 
 
+def load_wide_bars_by_key(store: TableStore, bars: DataFrame) -> DataFrame:
+    """Insert reshaped wide bars whose (ticker, date) the stored history lacks, flagged.
+
+    ``bars`` also has ``extract_id`` and ``started_at``; the earliest-started extract of a
+    key wins. A rerun inserts nothing. Returns the history.
+    """
+    first = F.min(F.struct("started_at", "extract_id", *schemas.MEASURES)).alias("k")
+    kept = bars.groupBy(*KEY).agg(first).select(*KEY, *(F.col(f"k.{m}").alias(m) for m in schemas.MEASURES))
+    store.create(BAR_HISTORY, BAR_HISTORY_TABLE)
+    history = _from_earliest(store.read(BAR_HISTORY, BAR_HISTORY_TABLE), bars)
+    fresh = kept.join(history.select(*KEY), KEY, "left_anti").withColumn("status", bar_status())
+    store.append(BAR_HISTORY, _checkpointed(fresh.select(*(f.name for f in BAR_HISTORY_TABLE.fields))))
+    return store.read(BAR_HISTORY, BAR_HISTORY_TABLE)
+
+
 def load_silver_by_key(
     store: TableStore, load_ts: dt.datetime | None = None, scope: DataFrame | None = None
 ) -> LoadReport:
@@ -200,28 +219,28 @@ def load_silver_by_key(
 
 
 def run_key_mode(store: TableStore, landing: DataFrame, through: dt.date | None = None, load_ts=None) -> list:
-    """Load bronze then silver by key for every pending batch, recording progress.
-
-    Batches already recorded in the progress table are skipped; a batch is recorded
-    only after both its bronze and silver appends succeeded. A run stopped part-way is
-    repaired by the next: the keyed inserts skip whatever the stopped run wrote and add
-    what it did not. Returns the batch dates this run recorded.
+    """Load bronze then silver by key for every pending response, recording progress.
+
+    Progress is kept per response (``fetch_id``), so a later response of an evening that
+    was already loaded is still pending. A response is recorded only after both its
+    bronze and silver appends succeeded. A run stopped part-way is repaired by the next:
+    the keyed inserts skip whatever the stopped run wrote and add what it did not. Only
+    keys of pending responses are looked up in silver. Returns the batch dates this run
+    recorded.
     """
     store.create(BRONZE, BRONZE_TABLE)
     store.create(SILVER, SILVER_TABLE)
     done = store.read(PROGRESS, _PROGRESS)
     pending = landing if through is None else landing.where(F.col("batch_date") <= F.lit(through))
     if done is not None:
-        pending = pending.join(done.select("batch_date"), "batch_date", "left_anti")
+        pending = pending.join(done.select("fetch_id"), "fetch_id", "left_anti")
     batches = [r[0] for r in pending.select("batch_date").distinct().orderBy("batch_date").collect()]
     if not batches:
         return []
     load_bronze_by_key(store, pending)
-    load_silver_by_key(store, load_ts)
-    store.spark.createDataFrame([(b,) for b in batches], _PROGRESS).write.mode("append").parquet(
-        store.path(PROGRESS)
-    )
+    load_silver_by_key(store, load_ts, scope=pending)
+    store.append(PROGRESS, pending.select("fetch_id", "batch_date").distinct())
     return batches
 
 
-_PROGRESS = "batch_date date"
+_PROGRESS = "fetch_id bigint, batch_date date"

@@ -43,7 +43,9 @@ def try_read(spark: SparkSession, location: str, schema: T.StructType | None = N
         reader = reader.schema(schema)
     try:
         return reader.load(location)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 

@@ -4,33 +4,31 @@ import pytest
 
 from marketlake.functions import bar_status, nan_to_null
 
-BASE = dict(open=98.0, high=102.0, low=97.0, close=100.0, volume=1_000_000.0)
+BASE = dict(open=11.0, high=12.5, low=10.25, close=12.0, volume=40.0)
 NAN = float("nan")
 
+# One case on each side of every boundary, then missing values and the order of the rules.
 CASES = [
-    ({}, "valid"),
-    ({"close": NAN}, "invalid_null"),
-    ({"open": NAN}, "invalid_null"),
-    ({"close": 0.0}, "invalid_price"),
-    ({"open": -1.0}, "invalid_price"),
-    ({"high": 96.0}, "invalid_high_low"),
-    ({"close": 105.0}, "invalid_close_range"),
-    ({"close": 95.0}, "invalid_close_range"),
+    ({"open": 0.01}, "valid"),
+    ({"open": 0.0}, "invalid_price"),
+    ({"close": 0.01, "low": 0.01}, "valid"),
+    ({"close": 0.0, "low": 0.0}, "invalid_price"),
+    ({"high": 12.0, "low": 12.0}, "valid"),
+    ({"high": 12.0, "low": 12.01}, "invalid_high_low"),
+    ({"close": 12.5}, "valid"),
+    ({"close": 12.51}, "invalid_close_range"),
+    ({"close": 10.25}, "valid"),
+    ({"close": 10.24}, "invalid_close_range"),
+    ({"volume": 1.0}, "valid"),
     ({"volume": 0.0}, "invalid_volume"),
-    ({"volume": -500.0}, "invalid_volume"),
-    # Missing high, low or volume does not fail a comparison.
-    ({"high": NAN}, "valid"),
-    ({"low": NAN}, "valid"),
-    ({"volume": NAN}, "valid"),
-    ({"high": NAN, "close": 95.0}, "invalid_close_range"),
-    # open is not range-checked; bounds are inclusive.
-    ({"open": 500.0}, "valid"),
-    ({"close": 102.0}, "valid"),
-    ({"close": 97.0}, "valid"),
-    # The first rule that holds wins.
-    ({"open": NAN, "close": -1.0}, "invalid_null"),
-    ({"close": 105.0, "volume": 0.0}, "invalid_close_range"),
-    ({"close": -1.0, "high": 1.0, "low": 2.0}, "invalid_price"),
+    ({"open": 1e6}, "valid"),
+    ({"open": NAN, "close": NAN}, "invalid_null"),
+    ({"open": NAN, "volume": -1.0}, "invalid_null"),
+    ({"high": NAN, "low": NAN, "volume": NAN}, "valid"),
+    ({"high": NAN, "close": 1.0}, "invalid_close_range"),
+    ({"open": -3.0, "high": 1.0}, "invalid_price"),
+    ({"high": 10.0, "volume": 0.0}, "invalid_high_low"),
+    ({"close": 13.0, "volume": 0.0}, "invalid_close_range"),
 ]
 
 
