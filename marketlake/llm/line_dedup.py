@@ -87,7 +87,7 @@ def later_copies(documents: DataFrame, least_words: int = 50) -> DataFrame:
     named = stored(named.withColumn("length", F.col("stop") - F.col("start")))
     name = ["length", "head", "tail"]
     place = F.struct(*DOCUMENT, "start")
-    first = named.groupBy(*name).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first = stored(named.groupBy(*name).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     later = named.join(first, name).where(~place.eqNullSafe(F.col("first")))
     return later.select(*DOCUMENT, F.explode(F.sequence("start", "stop")).alias("pos")).groupBy(*DOCUMENT).agg(F.collect_set("pos").alias("removed"))
 
@@ -99,8 +99,9 @@ def remove_repeated_runs(documents: DataFrame, least_words: int = 50) -> DataFra
     document and lose the same lines. A text may end up empty.
     """
     keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    # The removed lines grow with the corpus, so their join is a merge join at every size.
     removed = stored(later_copies(documents, least_words)).select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "removed")
-    joined = keyed.join(removed, keyed["doc_id"].eqNullSafe(removed["id"]) & (keyed["text_key"] == removed["key"]), "left")
+    joined = keyed.join(removed.hint("merge"), keyed["doc_id"].eqNullSafe(removed["id"]) & (keyed["text_key"] == removed["key"]), "left")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line, i: ~F.array_contains("removed", i))
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
