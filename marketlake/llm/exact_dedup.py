@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.tables import stored
+
 LEAST_BUCKETS = 256
 BUCKET_DIGESTS = 20_000
 FILTER = "bucket long, seed long, segment long, slots binary"
@@ -149,8 +151,8 @@ def differing(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """(doc_id, digest) of documents whose bytes differ from those of the row that their digest keeps."""
     repeated = groups.where("group_size > 1").select("digest", "keep_id")
     texts = documents.select("doc_id", ascii_lower("text").alias("bytes")).withColumn("digest", F.sha2("bytes", 256))
-    copies = texts.join(repeated, "digest").checkpoint()
-    kept = copies.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("digest").agg(F.first("bytes").alias("kept"))
+    copies = stored(texts.join(repeated, "digest"))
+    kept = stored(copies.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("digest").agg(F.first("bytes").alias("kept")))
     return copies.join(kept, "digest").where("bytes != kept").select("doc_id", "digest")
 
 
