@@ -146,19 +146,17 @@ def correlation_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     return corr.correlation_by_sector(*_inputs(spark, data_dir))
 
 
-def largest_sector_members(spark: SparkSession, data_dir: str) -> list[str]:
+def largest_sector_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers of the dimension's largest sector (ties by name): an example watch list."""
     dim = common.dimension_table(spark, data_dir).where(F.col("sector").isNotNull())
-    top = dim.groupBy("sector").count().orderBy(F.col("count").desc(), "sector").limit(1).collect()
-    if not top:
-        return []
-    return sorted(r[0] for r in dim.where(F.col("sector") == top[0][0]).select("ticker").collect())
+    top = dim.groupBy("sector").count().orderBy(F.col("count").desc(), "sector").limit(1)
+    return dim.join(F.broadcast(top), "sector", "left_semi").select("ticker")
 
 
 def correlation_subset(spark: SparkSession, data_dir: str, symbols=None) -> DataFrame:
     """Correlations within a ticker list (default: the largest sector's members)."""
     if symbols is None:
-        symbols = largest_sector_members(spark, data_dir)
+        return corr.correlation_within(common.silver(spark, data_dir), largest_sector_members(spark, data_dir))
     return corr.correlation_subset(common.silver(spark, data_dir), symbols)
 
 
@@ -381,13 +379,13 @@ FROM g QUALIFY depth_pct < 0"""
 INDEX_BETA_SQL = common.GOLD_INPUTS_SQL + f""",
 ret AS (
   SELECT v.ticker, v.date, (v.close - lag(v.close) {_W})) / lag(v.close) {_W}) AS r
-  {_VD} QUALIFY r IS NOT NULL),
+  FROM valid v QUALIFY r IS NOT NULL),
 ix AS (SELECT date, r AS r_index FROM ret WHERE ticker = '^CMX')
 SELECT ret.ticker, count(*) AS shared_days,
        CASE WHEN count(*) >= 2 AND var_samp(r_index) > 0 THEN covar_samp(r, r_index) / var_samp(r_index) END AS beta,
        CASE WHEN count(*) >= 2 AND var_samp(r_index) > 0 AND var_samp(r) > 0
             THEN covar_samp(r, r_index) / (stddev_samp(r) * stddev_samp(r_index)) END AS correlation
-FROM ret JOIN ix USING (date) WHERE ret.ticker <> '^CMX' GROUP BY ret.ticker"""
+FROM ret JOIN dim d ON d.ticker = ret.ticker JOIN ix ON ix.date = ret.date WHERE ret.ticker <> '^CMX' GROUP BY ret.ticker"""
 
 CORRELATION_BY_SECTOR_SQL = common.GOLD_INPUTS_SQL + f""",
 {_RETURNS}

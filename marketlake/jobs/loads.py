@@ -70,10 +70,11 @@ def land_wide_extract(spark: SparkSession, data_dir: str, extract_id: int | None
 
 
 def _report_skipped(spark: SparkSession, data_dir: str, runs: DataFrame) -> None:
-    """Log the requested symbols each wide extract skips for a missing metric column."""
+    """Log how many wide extracts skip a requested symbol for a missing metric column; the audit job lists them."""
     audit = wide_extract_audit(spark, table_path(data_dir, "wide_extracts"), runs)
-    for r in audit.where(F.size("skipped") > 0).select("extract_id", "skipped").collect():
-        log.warning("wide extract %s: skipped %s (missing metric columns)", r["extract_id"], list(r["skipped"]))
+    skipping = audit.where(F.size("skipped") > 0).count()
+    if skipping:
+        log.warning("%d wide extracts skip symbols with missing metric columns; see wide_extract_audit", skipping)
 
 
 def load_wide_extracts_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,31 +10,33 @@ from marketlake import schemas
 ATTRS = list(schemas.DIMENSION_ATTRIBUTES)
 
 
-def latest_attributes(updates: DataFrame) -> DataFrame:
-    """One row per exact ticker text, from its last update by ``(updated_at, update_id)``.
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """Each ticker's last update by ``(updated_at, update_id)``, with those two columns.
 
-    All four attributes come from that update, NULLs included. Identical copies of an
-    update are interchangeable. An aggregate, not a sort: the winning update is the
-    maximum of a ``(updated_at, update_id, attributes...)`` struct.
+    An aggregate, not a sort: the winning update is the maximum of a struct, which also
+    works on a stream. Identical copies of an update are interchangeable.
     """
     return (
         updates.groupBy("ticker")
         .agg(F.max(F.struct("updated_at", "update_id", *ATTRS)).alias("u"))
-        .select("ticker", *(F.col(f"u.{a}").alias(a) for a in ATTRS))
+        .select("ticker", *(F.col(f"u.{c}").alias(c) for c in (*ATTRS, "updated_at", "update_id")))
     )
 
 
+def latest_attributes(updates: DataFrame) -> DataFrame:
+    """One row per exact ticker text; all four attributes come from its last update, NULLs included."""
+    return latest_updates(updates).select("ticker", *ATTRS)
+
+
 def upsert_dimension(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Merge attribute updates into the current dimension (type 1).
 
-    Tickers in ``updates`` take their latest update's attributes; tickers absent from it
-    keep their row. Applying update batches in order gives the same table as one batch.
+    ``current`` is the result of earlier upserts or of ``latest_updates``. Tickers absent
+    from ``updates`` keep their row, and an update older than the stored one changes
+    nothing, so batches may arrive in any order or twice.
     """
-    incoming = latest_attributes(updates)
-    if current is None:
-        return incoming
-    kept = current.select("ticker", *ATTRS).join(incoming.select("ticker"), "ticker", "left_anti")
-    return kept.unionByName(incoming)
+    rows = updates.select("ticker", *ATTRS, "updated_at", "update_id")
+    return latest_updates(rows if current is None else current.unionByName(rows))
 
 
 def dimension_as_of(updates: DataFrame, moment) -> DataFrame:

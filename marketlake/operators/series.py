@@ -4,8 +4,9 @@ Every series is one pass of window functions over ``Window.partitionBy('ticker')
 .orderBy('date')``: Spark plans all frames that share that spec as one exchange on
 ``ticker``, one sort and one window operator. Silver holds one row per (ticker, date),
 so a ticker's partition is bounded by its trading days whatever the number of symbols.
-The dimension join is an inner equi-join on exact ticker text; Spark broadcasts it when
-its size statistics allow and falls back to a shuffle join otherwise.
+The dimension join, an inner equi-join on exact ticker text, comes last, so that names don't
+travel through the ticker exchange; Spark broadcasts the dimension when its size statistics
+allow and falls back to a shuffle join otherwise.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from marketlake import schemas
 from marketlake.functions import pct_change, round_half_away, ticker_window, trailing_rows
 
 
-
 def running():
     """All rows of the ticker up to and including this one."""
     return ticker_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -34,6 +34,12 @@ def with_dimension(rows: DataFrame, dimension: DataFrame, *attrs: str) -> DataFr
     return rows.join(dimension.select("ticker", *attrs), "ticker")
 
 
+def described(series: DataFrame, dimension: DataFrame, *attrs: str) -> DataFrame:
+    """A finished series with the dimension's ``attrs`` after its date and ticker."""
+    values = (c for c in series.columns if c not in ("date", "ticker"))
+    return with_dimension(series, dimension, *attrs).select("date", "ticker", *attrs, *values)
+
+
 def prev_close() -> Column:
     return F.lag("close").over(ticker_window())
 
@@ -62,43 +68,41 @@ def volume_signal(volume: Column, mean: Column, factor: float = 1.5) -> Column:
 
 def daily_returns(silver: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each valid row with the previous valid close and the percent change from it."""
-    rows = with_dimension(valid_rows(silver, "close"), dimension, "company_name", "sector")
-    return rows.select(
+    rows = valid_rows(silver, "close")
+    found = rows.select(
         "date",
         "ticker",
-        "company_name",
-        "sector",
         "close",
         prev_close().alias("prev_close"),
         round_half_away(daily_return_pct(), 2).alias("daily_return_pct"),
     )
+    return described(found, dimension, "company_name", "sector")
 
 
 def moving_averages(silver: DataFrame, dimension: DataFrame, short: int = 30, long: int = 90) -> DataFrame:
     """Mean close over the last ``short`` and ``long`` valid rows (no warm-up NULLs)."""
-    rows = with_dimension(valid_rows(silver, "close"), dimension, "company_name")
-    return rows.select(
+    rows = valid_rows(silver, "close")
+    found = rows.select(
         "date",
         "ticker",
-        "company_name",
         "close",
         round_half_away(moving_average(short), 2).alias(f"ma_{short}d"),
         round_half_away(moving_average(long), 2).alias(f"ma_{long}d"),
     )
+    return described(found, dimension, "company_name")
 
 
 def cumulative_returns(silver: DataFrame, dimension: DataFrame) -> DataFrame:
     """Percent change of close since the ticker's first valid row (0 on that row)."""
-    rows = with_dimension(valid_rows(silver, "close"), dimension, "company_name", "sector")
+    rows = valid_rows(silver, "close")
     base = F.first("close").over(running())
-    return rows.select(
+    found = rows.select(
         "date",
         "ticker",
-        "company_name",
-        "sector",
         "close",
         round_half_away(pct_change("close", base), 2).alias("cumulative_return_pct"),
     )
+    return described(found, dimension, "company_name", "sector")
 
 
 def volatility(silver: DataFrame, dimension: DataFrame, frames=(30, 90, 180)) -> DataFrame:
@@ -107,37 +111,37 @@ def volatility(silver: DataFrame, dimension: DataFrame, frames=(30, 90, 180)) ->
     It measures the price level, not returns, and is not annualised; a one-row frame
     gives NULL. Closes of any size are taken.
     """
-    rows = with_dimension(valid_rows(silver, "close"), dimension, "company_name", "sector")
+    rows = valid_rows(silver, "close")
     spread = (round_half_away(F.stddev_samp("close").over(trailing_rows(n)), 2).alias(f"volatility_{n}d") for n in frames)
-    return rows.select("date", "ticker", "company_name", "sector", *spread)
+    return described(rows.select("date", "ticker", *spread), dimension, "company_name", "sector")
 
 
 def drawdown(silver: DataFrame, dimension: DataFrame) -> DataFrame:
     """Running peak close and the percent the close stands below it (never above 0)."""
-    rows = with_dimension(valid_rows(silver, "close"), dimension, "company_name")
-    return rows.select(
+    rows = valid_rows(silver, "close")
+    found = rows.select(
         "date",
         "ticker",
-        "company_name",
         "close",
         peak_price().alias("peak_price"),
         round_half_away(pct_change("close", peak_price()), 2).alias("drawdown_pct"),
     )
+    return described(found, dimension, "company_name")
 
 
 def volume_vs_price(silver: DataFrame, dimension: DataFrame, n: int = 30, factor: float = 1.5) -> DataFrame:
     """Flag days whose volume exceeds ``factor`` times the mean of the last ``n`` volumes."""
-    rows = with_dimension(valid_rows(silver, "close", "volume"), dimension, "company_name")
+    rows = valid_rows(silver, "close", "volume")
     mean = avg_volume(n)
-    return rows.select(
+    found = rows.select(
         "date",
         "ticker",
-        "company_name",
         "close",
         "volume",
         round_half_away(mean, 0).alias(f"avg_volume_{n}d"),
         volume_signal(F.col("volume"), mean, factor).alias("volume_signal"),
     )
+    return described(found, dimension, "company_name")
 
 
 def ticker_profile(silver: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -146,9 +150,9 @@ def ticker_profile(silver: DataFrame, dimension: DataFrame) -> DataFrame:
     One window pass yields what ``moving_averages``, ``drawdown`` and
     ``volume_vs_price`` give for the same rows.
     """
-    rows = with_dimension(valid_rows(silver, "close", "volume"), dimension)
+    rows = valid_rows(silver, "close", "volume")
     mean = avg_volume(30)
-    return rows.select(
+    found = rows.select(
         "date",
         "ticker",
         "close",
@@ -160,11 +164,12 @@ def ticker_profile(silver: DataFrame, dimension: DataFrame) -> DataFrame:
         round_half_away(mean, 0).alias("avg_volume_30d"),
         volume_signal(F.col("volume"), mean).alias("volume_signal"),
     )
+    return described(found, dimension)
 
 
 def high_volume_days(silver: DataFrame, dimension: DataFrame) -> DataFrame:
     """High-volume days with that day's percent price return (NULL on a first row)."""
-    rows = with_dimension(valid_rows(silver, "close", "volume"), dimension)
+    rows = valid_rows(silver, "close", "volume")
     mean = avg_volume(30)
     flagged = rows.select(
         "date",
@@ -174,7 +179,7 @@ def high_volume_days(silver: DataFrame, dimension: DataFrame) -> DataFrame:
         round_half_away(daily_return_pct(), 2).alias("daily_return_pct"),
         volume_signal(F.col("volume"), mean).alias("volume_signal"),
     )
-    return flagged.where(F.col("volume_signal") == "high_volume").drop("volume_signal")
+    return described(flagged.where(F.col("volume_signal") == "high_volume").drop("volume_signal"), dimension)
 
 
 def recent_returns(daily: DataFrame, ticker: str, n: int = 10) -> DataFrame:
@@ -189,15 +194,12 @@ def recent_returns(daily: DataFrame, ticker: str, n: int = 10) -> DataFrame:
 
 def monthly_volume(silver: DataFrame, dimension: DataFrame) -> DataFrame:
     """Mean daily and total volume per ticker and calendar month, ordered by month, ticker."""
-    rows = with_dimension(valid_rows(silver, "volume"), dimension, "company_name", "sector")
-    return (
-        rows.groupBy(F.trunc("date", "month").alias("month"), "ticker", "company_name", "sector")
-        .agg(
-            round_half_away(F.avg("volume"), 0).alias("avg_daily_volume"),
-            F.sum("volume").cast("bigint").alias("total_volume"),
-        )
-        .orderBy("month", "ticker")
+    months = valid_rows(silver, "volume").groupBy(F.trunc("date", "month").alias("month"), "ticker").agg(
+        round_half_away(F.avg("volume"), 0).alias("avg_daily_volume"),
+        F.sum("volume").cast("bigint").alias("total_volume"),
     )
+    named = with_dimension(months, dimension, "company_name", "sector")
+    return named.select("month", "ticker", "company_name", "sector", "avg_daily_volume", "total_volume").orderBy("month", "ticker")
 
 
 def drawdown_episodes(silver: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -240,17 +242,19 @@ def index_beta(silver: DataFrame, dimension: DataFrame, index_ticker: str = "^CM
 
     Daily fractional returns are computed per ticker over its full valid history; each
     ticker's returns are joined on date to the index's. The index's series is one
-    ticker's rows -- at most one per trading day of the span -- so it is broadcast.
+    ticker's rows -- at most one per trading day of the span -- so it is broadcast. The index
+    needs no dimension row; the other tickers do.
     ``beta = covar_samp(r, r_index) / var_samp(r_index)``; NULL with fewer than two
     shared dates or a constant index series there.
     """
-    rows = with_dimension(valid_rows(silver, "close"), dimension)
+    rows = valid_rows(silver, "close")
     prev = F.lag("close").over(ticker_window())
     returns = rows.select("ticker", "date", F.try_divide(F.col("close") - prev, prev).alias("r")).where(
         F.col("r").isNotNull()
     )
     index = returns.where(F.col("ticker") == F.lit(index_ticker)).select("date", F.col("r").alias("r_index"))
-    paired = returns.where(F.col("ticker") != F.lit(index_ticker)).join(F.broadcast(index), "date")
+    others = with_dimension(returns.where(F.col("ticker") != F.lit(index_ticker)), dimension)
+    paired = others.join(F.broadcast(index), "date")
     n = F.count("*")
     var_index = F.var_samp("r_index")
     return paired.groupBy("ticker").agg(

@@ -8,10 +8,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake import schemas
 from marketlake.operators.landing import landing_rows
 from marketlake.plans import gold, loads
-from marketlake.plans.dimension import DIMENSION, upsert_ticker_dimension
+from marketlake.plans.dimension import DIMENSION, current_dimension, upsert_ticker_dimension
 from marketlake.plans.tables import TableStore
 
 log = logging.getLogger("marketlake.daily")
@@ -30,27 +29,39 @@ def run_daily_load(
     ``deliveries`` are ``bar_feed`` rows (one or more evenings). ``mode='key'`` loads
     bronze and silver by key (late rows kept, reruns insert nothing, stopped runs
     resume); ``mode='watermark'`` appends by the date watermark. Only counts reach the
-    driver. Returns what each step reported.
+    driver. Returns what each step reported; ``invalid`` is a frame of the flagged rows
+    of the batches loaded.
     """
     landing = landing_rows(deliveries)
     report: dict = {}
     if mode == "key":
         report["batches"] = loads.run_key_mode(store, landing)
+        report["invalid"] = loads.flagged_rows(store, report["batches"])
     elif mode == "watermark":
         report["bronze"] = loads.load_bronze_watermark(store, landing).per_batch
         silver = loads.load_silver_watermark(store)
         report["silver"], report["rejected_from"] = silver.per_batch, silver.failure
+        report["invalid"] = silver.invalid
     else:
         raise ValueError(f"unknown load mode {mode!r}")
     if profile_updates is not None:
         upsert_ticker_dimension(store, profile_updates)
-    silver_table = store.read(loads.SILVER, loads.SILVER_TABLE)
-    dimension = store.read(DIMENSION, schemas.DIMENSION)
-    if silver_table is not None and dimension is not None:
-        silver_table.createOrReplaceTempView(loads.SILVER_VIEW)
-        dimension.createOrReplaceTempView("dim_ticker")
-        report["views"] = gold.register_gold_views(
-            spark, loads.SILVER_VIEW, "dim_ticker", as_of or F.current_date()
-        )
-    log.info("daily load: %s", {k: v for k, v in report.items() if k != "views"})
+    views = publish_views(store, as_of)
+    if views:
+        report["views"] = views
+    log.info("daily load: %s", {k: v for k, v in report.items() if k not in ("views", "invalid")})
     return report
+
+
+def publish_views(store: TableStore, as_of: dt.date | None = None) -> list[str]:
+    """Register the gold views over the stored silver and dimension; none before both exist.
+
+    Without ``as_of`` the views follow the current date. Call it after a stream has
+    changed the dimension, too: a stream can't register views in the session that reads them.
+    """
+    silver, dimension = store.read(loads.SILVER, loads.SILVER_TABLE), current_dimension(store)
+    if silver is None or dimension is None:
+        return []
+    silver.createOrReplaceTempView(loads.SILVER_VIEW)
+    dimension.createOrReplaceTempView(DIMENSION)
+    return gold.register_gold_views(store.spark, loads.SILVER_VIEW, DIMENSION, as_of or F.current_date())

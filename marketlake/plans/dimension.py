@@ -1,8 +1,9 @@
-"""The stored ticker dimension: a type-1 upsert of attribute updates."""
+"""The stored ticker dimension: a type-1 upsert of attribute updates, in batches or as a stream."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from marketlake import schemas
 from marketlake.operators.dimension import upsert_dimension
@@ -10,14 +11,22 @@ from marketlake.plans.tables import TableStore
 
 DIMENSION = "dim_ticker"
 
+# The stored table also says which update each row comes from, so that a late older one can't replace it.
+DIMENSION_TABLE = T.StructType(
+    [*schemas.DIMENSION.fields, schemas.TICKER_PROFILES["updated_at"], schemas.TICKER_PROFILES["update_id"]]
+)
+
 
 def upsert_ticker_dimension(store: TableStore, updates: DataFrame) -> DataFrame:
     """Merge ``updates`` into the stored dimension and publish the merged version.
 
-    Tickers in the batch take their latest update's attributes (NULLs included); the
-    rest keep their row. The merged table is written as a new version before readers
-    are switched to it, so the table being read is never overwritten.
+    The merged table is written as a new version before readers are switched to it, so
+    the table being read is never overwritten.
     """
-    current = store.read(DIMENSION, schemas.DIMENSION)
-    store.replace(DIMENSION, upsert_dimension(current, updates))
+    store.replace(DIMENSION, upsert_dimension(store.read(DIMENSION, DIMENSION_TABLE), updates))
+    return current_dimension(store)
+
+
+def current_dimension(store: TableStore) -> DataFrame | None:
+    """The dimension as it stands, or ``None`` before the first update."""
     return store.read(DIMENSION, schemas.DIMENSION)

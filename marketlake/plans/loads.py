@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -20,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake import schemas
-from marketlake.functions import bar_status
+from marketlake.functions import bar_status, whole_volume
 from marketlake.operators import keyed, watermark
 from marketlake.operators.keyed import KEY
 from marketlake.operators.landing import BAR_COLUMNS, landing_batch
 from marketlake.plans.tables import TableStore, high_water_mark
+from marketlake.sources.vendor import read_bars
 
 log = logging.getLogger("marketlake.loads")
 
@@ -94,6 +96,18 @@ def load_bronze_watermark(store: TableStore, landing: DataFrame) -> LoadReport:
     return LoadReport(per_batch=[r.asDict() for r in counts])
 
 
+def load_next_window(store: TableStore, response: DataFrame, symbols: Sequence[str], as_of: dt.date) -> LoadReport:
+    """One incremental fetch: the bars after bronze's latest date, staged as landing and appended to bronze.
+
+    ``response`` holds long bars or a reshaped wide extract, each (ticker, date) once.
+    The window starts two years back on a first run. Nothing new leaves all tables as they were.
+    """
+    mark = high_water_mark(store.read(BRONZE, BRONZE_TABLE))
+    bars = read_bars(response, symbols, mark, as_of).where(F.col("close").isNotNull())
+    landed = land_batch(store, bars.withColumn("volume", whole_volume("volume")))
+    return load_bronze_watermark(store, landed.withColumn("batch_date", F.lit(as_of)))
+
+
 def load_silver_watermark(store: TableStore, load_ts: dt.datetime | None = None) -> LoadReport:
     """Validate bronze rows newer than silver's mark and append them all, flagged.
 
@@ -243,4 +257,10 @@ def run_key_mode(store: TableStore, landing: DataFrame, through: dt.date | None
     return batches
 
 
+def flagged_rows(store: TableStore, batches: list) -> DataFrame:
+    """The invalid silver rows of the given batch dates: batch_date, date, ticker and status."""
+    silver = store.read(SILVER, SILVER_TABLE).where(F.col("batch_date").isin(batches))
+    return silver.where(F.col("status") != schemas.STATUS_VALID).select("batch_date", "date", "ticker", "status")
+
+
 _PROGRESS = "fetch_id bigint, batch_date date"

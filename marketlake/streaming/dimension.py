@@ -5,7 +5,7 @@ the greatest ``(updated_at, update_id, attributes...)`` struct seen so far, so a
 late-arriving older update changes nothing; the state (one row per ticker) lives in
 the query's checkpoint and survives restarts. In update mode each micro-batch emits
 only the tickers whose state changed, and ``foreachBatch`` upserts those rows into the
-stored dimension (type 1: their attributes replace the stored ones, NULLs included).
+same stored dimension that the batch upsert keeps.
 Re-applying a replayed micro-batch writes the same rows again, so a restart neither
 loses nor repeats an update.
 """
@@ -13,55 +13,27 @@ loses nor repeats an update.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake import schemas
-from marketlake.operators.dimension import ATTRS
+from marketlake.operators.dimension import latest_updates
+from marketlake.plans.dimension import upsert_ticker_dimension
 from marketlake.plans.tables import TableStore
 
-DIMENSION_STATE = "dim_ticker_state"
-STATE_COLUMNS = ["ticker", "updated_at", "update_id", *ATTRS]
-
-
-def latest_per_ticker(updates: DataFrame) -> DataFrame:
-    """Per ticker, the greatest ``(updated_at, update_id)`` update (batch or streaming)."""
-    return (
-        updates.groupBy("ticker")
-        .agg(F.max(F.struct("updated_at", "update_id", *ATTRS)).alias("u"))
-        .select("ticker", *(F.col(f"u.{c}").alias(c) for c in STATE_COLUMNS[1:]))
-    )
-
-
-def upsert_changed(store: TableStore, changed: DataFrame) -> None:
-    """Replace the stored rows of the tickers in ``changed`` and keep the others."""
-    current = store.read(DIMENSION_STATE)
-    merged = changed if current is None else (
-        current.select(*STATE_COLUMNS).join(changed.select("ticker"), "ticker", "left_anti").unionByName(changed)
-    )
-    store.replace(DIMENSION_STATE, merged)
-
 
 def dimension_batch_writer(store: TableStore):
     def apply(changed: DataFrame, epoch_id: int) -> None:
         if not changed.isEmpty():
-            upsert_changed(store, changed.select(*STATE_COLUMNS))
+            upsert_ticker_dimension(store, changed)
 
     return apply
 
 
-def current_dimension(store: TableStore) -> DataFrame | None:
-    """The dimension as the stream has built it so far (the dimension columns)."""
-    state = store.read(DIMENSION_STATE)
-    return None if state is None else state.select(*(f.name for f in schemas.DIMENSION.fields))
-
-
 def start_dimension_upsert(
     updates_stream: DataFrame, store: TableStore, checkpoint_location: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start the streaming upsert of ``updates_stream`` (rows with the profile schema)."""
     writer = (
-        latest_per_ticker(updates_stream)
+        latest_updates(updates_stream)
         .writeStream.outputMode("update")
         .foreachBatch(dimension_batch_writer(store))
         .option("checkpointLocation", checkpoint_location)

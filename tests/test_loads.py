@@ -118,9 +118,10 @@ def test_dimension_upsert(spark):
     updates = spark.createDataFrame(rows, schemas.TICKER_PROFILES)
     dim = {r.ticker: (r.company_name, r.sector) for r in dimension.latest_attributes(updates).collect()}
     assert dim == {"AAA": (None, "Tech"), "abc ": ("lower", None), "BBB": ("B0", "Fin")}
-    first = dimension.latest_attributes(updates.where("update_id <= 2"))
-    merged = dimension.upsert_dimension(first, updates.where("update_id > 2"))
-    assert sorted(tuple(r) for r in merged.collect()) == sorted(tuple(r) for r in dimension.latest_attributes(updates).collect())
+    early, late = updates.where("update_id <= 2"), updates.where("update_id > 2")
+    for batches in ((early, late), (late, early)):
+        merged = dimension.upsert_dimension(dimension.upsert_dimension(None, batches[0]), batches[1]).select(*[f.name for f in schemas.DIMENSION.fields])
+        assert sorted(tuple(r) for r in merged.collect()) == sorted(tuple(r) for r in dimension.latest_attributes(updates).collect())
     changes = {r.update_id: r.changed for r in dimension.dimension_changes(updates).collect()}
     assert changes == {3: ["company_name"], 6: ["company_name"]}
     as_of = {r.ticker for r in dimension.dimension_as_of(updates, ts(1)).collect()}
