@@ -23,6 +23,7 @@ from marketlake.llm.tables import stored
 
 LEAST_BUCKETS = 256
 BUCKET_DIGESTS = 20_000
+COPIES_AT_ONCE = 256
 FILTER = "bucket long, seed long, segment long, slots binary"
 
 
@@ -148,12 +149,16 @@ def group_with_snapshot(entries: DataFrame, old: Snapshot) -> DataFrame:
 
 
 def differing(documents: DataFrame, groups: DataFrame) -> DataFrame:
-    """(doc_id, digest) of documents whose bytes differ from those of the row that their digest keeps."""
-    repeated = groups.where("group_size > 1").select("digest", "keep_id")
+    """(doc_id, digest) of documents whose bytes differ from those of the row that their digest keeps.
+
+    Copies of a text are dealt into parts of about `COPIES_AT_ONCE`, each with the kept text beside it.
+    """
+    repeated = groups.where("group_size > 1").select("digest", "keep_id", F.ceil(F.col("group_size") / COPIES_AT_ONCE).alias("parts"))
     texts = documents.select("doc_id", ascii_lower("text").alias("bytes")).withColumn("digest", F.sha2("bytes", 256))
-    copies = stored(texts.join(repeated, "digest"))
-    kept = stored(copies.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("digest").agg(F.first("bytes").alias("kept")))
-    return copies.join(kept, "digest").where("bytes != kept").select("doc_id", "digest")
+    copies = stored(texts.join(repeated, "digest").withColumn("part", F.pmod(F.monotonically_increasing_id(), "parts")))
+    kept = copies.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("digest", "parts").agg(F.first("bytes").alias("kept"))
+    kept = stored(kept.select("digest", "kept", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
+    return copies.join(kept, ["digest", "part"]).where("bytes != kept").select("doc_id", "digest")
 
 
 def deduplicate(older: DataFrame, newer: DataFrame) -> DataFrame:
