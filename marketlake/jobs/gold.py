@@ -120,6 +120,16 @@ def stale_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.stale_tickers(*_inputs(spark, data_dir))
 
 
+def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and monthly price bars per ticker."""
+    return series.period_bars(common.silver(spark, data_dir))
+
+
+def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily equal-weight return index per sector."""
+    return cross_section.sector_index(*_inputs(spark, data_dir))
+
+
 def sector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean close per sector and day, and its change since the sector's first day."""
     return cross_section.sector_comparison(*_inputs(spark, data_dir))
@@ -327,6 +337,17 @@ SECTOR_MEMBERSHIP_DAILY_SQL = common.GOLD_INPUTS_SQL + f""",
 {_SECTOR_DAYS}
 SELECT date, sector, member_count FROM sd"""
 
+PERIOD_BARS_SQL = common.GOLD_INPUTS_SQL + """
+SELECT ticker, period, CAST(date_trunc(period, date) AS DATE) AS period_start, arg_min(open, date) AS open, max(high) AS high,
+       min(low) AS low, arg_max(close, date) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS trading_days
+FROM valid, (VALUES ('week'), ('month')) AS p(period) GROUP BY ALL"""
+
+SECTOR_INDEX_SQL = common.GOLD_INPUTS_SQL + """,
+r AS (SELECT ticker, date, close / lag(close) OVER (PARTITION BY ticker ORDER BY date) - 1 AS r FROM valid),
+s AS (SELECT date, sector, count(r) AS member_count, avg(r) AS mean FROM r JOIN dim USING (ticker) WHERE sector IS NOT NULL GROUP BY ALL)
+SELECT date, sector, member_count, mean * 100 AS mean_return_pct,
+       100 * product(1 + coalesce(mean, 0)) OVER (PARTITION BY sector ORDER BY date) AS index_value FROM s"""
+
 _RETURNS = """ret AS (
   SELECT ticker, date, (close - lag(close) OVER w) / lag(close) OVER w AS r
   FROM valid WINDOW w AS (PARTITION BY ticker ORDER BY date)

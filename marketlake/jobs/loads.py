@@ -13,7 +13,7 @@ from marketlake import schemas
 from marketlake.jobs import common, quality
 from marketlake.jobs import gold as gold_sql
 from marketlake.operators.landing import BAR_COLUMNS
-from marketlake.plans import gold, loads
+from marketlake.plans import daily, gold, loads
 from marketlake.plans.tables import TableStore, fresh_root
 from marketlake.sources import read_bars as select_bars
 from marketlake.sources import read_wide_extracts, reshape_wide_bars as reshape, table_path, wide_extract_audit
@@ -77,12 +77,41 @@ def _report_skipped(spark: SparkSession, data_dir: str, runs: DataFrame) -> None
         log.warning("%d wide extracts skip symbols with missing metric columns; see wide_extract_audit", skipping)
 
 
+def _wide_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reshaped wide bars, each with the time its extract was started."""
+    runs = common.fetch_runs(spark, data_dir)
+    _report_skipped(spark, data_dir, runs)
+    started = runs.select(F.col("fetch_id").alias("extract_id"), F.col("started_at").alias("delivered_at"))
+    bars = _wide(spark, data_dir).join(started, "extract_id")
+    return bars.withColumnRenamed("extract_id", "source_id").withColumn("source", F.lit("wide"))
+
+
+def _history(store: TableStore, *columns: str) -> DataFrame:
+    return store.read(loads.BAR_HISTORY, loads.BAR_HISTORY_TABLE).select(*BAR_COLUMNS, "status", *columns)
+
+
 def load_wide_extracts_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed bar history from every wide extract; the earliest-started extract wins."""
-    runs = common.fetch_runs(spark, data_dir).select(F.col("fetch_id").alias("extract_id"), "started_at")
-    bars = _wide(spark, data_dir).join(runs, "extract_id")
-    _report_skipped(spark, data_dir, common.fetch_runs(spark, data_dir))
-    return loads.load_wide_bars_by_key(_store(spark, "wide-history"), bars)
+    store = _store(spark, "wide-history")
+    loads.load_history_by_key(store, _wide_deliveries(spark, data_dir))
+    return _history(store)
+
+
+def load_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One keyed history from the long feed and the wide extracts; the earliest delivery of a bar wins."""
+    store = _store(spark, "history")
+    feed = _landing(spark, data_dir).withColumnsRenamed({"fetched_at": "delivered_at", "fetch_id": "source_id"})
+    feed = feed.drop("batch_date").withColumn("source", F.lit("feed"))
+    loads.load_history_by_key(store, feed.unionByName(_wide_deliveries(spark, data_dir)))
+    return _history(store, "source", "source_id")
+
+
+def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load silver by key, then rewrite it with few, sorted files a year."""
+    store = _store(spark, "silver-compact")
+    loads.run_key_mode(store, _landing(spark, data_dir))
+    daily.compact_silver(store)
+    return store.read(loads.SILVER, loads.SILVER_TABLE).drop("batch_date")
 
 
 def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +203,19 @@ ranked AS (
   FROM bars b JOIN fetch_runs f ON f.fetch_id = b.extract_id WHERE b.close IS NOT NULL)
 SELECT date, ticker, open, high, low, close, volume, {quality._STATUS} AS status FROM ranked WHERE rn = 1"""
 
+LOAD_ALL_SOURCES_SQL = "WITH " + common.LANDING_SQL + ",\n" + common.WIDE_SQL + f""",
+deliveries AS (
+  SELECT date, ticker, open, high, low, close, volume, 'feed' AS source, fetch_id AS source_id, fetched_at AS delivered_at FROM landing
+  UNION ALL
+  SELECT b.date, b.ticker, b.open, b.high, b.low, b.close, b.volume, 'wide', b.extract_id, f.started_at
+  FROM bars b JOIN fetch_runs f ON f.fetch_id = b.extract_id WHERE b.close IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY delivered_at, source_id, source, open, high, low, close, volume) AS rn FROM deliveries)
+SELECT date, ticker, open, high, low, close, volume, {quality._STATUS} AS status, source, source_id FROM ranked WHERE rn = 1"""
+
+SILVER_COMPACTION_SQL = "WITH " + common.SILVER_SQL + """
+SELECT date, ticker, open, high, low, close, volume, load_date, status, CAST(year(date) AS INTEGER) AS year FROM silver"""
+
 LAND_WIDE_EXTRACT_SQL = "WITH " + common.WIDE_SQL + """
 SELECT date, ticker, open, high, low, close, volume FROM bars
 WHERE close IS NOT NULL AND extract_id = (SELECT min(fetch_id) FROM fetch_runs WHERE kind = 'wide')"""

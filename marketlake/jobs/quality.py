@@ -39,6 +39,11 @@ def trading_gaps(spark: SparkSession, data_dir: str, min_days: int = 5) -> DataF
     return quality.trading_gaps(common.silver(spark, data_dir), min_days)
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows and symbols to request again, to fill the trading days that silver lacks."""
+    return quality.refetch_plan(common.silver(spark, data_dir))
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that break one-row-per-key in a batch: repeated there, or seen earlier."""
     return keyed.duplicate_keys(common.landing_rows(spark, data_dir))
@@ -232,6 +237,17 @@ g AS (SELECT ticker, lag(date) OVER (PARTITION BY ticker ORDER BY date) AS gap_s
 SELECT ticker, gap_start, gap_end, CAST(gap_end - gap_start AS INTEGER) AS gap_days
 FROM g WHERE gap_end - gap_start >= 5"""
 
+REFETCH_PLAN_SQL = "WITH " + common.SILVER_SQL + """,
+days AS (SELECT date, row_number() OVER (ORDER BY date) AS n FROM (SELECT DISTINCT date FROM silver WHERE date IS NOT NULL)),
+spans AS (SELECT ticker, min(date) AS a, max(date) AS b FROM silver GROUP BY ticker),
+missing AS (
+  SELECT s.ticker, d.date, d.n - row_number() OVER (PARTITION BY s.ticker ORDER BY d.n) AS stretch
+  FROM spans s JOIN days d ON d.date BETWEEN s.a AND s.b
+  WHERE NOT EXISTS (SELECT 1 FROM silver x WHERE x.ticker = s.ticker AND x.date = d.date)),
+stretches AS (SELECT ticker, min(date) AS a, max(date) AS b, count(*) AS n FROM missing GROUP BY ticker, stretch)
+SELECT a AS requested_start, b + 1 AS requested_end, list(ticker ORDER BY ticker) AS symbols, CAST(sum(n) AS BIGINT) AS missing_bars
+FROM stretches GROUP BY a, b"""
+
 DUPLICATE_KEYS_SQL = "WITH " + common.LANDING_SQL + """,
 k AS (SELECT batch_date, ticker, date, count(*) AS copies FROM landing GROUP BY ALL),
 f AS (SELECT ticker, date, min(batch_date) AS first_batch FROM landing GROUP BY ALL)

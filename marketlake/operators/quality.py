@@ -52,3 +52,28 @@ def trading_gaps(silver: DataFrame, min_days: int = 5) -> DataFrame:
         .where(F.col("gap_days") >= min_days)
         .select("ticker", "gap_start", "gap_end", "gap_days")
     )
+
+
+def refetch_plan(silver: DataFrame) -> DataFrame:
+    """The requests that would fill silver's holes: a window and the symbols that lack all of it.
+
+    A hole is a run of trading days (dates on which any ticker has a row) between a ticker's
+    first and last row on which it has none. Tickers with the same hole share a request, whose
+    end is exclusive. The trading days are numbered in one task and broadcast: the calendar bounds them.
+    """
+    days = Window.orderBy("date")
+    calendar = silver.select("date").distinct().where(F.col("date").isNotNull()).select(
+        "date", F.row_number().over(days).alias("n"), F.lag("date").over(days).alias("before"), F.lead("date").over(days).alias("after")
+    )
+    own = Window.partitionBy("ticker").orderBy("date")
+    holes = silver.select("ticker", "date").join(F.broadcast(calendar), "date").select(
+        "ticker",
+        F.lag("after").over(own).alias("requested_start"),
+        F.date_add("before", 1).alias("requested_end"),
+        (F.col("n") - F.lag("n").over(own) - 1).alias("missing"),
+    )
+    return (
+        holes.where(F.col("missing") > 0)
+        .groupBy("requested_start", "requested_end")
+        .agg(F.array_sort(F.collect_set("ticker")).alias("symbols"), F.sum("missing").alias("missing_bars"))
+    )

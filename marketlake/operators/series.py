@@ -265,3 +265,37 @@ def index_beta(silver: DataFrame, dimension: DataFrame, index_ticker: str = "^CM
             F.try_divide(F.covar_samp("r", "r_index"), F.stddev_samp("r") * F.stddev_samp("r_index")),
         ).alias("correlation"),
     )
+
+
+def period_bars(silver: DataFrame) -> DataFrame:
+    """Weekly (from Monday) and monthly bars per ticker, from the valid daily ones.
+
+    Opens with the period's earliest row and closes with its latest; highs, lows and volumes
+    skip NULLs. The days are first summed up per week within a month, once for both periods.
+    """
+    day = F.col("date")
+    pieces = (
+        valid_rows(silver, *schemas.MEASURES)
+        .groupBy("ticker", F.trunc(day, "week").alias("week"), F.trunc(day, "month").alias("month"))
+        .agg(
+            F.min(F.struct("date", "open")).alias("first"),
+            F.max(F.struct("date", "close")).alias("last"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.sum("volume").alias("volume"),
+            F.count("*").alias("days"),
+        )
+    )
+    period = F.explode(F.create_map(F.lit("week"), F.col("week"), F.lit("month"), F.col("month"))).alias("period", "period_start")
+    return (
+        pieces.select("*", period)
+        .groupBy("ticker", "period", "period_start")
+        .agg(
+            F.min("first").getField("open").alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max("last").getField("close").alias("close"),
+            F.sum("volume").alias("volume"),
+            F.sum("days").alias("trading_days"),
+        )
+    )

@@ -53,6 +53,17 @@ def run_daily_load(
     return report
 
 
+def compact_silver(store: TableStore, as_of: dt.date | None = None) -> None:
+    """Rewrite silver with few files a year, in ticker and date order, and publish the views over it.
+
+    Single evenings add many small files. Readers and later loads move to the rewritten table
+    only once it is complete. No load may run meanwhile.
+    """
+    store.create(loads.SILVER, loads.SILVER_TABLE)
+    store.replace(loads.SILVER, store.read(loads.SILVER, loads.SILVER_TABLE))
+    publish_views(store, as_of)
+
+
 def publish_views(store: TableStore, as_of: dt.date | None = None) -> list[str]:
     """Register the gold views over the stored silver and dimension; none before both exist.
 

@@ -25,7 +25,7 @@ from marketlake.functions import bar_status, whole_volume
 from marketlake.operators import keyed, watermark
 from marketlake.operators.keyed import KEY
 from marketlake.operators.landing import BAR_COLUMNS, landing_batch
-from marketlake.plans.tables import TableStore, high_water_mark
+from marketlake.plans.tables import YEAR, TableStore, dated_from, high_water_mark
 from marketlake.sources.vendor import read_bars
 
 log = logging.getLogger("marketlake.loads")
@@ -33,11 +33,14 @@ log = logging.getLogger("marketlake.loads")
 LANDING, BRONZE, SILVER, PROGRESS = "landing", "bronze", "silver", "load_progress"
 
 # Stored bronze and silver carry the batch that wrote each row, for audits and replays.
-BRONZE_TABLE = T.StructType(schemas.BARS.fields + [T.StructField("batch_date", T.DateType())])
-SILVER_TABLE = T.StructType(schemas.SILVER.fields + [T.StructField("batch_date", T.DateType())])
+_STORED = [T.StructField("batch_date", T.DateType()), T.StructField(YEAR, T.IntegerType())]
+BRONZE_TABLE = T.StructType(schemas.BARS.fields + _STORED)
+SILVER_TABLE = T.StructType(schemas.SILVER.fields + _STORED)
 
 BAR_HISTORY = "bar_history"
-BAR_HISTORY_TABLE = T.StructType([*schemas.BARS.fields, schemas.SILVER["status"]])
+BAR_HISTORY_TABLE = T.StructType(
+    [*schemas.BARS.fields, schemas.SILVER["status"], T.StructField("source", T.StringType()), T.StructField("source_id", T.LongType()), _STORED[1]]
+)
 SILVER_VIEW = "silver_stock_prices"
 
 
@@ -73,6 +76,10 @@ def land_feed_fetch(store: TableStore, feed: DataFrame, batch_date: dt.date) ->
     return land_batch(store, landing_batch(feed, batch_date))
 
 
+def _year():
+    return F.year("date").alias(YEAR)
+
+
 def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
@@ -87,7 +94,7 @@ def load_bronze_watermark(store: TableStore, landing: DataFrame) -> LoadReport:
     created = store.create(BRONZE, BRONZE_TABLE)
     start = high_water_mark(store.read(BRONZE, BRONZE_TABLE))
     delta = _checkpointed(
-        watermark.watermark_appends(landing, start).select(*BAR_COLUMNS, "batch_date")
+        watermark.watermark_appends(landing, start).select(*BAR_COLUMNS, "batch_date", _year())
     )
     counts = delta.groupBy("batch_date").agg(F.count("*").alias("inserted")).orderBy("batch_date").collect()
     if counts:
@@ -119,7 +126,7 @@ def load_silver_watermark(store: TableStore, load_ts: dt.datetime | None = None)
     bronze = store.read(BRONZE, BRONZE_TABLE)
     if bronze is None:
         return LoadReport()
-    newer = bronze if mark is None else bronze.where(F.col("date") > F.lit(mark))
+    newer = bronze if mark is None else dated_from(bronze, mark + dt.timedelta(days=1))
     rows, clashes = watermark.watermark_silver(newer)
     first_failure = clashes.agg(F.min("batch_date")).first()[0]
     if first_failure is not None:
@@ -159,7 +166,7 @@ def load_bronze_by_key(store: TableStore, landing: DataFrame) -> LoadReport:
     store.create(BRONZE, BRONZE_TABLE)
     bronze = _from_earliest(store.read(BRONZE, BRONZE_TABLE), landing)
     kept = keyed.first_deliveries(landing).join(bronze.select(*KEY), KEY, "left_anti")
-    delta = _checkpointed(kept.select(*BAR_COLUMNS, "batch_date"))
+    delta = _checkpointed(kept.select(*BAR_COLUMNS, "batch_date", _year()))
     inserted = delta.groupBy("batch_date").agg(F.count("*").alias("inserted"))
     rows = landing.groupBy("batch_date").agg(F.count("*").alias("rows"))
     counts = (
@@ -182,9 +189,7 @@ def load_bronze_by_key(store: TableStore, landing: DataFrame) -> LoadReport:
 def _from_earliest(table: DataFrame, rows: DataFrame) -> DataFrame:
     """``table`` rows dated on or after the earliest date in ``rows``.
 
-    Only those can share a key with ``rows``. The bound is a literal, so the Parquet
-    scan skips files and row groups whose date statistics lie entirely before it (loads
-    append date-clustered files).
+    Only those can share a key with ``rows``.
     """
     return _from_date(table, rows.agg(F.min("date")).first()[0])
 
@@ -192,22 +197,29 @@ def _from_earliest(table: DataFrame, rows: DataFrame) -> DataFrame:
 def _from_date(table: DataFrame, earliest) -> DataFrame:
     if earliest is None:
         return table.limit(0)
-    return table.where(F.col("date") >= F.lit(earliest))
+    return dated_from(table, earliest)
 
 
-def load_wide_bars_by_key(store: TableStore, bars: DataFrame) -> DataFrame:
-    """Insert reshaped wide bars whose (ticker, date) the stored history lacks, flagged.
+def load_history_by_key(store: TableStore, deliveries: DataFrame) -> dict:
+    """Insert bars of any source whose (ticker, date) the stored history lacks, flagged.
 
-    ``bars`` also has ``extract_id`` and ``started_at``; the earliest-started extract of a
-    key wins. A rerun inserts nothing. Returns the history.
+    ``deliveries`` are bars with ``delivered_at``, ``source`` and ``source_id``. The earliest
+    delivery of a key wins, on a tie the lower id and then the first source by name; bars
+    without a close are left out. A rerun inserts nothing. Returns the inserted and skipped counts.
     """
-    first = F.min(F.struct("started_at", "extract_id", *schemas.MEASURES)).alias("k")
-    kept = bars.groupBy(*KEY).agg(first).select(*KEY, *(F.col(f"k.{m}").alias(m) for m in schemas.MEASURES))
+    rows = deliveries.where(F.col("close").isNotNull())
+    first = F.min(F.struct("delivered_at", "source_id", "source", *schemas.MEASURES)).alias("k")
+    kept = rows.groupBy(*KEY).agg(first).select(*KEY, *(F.col(f"k.{c}").alias(c) for c in ("source", "source_id", *schemas.MEASURES)))
     store.create(BAR_HISTORY, BAR_HISTORY_TABLE)
-    history = _from_earliest(store.read(BAR_HISTORY, BAR_HISTORY_TABLE), bars)
-    fresh = kept.join(history.select(*KEY), KEY, "left_anti").withColumn("status", bar_status())
-    store.append(BAR_HISTORY, _checkpointed(fresh.select(*(f.name for f in BAR_HISTORY_TABLE.fields))))
-    return store.read(BAR_HISTORY, BAR_HISTORY_TABLE)
+    size = rows.agg(F.count("*").alias("rows"), F.min("date").alias("earliest")).first()
+    history = _from_date(store.read(BAR_HISTORY, BAR_HISTORY_TABLE), size["earliest"])
+    fresh = kept.join(history.select(*KEY), KEY, "left_anti").select("*", bar_status().alias("status"), _year())
+    delta = _checkpointed(fresh.select(*BAR_HISTORY_TABLE.names))
+    inserted = delta.count()
+    if inserted:
+        store.append(BAR_HISTORY, delta)
+    log.info("history: inserted=%d skipped=%d", inserted, size["rows"] - inserted)
+    return {"inserted": inserted, "skipped": size["rows"] - inserted}
 
 
 def load_silver_by_key(

@@ -1,7 +1,8 @@
 """Where tables live and how they are read and written (Parquet datasets).
 
 Tables are directories under a root the caller names. Append tables (bronze, silver)
-grow by adding files. A replaced table (landing, dimension, gold) writes each version
+grow by adding files; those with a ``year`` column keep each year in a folder of its own,
+with rows in ticker and date order, so that date and ticker filters skip most of them. A replaced table (landing, dimension, gold) writes each version
 to a fresh directory and then appends one row naming it to the table's version log;
 readers take the newest entry. Readers therefore see either the old or the new
 version, never a half-written one, and a table is never overwritten while a job that
@@ -14,10 +15,12 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+YEAR = "year"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``."""
@@ -73,7 +76,8 @@ class TableStore:
         return True
 
     def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(name))
+        """Add rows to table ``name``, to its newest version if it was ever rewritten."""
+        _writer(df).mode("append").parquet(self._current(name) or self.path(name))
 
     # Replaced tables -----------------------------------------------------------------
     def _versions(self, name: str) -> str:
@@ -89,7 +93,7 @@ class TableStore:
     def replace(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the new version of table ``name`` and point readers at it."""
         location = f"{self.root}/{name}.v-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(location)
+        _writer(df).mode("errorifexists").parquet(location)
         log = try_read(self.spark, self._versions(name), _VERSION_LOG)
         latest = log.agg(F.max("version")).first()[0] if log is not None else None
         entry = self.spark.createDataFrame([((latest or 0) + 1, location)], _VERSION_LOG).withColumn(
@@ -99,6 +103,14 @@ class TableStore:
         return location
 
 
+def _writer(df: DataFrame) -> DataFrameWriter:
+    """Dated tables are dealt out by range, so that a year has few files, each with a narrow run of tickers."""
+    if YEAR not in df.columns:
+        return df.write
+    order = [YEAR, "ticker", "date"]
+    return df.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(YEAR)
+
+
 _VERSION_LOG = T.StructType([T.StructField("version", T.LongType()), T.StructField("location", T.StringType())])
 
 
@@ -109,6 +121,11 @@ def high_water_mark(table: DataFrame | None):
     return table.agg(F.max("date")).first()[0]
 
 
+def dated_from(table: DataFrame, earliest) -> DataFrame:
+    """Rows of a dated table from ``earliest`` on; both bounds are literals, so whole years and row groups are skipped."""
+    return table.where((F.col("date") >= F.lit(earliest)) & (F.col(YEAR) >= F.lit(earliest.year)))
+
+
 def read_new_rows(table: DataFrame | None, since, columns) -> DataFrame | None:
     """Chosen columns of the rows dated strictly after ``since``; all rows when it is None.
 

@@ -52,11 +52,15 @@ def test_gold_views_show_rows_loaded_after_they_were_registered(spark, store):
     spark.catalog.dropTempView(loads.SILVER_VIEW)
 
 
-def test_a_rerun_of_wide_bars_inserts_nothing(spark, store):
-    rows = bars(spark, (1, 0, "AAA", 7.0), (2, 9, "AAA", 8.0)).withColumnsRenamed({"fetch_id": "extract_id", "fetched_at": "started_at"})
-    for _ in range(2):
-        found = loads.load_wide_bars_by_key(store, rows).collect()
-        assert [(r["ticker"], r["close"], r["status"]) for r in found] == [("AAA", 7.0, "valid")]
+def test_sources_share_one_history_and_a_rerun_inserts_nothing(spark, store):
+    rows = bars(spark, (1, 0, "AAA", 7.0), (2, 9, "AAA", 8.0)).withColumnsRenamed({"fetch_id": "source_id", "fetched_at": "delivered_at"})
+    wide, feed = (rows.withColumn("source", F.lit(s)) for s in ("wide", "feed"))
+    assert loads.load_history_by_key(store, wide.where("source_id = 2")) == {"inserted": 1, "skipped": 0}
+    assert loads.load_history_by_key(store, wide.unionByName(feed)) == {"inserted": 0, "skipped": 4}
+    other = TableStore(spark, fresh_root(spark, "test-history"))
+    assert loads.load_history_by_key(other, wide.unionByName(feed)) == {"inserted": 1, "skipped": 3}
+    found = other.read(loads.BAR_HISTORY, loads.BAR_HISTORY_TABLE).collect()
+    assert [(r["close"], r["source"], r["source_id"], r["status"]) for r in found] == [(7.0, "feed", 1, "valid")]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
