@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import bpe, exact_dedup, langid, mixing, simhash
@@ -26,21 +26,35 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return judged.where(known).select("row.*")
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose doc_id isn't in `dropped`, which grows with the corpus: a merge join at every size."""
-    dropped = dropped.select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped.hint("merge"), docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in `row_id`, as doc_id may be null or repeated; stored, so that it stays the same."""
+    return stored(docs.withColumn("row_id", F.monotonically_increasing_id()))
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame, chosen: Column) -> DataFrame:
+    """The documents whose row_id is `chosen`, an aggregate over doc_id and row_id, in their group of `groups` (row_id, group).
+
+    Both sides of the joins grow with the corpus: merge joins at every size.
+    """
+    members = groups.join(rows.select("row_id", "doc_id").hint("merge"), "row_id")
+    kept = members.groupBy("group").agg(chosen.alias("row_id")).select("row_id")
+    return rows.join(kept.hint("merge"), "row_id", "left_semi").drop("row_id")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the latest of each group of identical texts."""
-    return without(docs, exact_dedup.deduplicate(*exact_dedup.deliveries(docs.select("doc_id", "text"))).where("not kept"))
+    """Keeps one row of each group of identical texts: the one with the largest doc_id."""
+    rows = with_row_ids(docs)
+    found = exact_dedup.deduplicate(*exact_dedup.deliveries(rows.select(F.col("row_id").alias("doc_id"), "text")))
+    groups = found.select(F.col("doc_id").alias("row_id"), F.col("keep_id").alias("group"))
+    return one_of_each(rows, groups, F.max_by("row_id", F.struct("doc_id", "row_id")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the first document of each group within four bits of each other."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"), words=4, distance=4)
-    return without(docs, groups.where("doc_id != component_id"))
+    """Keeps one row of each group within four bits of each other: the one with the smallest doc_id, or any if none has an id."""
+    rows = with_row_ids(docs)
+    found = simhash.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), words=4, distance=4)
+    groups = found.select(F.col("doc_id").alias("row_id"), F.col("component_id").alias("group"))
+    return one_of_each(rows, groups, F.min_by("row_id", F.struct(F.isnull("doc_id"), "doc_id", "row_id")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
