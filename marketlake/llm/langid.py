@@ -1,9 +1,10 @@
 """Language identification by sparse multinomial logistic regression on character n-grams.
 
 Features are hashed 1- to 3-grams of the whole text, weighted by TF-IDF and scaled to unit
-length. Document frequencies come from all labelled documents. The weights are trained on a
-bounded sample of them with follow-the-regularised-leader steps and elastic-net penalties,
-which leave most weights at exactly zero. A temperature, fitted on sample rows that the
+length. Document frequencies and the list of languages come from all labelled documents. The
+weights are trained on a bounded sample of them, in which rare languages have more than their
+share, with follow-the-regularised-leader steps and elastic-net penalties, which leave most
+weights at exactly zero. A temperature, fitted on sample rows that the
 training didn't see, makes the scores match how often they are right.
 """
 
@@ -13,12 +14,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.letters import gram_counts, letter_codes
-from marketlake.llm.tables import even_sample
+from marketlake.llm.tables import sample_place
 
 BUCKETS = 1 << 15
 UNKNOWN = "und"
@@ -103,23 +105,34 @@ def document_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
     return found[:BUCKETS], int(found[BUCKETS])
 
 
-def train(documents: DataFrame, sample_rows: int = 6000) -> LanguageModel:
+def sample_by_language(labelled: DataFrame, rows: int, least_rows: int) -> DataFrame:
+    """About `rows` rows of `labelled` (doc_id, text, lang), and of each language at least about `least_rows` or all it has."""
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n")).toPandas()
+    shares = np.maximum(rows / max(1, sizes["n"].sum()), least_rows / sizes["n"])
+    if not len(sizes):
+        return labelled
+    share = F.create_map(*[F.lit(x) for pair in zip(sizes["lang"], shares.tolist(), strict=True) for x in pair])[F.col("lang")]
+    return labelled.where(sample_place("doc_id") < share)
+
+
+def train(documents: DataFrame, sample_rows: int = 6000, least_rows: int = 200) -> LanguageModel:
     """A model from the texts and languages of `documents` (doc_id, text, lang); rows without a language are left out.
 
-    All rows count towards the document frequencies; about `sample_rows` train the weights.
+    All rows count towards the document frequencies; about `sample_rows` train the weights, and
+    more if some languages would have fewer than `least_rows` among them.
     Without any labelled text the model answers `und` throughout.
     """
     labelled = documents.where("lang is not null").select("doc_id", "text", "lang")
     frequencies, n = document_frequencies(labelled)
     idf = np.log((1 + n) / (1 + frequencies)) + 1
-    sample = even_sample(labelled, sample_rows).toPandas()
+    sample = sample_by_language(labelled, sample_rows, least_rows).toPandas()
     languages = sorted(sample["lang"].unique())
     model = LanguageModel(languages, idf, np.zeros((len(languages), BUCKETS)), np.zeros(len(languages)))
     pairs = [(f, languages.index(lang)) for text, lang in zip(sample["text"], sample["lang"], strict=True) if (f := model.features(letter_codes(text or "")))]
     if not pairs:
         return LanguageModel([], idf, model.weights, model.bias)
     labels = np.array([y for _, y in pairs])
-    aside = np.arange(len(pairs)) % 5 == 4
+    aside = pd.Series(labels).groupby(labels).cumcount().to_numpy() % 5 == 4  # every fifth of each language
     model.weights, model.bias = train_ftrl([f for (f, _), a in zip(pairs, aside, strict=True) if not a], labels[~aside], len(languages))
     model.temperature = fit_temperature(model, [f for (f, _), a in zip(pairs, aside, strict=True) if a], labels[aside])
     model.weights = model.weights.astype(np.float32)

@@ -106,6 +106,16 @@ def test_language_and_toxicity_of_unseen_texts(spark):
     assert np.mean([(r["s"] >= 0.5) == bool(r["toxic"]) for r in found]) > 0.95
 
 
+def test_rare_languages_are_learned(spark):
+    pick = random.Random(4)
+    words = {"aa": ["the", "thing", "with", "another"], "bb": ["der", "und", "nicht", "zwei"], "cc": ["kaksi", "yksi", "sekä", "hyvä"]}
+    spoken = ["cc" if i % 500 == 0 else ("aa", "bb")[i % 2] for i in range(5000)]
+    rows = [(i, " ".join(pick.choices(words[lang], k=12)), lang) for i, lang in enumerate(spoken)]
+    model = langid.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=100)
+    assert model.languages == ["aa", "bb", "cc"]
+    assert [model.predict(letter_codes(" ".join(pick.choices(words[x], k=12))))[0] for x in words] == ["aa", "bb", "cc"]
+
+
 def test_models_take_odd_and_empty_tables(spark):
     odd = spark.createDataFrame([(1, None, "aa"), (2, "", "aa"), (3, "12 !", None), (4, "word", None)], "doc_id long, text string, lang string")
     for rows in (odd, odd.limit(0)):
