@@ -26,9 +26,3 @@ def stored(frame: DataFrame) -> DataFrame:
 def sample_place(key: str) -> Column:
     """A number from 0 to below 1 by a hash of the key: rows below a share are an even sample of that share."""
     return F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) / (1 << 30)
-
-
-def even_sample(frame: DataFrame, rows: int) -> DataFrame:
-    """About `rows` rows, chosen by a hash of doc_id and so always the same; all rows if there are fewer."""
-    share = rows / max(1, frame.count())
-    return frame if share >= 1 else frame.where(sample_place("doc_id") < share)

@@ -5,8 +5,8 @@ confused. Filters of one, two and three words run over the whole text, each keep
 answer, and a logistic layer turns those into a logit. Words that few training texts have get
 no embedding, so the model can't learn single texts by heart.
 
-How high the logit must be differs by language: for each language a threshold is chosen on
-labelled rows that the training didn't see. The language is predicted from the text. Scores
+How high the logit must be differs by language: for each language a threshold is chosen on all
+labelled rows that the training didn't see, counted by language and step of the logit. The language is predicted from the text. Scores
 are centred on the threshold, so 0.5 always divides the classes.
 """
 
@@ -15,19 +15,21 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.langid import LanguageModel
 from marketlake.llm.letters import letter_codes, word_hashes
-from marketlake.llm.tables import even_sample
+from marketlake.llm.tables import sample_place
 
 BUCKETS = 1 << 16
 HALF = 4
 WIDTHS = (1, 2, 3)
 FILTERS = 6
 LEAST_TEXTS = 4
+STEPS = 50
 
 
 def buckets(codes: np.ndarray) -> np.ndarray:
@@ -125,37 +127,49 @@ def train_network(words: list[np.ndarray], labels: np.ndarray, epochs: int = 6,
     return model
 
 
-def best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The cut with the highest F1, midway between neighbouring logits; 0 if only one class is there."""
-    if len(np.unique(labels)) < 2:
+def graded(labelled: DataFrame, model: ToxicityModel, languages: LanguageModel) -> pd.DataFrame:
+    """(lang, level, texts, toxic): how many texts of each predicted language have a logit near level / STEPS, and how many of them are toxic."""
+    sent = labelled.sparkSession.sparkContext.broadcast((model, languages))
+
+    @F.arrow_udf("struct<lang:string,level:long>")
+    def grade(texts: pa.Array) -> pa.Array:
+        toxic, spoken = sent.value
+        codes = [letter_codes(t.as_py() or "") for t in texts]
+        levels = [round(toxic.logit(x) * STEPS) for x in codes]
+        return pa.StructArray.from_arrays([pa.array([spoken.predict(x)[0] for x in codes], pa.string()), pa.array(levels, pa.int64())], ["lang", "level"])
+
+    found = labelled.select(grade("text").alias("found"), (F.col("toxic") > 0).cast("long").alias("toxic"))
+    return found.groupBy("found.lang", "found.level").agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")).toPandas()
+
+
+def best_threshold(grades: pd.DataFrame) -> float:
+    """The cut with the highest F1, midway between neighbouring levels; 0 if only one class is there."""
+    if grades["toxic"].sum() in (0, grades["texts"].sum()):
         return 0.0
-    order = np.argsort(-logits, kind="stable")
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(labels) + 1) + labels.sum())
-    cut = int(f1.argmax())
-    ranked = logits[order]
-    return float((ranked[cut] + ranked[min(cut + 1, len(ranked) - 1)]) / 2)
+    ranked = grades.groupby("level")[["texts", "toxic"]].sum().sort_index(ascending=False)
+    upto = ranked.cumsum()
+    cut = int((2 * upto["toxic"] / (upto["texts"] + ranked["toxic"].sum())).to_numpy().argmax())
+    levels = [*ranked.index, ranked.index[-1] - 1]
+    return float((levels[cut] + levels[cut + 1]) / 2 / STEPS)
 
 
 def train(labelled: DataFrame, languages: LanguageModel, sample_rows: int = 12_000, least_toxic: int = 20) -> ToxicityModel | None:
-    """A model from `labelled` (doc_id, text, toxic), of which about `sample_rows` rows are used; None if one class is missing.
+    """A model from `labelled` (doc_id, text, toxic); None if one class is missing.
 
-    A language gets a threshold of its own if at least `least_toxic` toxic rows set aside are in it.
+    Three quarters of about `sample_rows` rows train the network, and all others set the
+    thresholds. A language gets one of its own if at least `least_toxic` toxic rows of those are in it.
     """
-    sample = even_sample(labelled.where("toxic is not null"), sample_rows).select("text", "toxic").toPandas()
+    labelled = labelled.where("toxic is not null").select("doc_id", "text", "toxic")
+    share = sample_rows / max(1, labelled.count())
+    learned = (sample_place("doc_id") < share) & (F.pmod(F.xxhash64(F.lit("aside"), "doc_id"), F.lit(4)) != 3)
+    sample = labelled.where(learned).toPandas()
     labels = (sample["toxic"].to_numpy() > 0).astype(int)
     if len(np.unique(labels)) < 2:
         return None
-    aside = np.arange(len(sample)) % 4 == 3
-    letters = [letter_codes(t or "") for t in sample["text"]]
-    words = [buckets(x) for x in letters]
-    model = train_network([w for w, a in zip(words, aside, strict=True) if not a], labels[~aside])
-    held, held_labels = [x for x, a in zip(letters, aside, strict=True) if a], labels[aside]
-    logits = np.array([model.logit(x) for x in held])
-    spoken = np.array([languages.predict(x)[0] for x in held])
-    model.usual = best_threshold(logits, held_labels)
-    model.thresholds = {x: best_threshold(logits[spoken == x], held_labels[spoken == x])
-                        for x in np.unique(spoken) if held_labels[spoken == x].sum() >= least_toxic}
+    model = train_network([buckets(letter_codes(t or "")) for t in sample["text"]], labels)
+    grades = graded(labelled.where(~learned), model, languages)
+    model.usual = best_threshold(grades)
+    model.thresholds = {lang: best_threshold(own) for lang, own in grades.groupby("lang") if own["toxic"].sum() >= least_toxic}
     return model
 
 

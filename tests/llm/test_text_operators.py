@@ -106,6 +106,12 @@ def test_language_and_toxicity_of_unseen_texts(spark):
     assert np.mean([(r["s"] >= 0.5) == bool(r["toxic"]) for r in found]) > 0.95
 
 
+def test_thresholds_come_from_all_rows_not_learned(spark):
+    documents = made_up_documents(spark)
+    model = toxicity.train(documents, langid.train(documents), sample_rows=100)
+    assert set(model.thresholds) == {"aa", "bb"}
+
+
 def test_rare_languages_are_learned(spark):
     pick = random.Random(4)
     words = {"aa": ["the", "thing", "with", "another"], "bb": ["der", "und", "nicht", "zwei"], "cc": ["kaksi", "yksi", "sekä", "hyvä"]}
