@@ -18,6 +18,8 @@ Kinds that need a cue:
 * `iban`     an account number after `iban`, valid modulo 97
 * `account`  6 or more digits after `account`, `acct`, `passport` or `ssn`
 * `secret`   16 or more key characters after `token`, `secret`, `password` or `api_key` and `=` or `:`
+
+Up to three linking words such as `number` or `is` may stand before an `iban` or `account`.
 """
 
 from __future__ import annotations
@@ -40,8 +42,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[ -]?+[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-LOGIN = re.compile(r"[^\s/@:]{1,200}(?::[^\s/@]{0,200})?@[A-Za-z0-9.-]{1,250}")
-AFTER_CUE = re.compile(r"""[\s:#="'.-]{1,6}""")
+LOGIN = re.compile(r"[^\s/@:]++(?::[^\s/@]*+)?+@[A-Za-z0-9.-]{1,250}")
+AFTER_CUE = re.compile(r"""[\s:#="'.-]{1,6}(?:(?:numbers?|num|no|nr|is|was)[\s:#="'.-]{1,6}){0,3}""", re.IGNORECASE)
 IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]){11,30}")
 ACCOUNT = re.compile(r"[0-9](?:[ -]?[0-9]){5,29}(?![0-9])")
 SECRET_MARK = re.compile(r"""\s{0,3}[:=]\s{0,3}["']?""")

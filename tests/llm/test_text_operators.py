@@ -76,6 +76,15 @@ def test_cued_kinds():
     assert found["account"] == "12-34-56-78"
 
 
+@pytest.mark.parametrize(("before", "value", "kind"), [
+    # Names, numbers and keys here are made up for the test.
+    ("account number: ", "12345678", "account"), ("Passport No. ", "123456789", "account"), ("SSN is ", "123-45-6789", "account"),
+    ("IBAN number ", "GB82 WEST 1234 5698 7654 32", "iban"), ("iban: ", "NO9386011117947", "iban"),
+    ("https://", "ann:" + "k3y" * 400 + "@host.example", "login"), ("https://", "k3y" * 400 + "@host.example", "login")])
+def test_linking_words_and_long_logins(before, value, kind):
+    assert (kind, len(before), len(before + value)) in pii.find_spans(before + value, pii.anchors())
+
+
 def test_personal_data_takes_null(spark):
     rows = spark.createDataFrame([(None,), ("",), ("a@b.example",)], "text string")
     assert [len(r[0]) for r in rows.select(pii.personal_data("text")).collect()] == [0, 0, 1]
