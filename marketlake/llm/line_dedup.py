@@ -7,7 +7,8 @@ the suffix as many lines further on, sorts the distinct pairs by range, and numb
 order. Suffixes of equal rank form an interval of the suffix array whose common prefix has at
 least that many lines; those that become unique drop out.
 
-A run counts as a repeat once it has `least_words` words. For every line, the shortest such run
+A run counts as a repeat once it has `least_words` words; in scripts that put no spaces between
+words, every two characters count as one. For every line, the shortest such run
 that starts there and the shortest that ends there are looked up: two overlapping ranks name a
 run of any length, so two runs are equal exactly if their names are. Together these runs cover
 every maximal repeated run. The first copy in order of doc_id and line stays; the lines of all
@@ -18,13 +19,20 @@ Everything here is built from DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.mixing import word_count
 from marketlake.llm.tables import stored
 
 DOCUMENT = ("doc_id", "text_key")
+UNSPACED = "[" + "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")) + "]"
+
+
+def line_words(line: Column) -> Column:
+    """Words of a line by its spaces or, if that gives more, by its characters of scripts without spaces, two to a word."""
+    unspaced = F.when(F.octet_length(line) > F.char_length(line), F.regexp_count(line, F.lit(UNSPACED))).otherwise(0)
+    return F.greatest(word_count(line), F.ceil(unspaced / 2))
 
 
 def numbered(keys: DataFrame, *by: str) -> DataFrame:
@@ -36,7 +44,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, text_key, pos, words, rank) of each line that occurs more than once; rank orders the lines' digests."""
     text_key = F.xxhash64("text")
     lines = documents.select("doc_id", text_key.alias("text_key"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    lines = lines.select(*DOCUMENT, "pos", word_count(F.col("line")).alias("words"), F.unhex(F.md5("line")).alias("digest"))
+    lines = lines.select(*DOCUMENT, "pos", line_words(F.col("line")).alias("words"), F.unhex(F.md5("line")).alias("digest"))
     lines = stored(lines)
     often = lines.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
     return stored(lines.join(numbered(often, "digest"), "digest").select(*DOCUMENT, "pos", "words", "rank").distinct())
