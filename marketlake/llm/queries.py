@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import bpe, exact_dedup, langid, line_dedup, mixing, pii, simhash, topk, toxicity, warc
+from marketlake.llm import bpe, exact_dedup, langid, lexical, licences, line_dedup, mixing, pii, simhash, topk, toxicity, warc
 from marketlake.llm.tables import read, stored
+from marketlake.llm.vectors import quantised
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -47,17 +48,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every text, learned from the labelled documents outside the held-out fifth."""
     documents, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     held_out = langid.fold(F.col("doc_id"), 5) == 0
-    learnable = documents.where(~held_out).select("doc_id", "text", "lang")
-    languages = langid.train(learnable)
-    labelled = learnable.join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id").select("doc_id", "text", "toxic")
-    score = toxicity.scorer(documents, toxicity.train(labelled, languages), languages)
-    scored = documents.select("doc_id", held_out.alias("held_out"), score("text").alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    languages = langid.train(documents.where(~held_out))
+    scored = toxicity.toxicity_scores(documents, labels.where(~held_out).select("doc_id", "toxic"), languages)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others."""
-    vectors = stored(topk.quantised(read(spark, data_dir, "embeddings")))
+    vectors = stored(quantised(read(spark, data_dir, "embeddings")))
     return topk.top_k(vectors.where("vec_id % 50 = 0"), vectors, 5)
 
 
@@ -86,3 +84,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = warc.with_revisits(read(spark, data_dir, "pages").select("page_id", "url", "html"))
     records = warc.unpack(stored(warc.pack(pages)), payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return lexical.search(read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "benchmark"), 10)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every text names or quotes, and where its licence phrases stand."""
+    found = licences.find_licences(read(spark, data_dir, "documents").select("doc_id", "text"), licences.PHRASES | licences.NOTICES)
+    named = F.filter("spans", lambda span: span["template"] < len(licences.PHRASES))
+    found = found.select("*", named.alias("named"))
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda span: span["label"]))), ",")
+    place = lambda pick: pick(F.transform("named", lambda span: span["start"])).cast("long")
+    return found.select("doc_id", F.col("n_words").cast("long"), F.size("named").cast("long").alias("n_base"), place(F.array_min).alias("first_word"),
+                        place(F.array_max).alias("last_word"), labels("named").alias("base_labels"), labels("spans").alias("labels"),
+                        F.coalesce(F.array_max(F.transform("spans", lambda span: span["share"])), F.lit(0.0)).alias("score"))

@@ -1,14 +1,11 @@
 """Exact top-k search by inner product with a three-phase uniform threshold.
 
-The dimensions of the vectors are cut into slices, and each slice ranks all rows by its part
-of the score. First, every block of rows sends the best few entries of each slice's list; the
-k-th best of their full scores is a score that the answer is known to reach. Then that cutoff,
-divided evenly among the slices, goes back to the blocks: a row whose part is below it in
-every slice can't reach the total, and all others are sufficient candidates. Last, the
-candidates' remaining parts are added up exactly and the best k stay.
-
-Queries and rows meet in a grid of blocks, so a task holds one block of each however many
-there are, and sends at most k entries per query.
+The dimensions of the vectors are cut into slices, and each slice is searched by tasks of its
+own, which see only their part of the vectors. First, every slice sends the best few entries of
+its list; the k-th best of their full scores is a score that the answer is known to reach. Then
+that cutoff, divided evenly among the slices, goes back to them: a row whose part is below it in
+every slice can't reach the total, and all others are sent. Last, the parts that are still
+missing are computed for those rows alone, and the best k stay.
 """
 
 from __future__ import annotations
@@ -17,94 +14,92 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from marketlake.llm.tables import stored
+from marketlake.llm.vectors import in_grid, matrix, products, width_of
 
 SLICES = 2
-QUERY_BLOCK = 1_000
-ROW_BLOCK = 2_000
-FOUND = "query_id long, vec_id long, score long"
-
-
-def quantised(vectors: DataFrame, scale: float = 256.0) -> DataFrame:
-    """(vec_id, vector): each component x as floor(scale * x), for vectors without null, NaN or infinite components."""
-    whole = F.col("embedding").isNotNull() & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    return vectors.where(F.coalesce(whole, F.lit(False))).select("vec_id", vector.alias("vector"))
-
-
-def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
-    out = np.zeros((len(vectors), width))
-    for i, v in enumerate(vectors):
-        out[i, :len(v)] = v
-    return out
-
-
-def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact inner products of whole numbers: in doubles while every sum fits, else in Python's integers."""
-    if not a.size or not b.size or np.abs(a).max() * np.abs(b).max() * a.shape[1] < 2**53:
-        return a @ b.T
-    return np.array([[int(x) for x in r] for r in a], object) @ np.array([[int(x) for x in r] for r in b], object).T
-
-
-def _best(query: np.ndarray, row: np.ndarray, score: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Which entries are among their query's k best: highest score first, then smallest id."""
-    order = np.lexsort((ids[row], -score, query)) if score.dtype != object else np.array(sorted(range(len(row)), key=lambda i: (query[i], -score[i], ids[row[i]])), int)
-    grouped = query[order]
-    first = np.searchsorted(grouped, grouped, side="left")
-    return order[np.arange(len(order)) - first < k]
-
-
-def search_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Entries of one block. Queries without a `cutoff` column get the heads of every slice's list; others the k best that reach it."""
-    width = max([1, *map(len, queries["vector"]), *map(len, rows["vector"])])
-    q, r = _matrix(queries["vector"], width), _matrix(rows["vector"], width)
-    q_ids, r_ids = queries["query_id"].to_numpy(), rows["vec_id"].to_numpy()
-    parts = [_products(q[:, s], r[:, s]) for s in np.array_split(np.arange(width), min(SLICES, width))]
-    own = q_ids[:, None] == r_ids[None, :]
-    if "cutoff" in queries:
-        enough = np.zeros(own.shape, bool)
-        share = queries["cutoff"].to_numpy(np.float64)[:, None] / len(parts)
-        for part in parts:
-            enough |= part.astype(np.float64) >= share - np.abs(share) * 1e-12  # never above the exact share
-        query, row = np.nonzero(enough & ~own)
-    else:
-        heads = np.zeros(own.shape, bool)
-        for part in parts:
-            ranked = np.where(own, -np.inf, part.astype(np.float64))
-            top = np.argpartition(-ranked, min(k, ranked.shape[1]) - 1, axis=1)[:, :k]
-            np.put_along_axis(heads, top, True, axis=1)
-        query, row = np.nonzero(heads & ~own)
-    score = sum(part[query, row] for part in parts)
-    keep = _best(query, row, score, r_ids, k)
-    limit = 2**63 - 1
-    exact = [max(-limit - 1, min(limit, int(s))) for s in score[keep]]
-    return pd.DataFrame({"query_id": q_ids[query[keep]], "vec_id": r_ids[row[keep]], "score": np.array(exact, np.int64)})
+ENTRIES = "query_id long, vec_id long, slice long, part long"
+
+
+def sliced(vectors: DataFrame, width: int) -> DataFrame:
+    """(vec_id, slice, vector): the vectors cut into `SLICES` parts, for a common `width`."""
+    size = -(-width // SLICES) or 1
+    parts = [F.struct(F.lit(i).cast("long").alias("slice"), F.slice("vector", i * size + 1, size).alias("vector")) for i in range(SLICES)]
+    return vectors.select("vec_id", F.explode(F.array(*parts)).alias("p")).select("vec_id", "p.*")
+
+
+def _entries(parts: np.ndarray, chosen: np.ndarray, queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+    query, row = np.nonzero(chosen & (queries["vec_id"].to_numpy()[:, None] != rows["vec_id"].to_numpy()[None, :]))
+    return pd.DataFrame({"query_id": queries["vec_id"].to_numpy()[query], "vec_id": rows["vec_id"].to_numpy()[row],
+                         "slice": queries["slice"].iloc[0], "part": parts[query, row]})
+
+
+def _parts(queries: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
+    width = width_of(queries, rows)
+    return products(matrix(queries["vector"], width), matrix(rows["vector"], width))
+
+
+def local_lists(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
+    """The k best entries of each query in each slice, other than its own; both frames are `sliced`."""
+
+    def heads(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
+        parts = _parts(q, r)
+        ranked = np.where(q["vec_id"].to_numpy()[:, None] == r["vec_id"].to_numpy()[None, :], np.iinfo(np.int64).min, parts)
+        chosen = np.zeros(parts.shape, bool)
+        np.put_along_axis(chosen, np.argpartition(-ranked.astype(np.float64), min(k, len(r)) - 1, axis=1)[:, :k], True, axis=1)
+        return _entries(parts, chosen, q, r)
+
+    order = Window.partitionBy("query_id", "slice").orderBy(F.desc("part"), "vec_id")
+    found = in_grid(queries, rows, heads, ENTRIES, ("slice",))
+    return found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).drop("place")
+
+
+def sufficient_entries(queries: DataFrame, rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """All entries whose part reaches its slice's even share of the query's cutoff: no other row can reach the cutoff."""
+
+    def enough(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
+        parts = _parts(q, r)
+        share = q["cutoff"].to_numpy()[:, None] / SLICES
+        return _entries(parts, parts >= share - np.abs(share) * 1e-12, q, r)  # never above the exact share
+
+    return in_grid(queries.join(cutoffs.withColumnRenamed("query_id", "vec_id"), "vec_id"), rows, enough, ENTRIES, ("slice",))
+
+
+@F.pandas_udf(LongType())
+def _product(a: pd.Series, b: pd.Series) -> pd.Series:
+    width = max([1, *map(len, a), *map(len, b)])
+    left, right = matrix(a, width), matrix(b, width)
+    if not len(a) or np.abs(left).max() * np.abs(right).max() * width < 2**53:
+        return pd.Series(np.einsum("ij,ij->i", left, right).astype(np.int64))
+    return pd.Series([products(x[None], y[None])[0, 0] for x, y in zip(left, right, strict=True)], dtype=np.int64)
+
+
+def completed(entries: DataFrame, queries: DataFrame, rows: DataFrame) -> DataFrame:
+    """(query_id, vec_id, score) for the pairs among `entries`: known parts are taken, and only the missing ones computed."""
+    every = F.array(*[F.lit(i).cast("long") for i in range(SLICES)])
+    pairs = entries.groupBy("query_id", "vec_id").agg(F.sum("part").alias("part"), F.array_except(every, F.collect_set("slice")).alias("missing"))
+    pairs = stored(pairs)
+    asked = queries.select(F.col("vec_id").alias("query_id"), "slice", F.col("vector").alias("asked"))
+    missing = pairs.select("query_id", "vec_id", F.explode("missing").alias("slice")).join(asked, ["query_id", "slice"]).join(rows, ["vec_id", "slice"])
+    parts = pairs.select("query_id", "vec_id", "part").unionByName(missing.select("query_id", "vec_id", _product("asked", "vector").alias("part")))
+    return parts.groupBy("query_id", "vec_id").agg(F.sum("part").alias("score"))
 
 
 def top_k(queries: DataFrame, rows: DataFrame, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's k highest inner products over all other rows.
 
-    Both frames have vec_id and `vector`, whole numbers held as doubles; shorter vectors count
-    as filled up with zeros. Ties go to the smaller vec_id. A query doesn't find rows with its
-    own id; queries find fewer than k rows if there are fewer.
+    Both frames have vec_id, each once, and `vector`, whole numbers held as doubles; shorter vectors
+    count as filled up with zeros. Ties go to the smaller vec_id. A query doesn't find the row with
+    its own id; queries find fewer than k rows if there are fewer. Parts of scores are held within 2^61.
     """
-    n_queries, n_rows = queries.count(), rows.count()
-    query_blocks, row_blocks = -(-n_queries // QUERY_BLOCK) or 1, -(-n_rows // ROW_BLOCK) or 1
-    spread = lambda frame, own, n, other, m: frame.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n))).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1)).cast("array<long>")))
-    asked = spread(queries, "qb", query_blocks, "rb", row_blocks)
-    asked = asked.select(*[F.col(c).alias("query_id" if c == "vec_id" else c) for c in ("vec_id", "vector", "qb", "rb")])
-    blocks = spread(rows, "rb", row_blocks, "qb", query_blocks).groupBy("qb", "rb")
-
-    def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
-        return search_block(left, right, k)
-
+    width = max(f.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0] for f in (queries, rows))
+    queries, rows = stored(sliced(queries, width)), stored(sliced(rows, width))
+    known = completed(local_lists(queries, rows, k), queries, rows)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best = lambda found: found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    heads = best(asked.groupBy("qb", "rb").cogroup(blocks).applyInPandas(search, FOUND))
-    reached = heads.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score").cast("double")).alias("reached"))
-    cutoffs = stored(reached.select("query_id", F.coalesce("reached", F.lit(float("-inf"))).alias("cutoff")))
-    found = asked.join(cutoffs, "query_id").groupBy("qb", "rb").cogroup(blocks).applyInPandas(search, FOUND)
-    return best(found).select("query_id", "rank", "vec_id", "score")
+    known = known.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    reached = F.when(F.count("*") >= k, F.min("score").cast("double")).otherwise(float("-inf"))
+    cutoffs = stored(known.groupBy("query_id").agg(reached.alias("cutoff")))
+    found = completed(sufficient_entries(queries, rows, cutoffs), queries, rows)
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

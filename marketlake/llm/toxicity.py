@@ -6,8 +6,9 @@ answer, and a logistic layer turns those into a logit. Words that few training t
 no embedding, so the model can't learn single texts by heart.
 
 How high the logit must be differs by language: for each language a threshold is chosen on all
-labelled rows that the training didn't see, counted by language and step of the logit. The language is predicted from the text. Scores
-are centred on the threshold, so 0.5 always divides the classes.
+labelled rows that the training didn't see, counted by language and step of the logit. The
+language is predicted from the text. Scores are centred on the threshold, so 0.5 always divides
+the classes.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.langid import LanguageModel
 from marketlake.llm.letters import letter_codes, word_hashes
-from marketlake.llm.tables import sample_place
+from marketlake.llm.tables import sample_place, stored
 
 BUCKETS = 1 << 16
 HALF = 4
@@ -40,15 +41,13 @@ def buckets(codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """Embedding tables (2, buckets, HALF), filters by width, the output layer, and thresholds by language; `known` marks the buckets of words that enough texts have."""
+    """Embedding tables (2, buckets, HALF), filters by width and the output layer; `known` marks the buckets of words that enough texts have."""
 
     tables: np.ndarray
     filters: list[np.ndarray]
     output: np.ndarray
     bias: float
-    thresholds: dict[str, float]
     known: np.ndarray
-    usual: float = 0.0
 
     def embed(self, words: np.ndarray) -> np.ndarray:
         """(words, 2 * HALF); a word that either table doesn't know is all zeros."""
@@ -78,10 +77,6 @@ class ToxicityModel:
         """The raw answer for a whole text; a text without words gets the bias."""
         return float(self.pooled(self.embed(buckets(codes)))[0] @ self.output + self.bias)
 
-    def score(self, codes: np.ndarray, language: str) -> float:
-        """Between 0 and 1; 0.5 is the language's threshold."""
-        return float(1 / (1 + np.exp(-np.clip(self.logit(codes) - self.thresholds.get(language, self.usual), -30, 30))))
-
 
 def _fresh_model(words: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
     """A model whose first embedding column is each bucket's log-odds of toxicity and the rest small noise."""
@@ -98,7 +93,7 @@ def _fresh_model(words: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
     filters = [noise.normal(0, 0.2, (w, 2 * HALF, FILTERS)).astype(np.float32) for w in WIDTHS]
     for weights in filters:
         weights[:, [0, HALF]] = np.abs(weights[:, [0, HALF]]) + 0.3 / len(weights)
-    return ToxicityModel(tables, filters, np.full(FILTERS * len(WIDTHS), 0.2), -2.0, {}, known)
+    return ToxicityModel(tables, filters, np.full(FILTERS * len(WIDTHS), 0.2), -2.0, known)
 
 
 def train_network(words: list[np.ndarray], labels: np.ndarray, epochs: int = 6, rate: float = 0.03) -> ToxicityModel:
@@ -127,21 +122,6 @@ def train_network(words: list[np.ndarray], labels: np.ndarray, epochs: int = 6,
     return model
 
 
-def graded(labelled: DataFrame, model: ToxicityModel, languages: LanguageModel) -> pd.DataFrame:
-    """(lang, level, texts, toxic): how many texts of each predicted language have a logit near level / STEPS, and how many of them are toxic."""
-    sent = labelled.sparkSession.sparkContext.broadcast((model, languages))
-
-    @F.arrow_udf("struct<lang:string,level:long>")
-    def grade(texts: pa.Array) -> pa.Array:
-        toxic, spoken = sent.value
-        codes = [letter_codes(t.as_py() or "") for t in texts]
-        levels = [round(toxic.logit(x) * STEPS) for x in codes]
-        return pa.StructArray.from_arrays([pa.array([spoken.predict(x)[0] for x in codes], pa.string()), pa.array(levels, pa.int64())], ["lang", "level"])
-
-    found = labelled.select(grade("text").alias("found"), (F.col("toxic") > 0).cast("long").alias("toxic"))
-    return found.groupBy("found.lang", "found.level").agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")).toPandas()
-
-
 def best_threshold(grades: pd.DataFrame) -> float:
     """The cut with the highest F1, midway between neighbouring levels; 0 if only one class is there."""
     if grades["toxic"].sum() in (0, grades["texts"].sum()):
@@ -153,33 +133,73 @@ def best_threshold(grades: pd.DataFrame) -> float:
     return float((levels[cut] + levels[cut + 1]) / 2 / STEPS)
 
 
-def train(labelled: DataFrame, languages: LanguageModel, sample_rows: int = 12_000, least_toxic: int = 20) -> ToxicityModel | None:
-    """A model from `labelled` (doc_id, text, toxic); None if one class is missing.
+def training_rows(labels: DataFrame, rows: int) -> DataFrame:
+    """Up to about `rows` of the labelled ids (doc_id, toxic), at most three quarters of each class, with all of them used if a class is rare.
+
+    The rows left are for the thresholds.
+    """
+    sizes = dict(labels.groupBy((F.col("toxic") > 0).alias("toxic")).count().collect())
+    room = {True: rows // 4, False: rows - rows // 4}
+    share = {toxic: min(0.75, room[toxic] / max(1, n)) for toxic, n in sizes.items()}
+    return labels.where(sample_place("doc_id") < F.when(F.col("toxic") > 0, share.get(True, 0.0)).otherwise(share.get(False, 0.0)))
+
+
+def train(documents: DataFrame, learned: DataFrame) -> ToxicityModel | None:
+    """A model from the texts of `documents` (doc_id, text) whose id is in `learned` (doc_id, toxic); None if one class is missing.
 
-    Three quarters of about `sample_rows` rows train the network, and all others set the
-    thresholds. A language gets one of its own if at least `least_toxic` toxic rows of those are in it.
+    `learned` is a bounded sample, so it is sent to the texts, and only word numbers come back.
     """
-    labelled = labelled.where("toxic is not null").select("doc_id", "text", "toxic")
-    share = sample_rows / max(1, labelled.count())
-    learned = (sample_place("doc_id") < share) & (F.pmod(F.xxhash64(F.lit("aside"), "doc_id"), F.lit(4)) != 3)
-    sample = labelled.where(learned).toPandas()
+
+    @F.arrow_udf("binary")
+    def words(texts: pa.Array) -> pa.Array:
+        return pa.array([buckets(letter_codes(t.as_py() or "")).astype(np.uint16).tobytes() for t in texts], pa.binary())
+
+    sample = documents.select("doc_id", "text").join(F.broadcast(learned), "doc_id").select("toxic", words("text").alias("words")).toPandas()
     labels = (sample["toxic"].to_numpy() > 0).astype(int)
     if len(np.unique(labels)) < 2:
         return None
-    model = train_network([buckets(letter_codes(t or "")) for t in sample["text"]], labels)
-    grades = graded(labelled.where(~learned), model, languages)
-    model.usual = best_threshold(grades)
-    model.thresholds = {lang: best_threshold(own) for lang, own in grades.groupby("lang") if own["toxic"].sum() >= least_toxic}
-    return model
+    return train_network([np.frombuffer(w, np.uint16).reshape(2, -1).astype(np.int64) for w in sample["words"]], labels)
 
 
-def scorer(frame: DataFrame, model: ToxicityModel | None, languages: LanguageModel):
-    """Column function: each whole text's score from 0 to 1, higher for toxic ones; 0 throughout without a model."""
-    sent = frame.sparkSession.sparkContext.broadcast((model, languages))
+def answers(documents: DataFrame, model: ToxicityModel | None, languages: LanguageModel) -> DataFrame:
+    """(doc_id, lang, logit) for every whole text: the predicted language and the network's raw answer, null without a model."""
+    sent = documents.sparkSession.sparkContext.broadcast((model, languages))
 
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<lang:string,logit:double>")
+    def answer(texts: pa.Array) -> pa.Array:
         toxic, spoken = sent.value
-        return pa.array([toxic.score(x := letter_codes(t.as_py() or ""), spoken.predict(x)[0]) if toxic else 0.0 for t in texts], pa.float64())
+        codes = [letter_codes(t.as_py() or "") for t in texts]
+        logits = [toxic.logit(x) if toxic else None for x in codes]
+        return pa.StructArray.from_arrays([pa.array([spoken.predict(x)[0] for x in codes], pa.string()), pa.array(logits, pa.float64())], ["lang", "logit"])
+
+    return documents.select("doc_id", answer("text").alias("found")).select("doc_id", "found.*")
+
+
+def thresholds(answered: DataFrame, labels: DataFrame, least_toxic: int = 20) -> tuple[dict[str, float], float]:
+    """Thresholds by language, and the one for all others, from the labelled rows (doc_id, toxic) that the training didn't see.
 
-    return score
+    A language gets one of its own if at least `least_toxic` toxic rows of those are in it.
+    """
+    level = F.round(F.col("logit") * STEPS).cast("long").alias("level")
+    grades = answered.where("logit is not null").join(labels.select("doc_id", (F.col("toxic") > 0).cast("long").alias("toxic")), "doc_id")
+    grades = grades.groupBy("lang", level).agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")).toPandas()
+    own = {lang: best_threshold(rows) for lang, rows in grades.groupby("lang") if rows["toxic"].sum() >= least_toxic}
+    return own, best_threshold(grades)
+
+
+def toxicity_scores(documents: DataFrame, labels: DataFrame, languages: LanguageModel, sample_rows: int = 12_000) -> DataFrame:
+    """(doc_id, score) for each row of `documents` (doc_id, text), learned from `labels` (doc_id, toxic).
+
+    Scores lie between 0 and 1, and 0.5 is the threshold of the text's predicted language. About
+    `sample_rows` labelled rows train the network, at most a quarter of them toxic; all others set
+    the thresholds. Each text is read by the network once. Null and empty texts get the score of a
+    text without words. Without labels of both classes all scores are 0.
+    """
+    labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    learned = stored(training_rows(labels, sample_rows))
+    answered = stored(answers(documents, train(documents, learned), languages))
+    own, usual = thresholds(answered, labels.join(learned, "doc_id", "left_anti"))
+    threshold = F.lit(usual)
+    for lang, value in own.items():
+        threshold = F.when(F.col("lang") == lang, value).otherwise(threshold)
+    return answered.select("doc_id", F.coalesce(1 / (1 + F.exp(threshold - F.col("logit"))), F.lit(0.0)).alias("score"))

@@ -110,15 +110,26 @@ def test_language_and_toxicity_of_unseen_texts(spark):
     languages = langid.train(seen)
     found = unseen.select("lang", langid.predictor(unseen, languages)("text").alias("p")).collect()
     assert np.mean([r["lang"] == r["p"]["lang"] for r in found]) > 0.97
-    score = toxicity.scorer(unseen, toxicity.train(seen, languages), languages)
-    found = unseen.select("toxic", score("text").alias("s")).collect()
-    assert np.mean([(r["s"] >= 0.5) == bool(r["toxic"]) for r in found]) > 0.95
+    scores = dict(toxicity.toxicity_scores(documents, seen.select("doc_id", "toxic"), languages).collect())
+    assert len(scores) == 400 and all(0 <= s <= 1 for s in scores.values())
+    assert np.mean([(scores[r["doc_id"]] >= 0.5) == bool(r["toxic"]) for r in unseen.collect()]) > 0.95
 
 
 def test_thresholds_come_from_all_rows_not_learned(spark):
     documents = made_up_documents(spark)
-    model = toxicity.train(documents, langid.train(documents), sample_rows=100)
-    assert set(model.thresholds) == {"aa", "bb"}
+    learned = toxicity.training_rows(documents.select("doc_id", "toxic"), 100)
+    languages = langid.train(documents)
+    answered = toxicity.answers(documents, toxicity.train(documents, learned), languages)
+    own, _ = toxicity.thresholds(answered, documents.select("doc_id", "toxic").join(learned, "doc_id", "left_anti"))
+    assert learned.count() < 200 and set(own) == {"aa", "bb"}
+
+
+def test_one_toxic_text_in_a_thousand_is_learned(spark):
+    pick = random.Random(6)
+    rows = [(i, " ".join(pick.choices(["the", "thing", "with", "another"], k=9) + ["idiot"] * (i % 1000 == 0)), "aa", int(i % 1000 == 0)) for i in range(20_000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    scores = toxicity.toxicity_scores(documents, documents.select("doc_id", "toxic"), langid.train(documents, 200), sample_rows=400)
+    assert {r[0] for r in scores.where("score >= 0.5").select("doc_id").collect()} == {i for i in range(20_000) if i % 1000 == 0}
 
 
 def test_rare_languages_are_learned(spark):
@@ -136,6 +147,5 @@ def test_models_take_odd_and_empty_tables(spark):
     for rows in (odd, odd.limit(0)):
         languages = langid.train(rows)
         assert {r[0]["lang"] for r in odd.select(langid.predictor(odd, languages)("text")).collect()} == {"und"}
-        assert toxicity.train(rows.withColumn("toxic", F.lit(1)), languages) is None
-        assert {r[0] for r in odd.select(toxicity.scorer(odd, None, languages)("text")).collect()} == {0.0}
+        assert {r[0] for r in toxicity.toxicity_scores(odd, rows.select("doc_id", F.lit(1).alias("toxic")), languages).select("score").collect()} == {0.0}
     assert not len(letter_codes("12 !"))
