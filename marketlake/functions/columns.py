@@ -24,19 +24,25 @@ def round_half_away(c: Column | str, places: int) -> Column:
     """Round half away from zero to ``places`` decimals.
 
     The double is first fixed to nine decimals, so a value printed as ``x.xx5`` rounds
-    up even when its binary form lies a hair below the tie. Zero places give a BIGINT.
+    up even when its binary form lies a hair below the tie. Zero places give a BIGINT, or
+    NULL if none can hold the value.
     Doubles from 2^53 on have no decimals and stay as they are.
     """
     value = _col(c)
     fixed = F.round(value.try_cast(T.DecimalType(38, 9)), places)
     if places == 0:
-        return fixed.cast(T.LongType())
+        return fixed.try_cast(T.LongType())
     return F.when(F.abs(value).between(2.0**53, sys.float_info.max), value).otherwise(fixed.cast(T.DoubleType()))
 
 
 def whole_volume(c: Column | str) -> Column:
-    """A delivered volume (a double, possibly NaN) as a whole number of shares."""
-    return round_half_away(nan_to_null(c), 0)
+    """A delivered volume (a double, possibly NaN) as a whole number of shares.
+
+    A volume that no BIGINT can hold is a vendor's mistake and becomes 0, which the quality
+    rules flag as ``invalid_volume``; NULL would pass as a bar without a volume.
+    """
+    value = nan_to_null(c)
+    return F.coalesce(round_half_away(value, 0), F.when(value.isNotNull(), F.lit(0).cast(T.LongType())))
 
 
 def pct_change(value: Column | str, base: Column | str) -> Column:

@@ -105,14 +105,40 @@ def cumulative_returns(silver: DataFrame, dimension: DataFrame) -> DataFrame:
     return described(found, dimension, "company_name", "sector")
 
 
+def rolling_moments(rows: DataFrame, value: str, frames) -> DataFrame:
+    """Adds ``last_<N>`` for each N: count, mean and squared deviations of ``value`` over the last N rows.
+
+    Spark adds up a sliding frame anew for every row, so only the shortest is read that way. A
+    longer one is put together from shorter ones that end where the next begins, if its
+    length allows it, and then costs the same however long it is.
+    """
+    shorter = None
+    for n in sorted(frames):
+        if shorter is None or n % shorter:
+            frame, v = trailing_rows(n), F.col(value)
+            count = F.count(v).over(frame).cast("double")
+            found = F.struct(count.alias("n"), F.avg(v).over(frame).alias("mean"), (F.var_pop(v).over(frame) * count).alias("squares"))
+            rows = rows.withColumn(f"last_{n}", found)
+        else:
+            pieces = [F.col(f"last_{shorter}"), *(F.lag(f"last_{shorter}", at).over(ticker_window()) for at in range(shorter, n, shorter))]
+            rows = rows.withColumn("pieces", F.array_compact(F.array(*pieces)))
+            total = lambda of: F.aggregate("pieces", F.lit(0.0), lambda sum_, p: sum_ + of(p))
+            rows = rows.withColumn("n", total(lambda p: p["n"])).withColumn("mean", total(lambda p: p["n"] * p["mean"]) / F.col("n"))
+            squares = total(lambda p: p["squares"] + p["n"] * (p["mean"] - F.col("mean")) * (p["mean"] - F.col("mean")))
+            rows = rows.withColumn(f"last_{n}", F.struct("n", "mean", squares.alias("squares"))).drop("pieces", "n", "mean")
+        shorter = n
+    return rows
+
+
 def volatility(silver: DataFrame, dimension: DataFrame, frames=(30, 90, 180)) -> DataFrame:
     """Sample standard deviation of close over the last N valid rows, for each N.
 
     It measures the price level, not returns, and is not annualised; a one-row frame
     gives NULL. Closes of any size are taken.
     """
-    rows = valid_rows(silver, "close")
-    spread = (round_half_away(F.stddev_samp("close").over(trailing_rows(n)), 2).alias(f"volatility_{n}d") for n in frames)
+    rows = rolling_moments(valid_rows(silver, "close"), "close", frames)
+    deviation = lambda m: F.when(m["n"] > 1, F.sqrt(m["squares"] / (m["n"] - 1)))
+    spread = (round_half_away(deviation(F.col(f"last_{n}")), 2).alias(f"volatility_{n}d") for n in frames)
     return described(rows.select("date", "ticker", *spread), dimension, "company_name", "sector")
 
 
@@ -196,7 +222,7 @@ def monthly_volume(silver: DataFrame, dimension: DataFrame) -> DataFrame:
     """Mean daily and total volume per ticker and calendar month, ordered by month, ticker."""
     months = valid_rows(silver, "volume").groupBy(F.trunc("date", "month").alias("month"), "ticker").agg(
         round_half_away(F.avg("volume"), 0).alias("avg_daily_volume"),
-        F.sum("volume").cast("bigint").alias("total_volume"),
+        F.try_sum("volume").cast("bigint").alias("total_volume"),
     )
     named = with_dimension(months, dimension, "company_name", "sector")
     return named.select("month", "ticker", "company_name", "sector", "avg_daily_volume", "total_volume").orderBy("month", "ticker")
@@ -282,7 +308,7 @@ def period_bars(silver: DataFrame) -> DataFrame:
             F.max(F.struct("date", "close")).alias("last"),
             F.max("high").alias("high"),
             F.min("low").alias("low"),
-            F.sum("volume").alias("volume"),
+            F.try_sum("volume").alias("volume"),
             F.count("*").alias("days"),
         )
     )
@@ -295,7 +321,7 @@ def period_bars(silver: DataFrame) -> DataFrame:
             F.max("high").alias("high"),
             F.min("low").alias("low"),
             F.max("last").getField("close").alias("close"),
-            F.sum("volume").alias("volume"),
+            F.try_sum("volume").alias("volume"),
             F.sum("days").alias("trading_days"),
         )
     )
