@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
+from marketlake.functions import utc_date
 from marketlake.jobs import common, quality
 from marketlake.jobs import gold as gold_sql
 from marketlake.operators.landing import BAR_COLUMNS
 from marketlake.plans import daily, gold, loads
+from marketlake.plans.dimension import upsert_ticker_dimension as upsert_dimension
 from marketlake.plans.tables import TableStore, fresh_root
 from marketlake.sources import read_bars as select_bars
 from marketlake.sources import read_wide_extracts, reshape_wide_bars as reshape, table_path, wide_extract_audit
@@ -21,6 +23,8 @@ from marketlake.sources import read_wide_extracts, reshape_wide_bars as reshape,
 
 log = logging.getLogger("marketlake.jobs")
 
+DAILY_RUN_DAYS = tuple(dt.date(year, 12, 31) for year in range(2022, 2027))
+
 
 def _store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, fresh_root(spark, label))
@@ -151,11 +155,24 @@ def register_gold_views(spark: SparkSession, data_dir: str, as_of=common.DEFAULT
     """Register the eleven gold views over keyed silver and the dimension; list them."""
     store = _store(spark, "gold-views")
     loads.run_key_mode(store, _landing(spark, data_dir))
-    store.replace("dim_ticker", common.dimension_table(spark, data_dir))
-    store.read(loads.SILVER, loads.SILVER_TABLE).createOrReplaceTempView("silver_stock_prices")
-    store.read("dim_ticker", schemas.DIMENSION).createOrReplaceTempView("dim_ticker")
-    names = gold.register_gold_views(spark, "silver_stock_prices", "dim_ticker", as_of)
-    return spark.createDataFrame([(n,) for n in names], "view_name string")
+    upsert_dimension(store, common.profiles(spark, data_dir))
+    return spark.createDataFrame([(n,) for n in daily.publish_views(store, as_of)], "view_name string")
+
+
+def daily_run(spark: SparkSession, data_dir: str, symbols=None, run_days=DAILY_RUN_DAYS) -> DataFrame:
+    """Silver after runs of the whole flow on each of ``run_days``, from empty tables, with the run that loaded each row.
+
+    The feed stands for the vendor: it answers every run with all it holds of the asked dates.
+    Each run upserts the attribute updates made since the run before.
+    """
+    store, since = _store(spark, "daily-run"), None
+    feed, updates = common.feed(spark, data_dir), common.profiles(spark, data_dir)
+    for day in sorted(run_days):
+        made = utc_date("updated_at")
+        due = updates.where(made <= F.lit(day)) if since is None else updates.where((made > F.lit(since)) & (made <= F.lit(day)))
+        daily.run_incremental_day(store, feed, due, day, symbols)
+        since = day
+    return store.read(loads.SILVER, loads.SILVER_TABLE).select(*BAR_COLUMNS, "status", F.col("batch_date").alias("run_day"))
 
 
 def materialize_gold_tables(spark: SparkSession, data_dir: str, as_of=common.DEFAULT_AS_OF) -> DataFrame:
@@ -228,3 +245,18 @@ MATERIALIZE_GOLD_TABLES_SQL = "\nUNION ALL\n".join(
 )
 
 REGISTER_GOLD_VIEWS_SQL = "SELECT * FROM (VALUES " + ", ".join(f"('gold_{n}')" for n in _GOLD_NAMES) + ") AS v(view_name)"
+
+# Each run takes the bars that follow the latest one loaded so far, up to the day before it.
+DAILY_RUN_SQL = "WITH RECURSIVE " + common.SILVER_SQL + """,
+days AS (SELECT make_date(y, 12, 31) AS run_day FROM range(2022, 2027) AS t(y)),
+runs AS (
+  SELECT DATE '2022-12-31' AS run_day,
+         (SELECT max(date) FROM silver WHERE date >= DATE '2022-12-31' - 730 AND date < DATE '2022-12-31' - 1) AS mark,
+         DATE '2022-12-31' - 730 AS start
+  UNION ALL
+  SELECT d.run_day,
+         coalesce((SELECT max(date) FROM silver s WHERE s.date < d.run_day - 1 AND s.date >= coalesce(r.mark + 1, d.run_day - 730)), r.mark),
+         coalesce(r.mark + 1, d.run_day - 730)
+  FROM runs r JOIN days d ON year(d.run_day) = year(r.run_day) + 1)
+SELECT s.date, s.ticker, s.open, s.high, s.low, s.close, s.volume, s.status, CAST(r.run_day AS DATE) AS run_day
+FROM silver s JOIN runs r ON s.date >= r.start AND s.date < r.run_day - 1"""

@@ -1,13 +1,18 @@
-"""The stored ticker dimension: a type-1 upsert of attribute updates, in batches or as a stream."""
+"""The stored ticker dimension: a type-1 upsert of attribute updates, in batches or as a stream.
+
+An upsert appends the tickers it changes and leaves all other rows and files alone; readers take
+each ticker's latest row. Views over the dimension follow every upsert.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake import schemas
-from marketlake.operators.dimension import upsert_dimension
-from marketlake.plans.tables import TableStore
+from marketlake.operators.dimension import latest_updates
+from marketlake.plans.tables import TableStore, refresh_view
 
 DIMENSION = "dim_ticker"
 
@@ -18,15 +23,29 @@ DIMENSION_TABLE = T.StructType(
 
 
 def upsert_ticker_dimension(store: TableStore, updates: DataFrame) -> DataFrame:
-    """Merge ``updates`` into the stored dimension and publish the merged version.
+    """Merge ``updates`` into the stored dimension and return it as it stands then.
 
-    The merged table is written as a new version before readers are switched to it, so
-    the table being read is never overwritten.
+    Updates older than a ticker's stored one, and repeated ones, write nothing.
     """
-    store.replace(DIMENSION, upsert_dimension(store.read(DIMENSION, DIMENSION_TABLE), updates))
+    store.create(DIMENSION, DIMENSION_TABLE)
+    stored = latest_updates(store.read(DIMENSION, DIMENSION_TABLE))
+    known = stored.select("ticker", F.struct("updated_at", "update_id").alias("known"))
+    newer = F.col("known").isNull() | (F.struct("updated_at", "update_id") > F.col("known"))
+    changed = latest_updates(updates).join(known, "ticker", "left").where(newer).select(*DIMENSION_TABLE.names).checkpoint()
+    if not changed.isEmpty():
+        store.append(DIMENSION, changed)
+        refresh_view(store.spark, DIMENSION)
     return current_dimension(store)
 
 
 def current_dimension(store: TableStore) -> DataFrame | None:
     """The dimension as it stands, or ``None`` before the first update."""
-    return store.read(DIMENSION, schemas.DIMENSION)
+    rows = store.read(DIMENSION, DIMENSION_TABLE)
+    return None if rows is None else latest_updates(rows).select(*schemas.DIMENSION.names)
+
+
+def compact_dimension(store: TableStore) -> None:
+    """Write the merged dimension as a new version, without the rows that later updates replaced."""
+    rows = store.read(DIMENSION, DIMENSION_TABLE)
+    if rows is not None:
+        store.replace(DIMENSION, latest_updates(rows).select(*DIMENSION_TABLE.names))

@@ -32,11 +32,10 @@ def register_gold_views(
 ) -> list[str]:
     """Create or replace the ``gold_<name>`` views over the named silver and dimension.
 
-    The views are computed each time they are queried. The keyed and watermark loads refresh
-    the silver view they read, so a query after a load sees the new rows; after a new
-    version of the dimension, register them again. ``silver_table`` and ``dimension_table`` are catalog table or view
-    names. All eleven are defined before any is replaced, so a failure leaves the old
-    set in place.
+    The views are computed each time they are queried. Loads and dimension upserts refresh
+    the two views they read, so a query afterwards sees the new rows. ``silver_table`` and
+    ``dimension_table`` are catalog table or view names. All eleven are defined before any is
+    replaced, so a failure leaves the old set in place.
     """
     silver = spark.table(silver_table)
     dimension = spark.table(dimension_table)

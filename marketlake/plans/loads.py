@@ -25,17 +25,18 @@ from marketlake.functions import bar_status, whole_volume
 from marketlake.operators import keyed, watermark
 from marketlake.operators.keyed import KEY
 from marketlake.operators.landing import BAR_COLUMNS, landing_batch
-from marketlake.plans.tables import YEAR, TableStore, dated_from, high_water_mark
+from marketlake.plans.tables import YEAR, TableStore, dated_from, high_water_mark, refresh_view
 from marketlake.sources.vendor import read_bars
 
 log = logging.getLogger("marketlake.loads")
 
-LANDING, BRONZE, SILVER, PROGRESS = "landing", "bronze", "silver", "load_progress"
+LANDING, BRONZE, SILVER, PROGRESS, FLAGGED = "landing", "bronze", "silver", "load_progress", "flagged_rows"
 
 # Stored bronze and silver carry the batch that wrote each row, for audits and replays.
 _STORED = [T.StructField("batch_date", T.DateType()), T.StructField(YEAR, T.IntegerType())]
 BRONZE_TABLE = T.StructType(schemas.BARS.fields + _STORED)
 SILVER_TABLE = T.StructType(schemas.SILVER.fields + _STORED)
+FLAGGED_TABLE = T.StructType([_STORED[0], schemas.BARS["date"], schemas.BARS["ticker"], schemas.SILVER["status"]])
 
 BAR_HISTORY = "bar_history"
 BAR_HISTORY_TABLE = T.StructType(
@@ -103,9 +104,11 @@ def load_bronze_watermark(store: TableStore, landing: DataFrame) -> LoadReport:
     return LoadReport(per_batch=[r.asDict() for r in counts])
 
 
-def load_next_window(store: TableStore, response: DataFrame, symbols: Sequence[str], as_of: dt.date) -> LoadReport:
+def load_next_window(store: TableStore, response: DataFrame, symbols: Sequence[str] | None, as_of: dt.date) -> LoadReport:
     """One incremental fetch: the bars after bronze's latest date, staged as landing and appended to bronze.
 
+    Without ``symbols`` all tickers of the response are taken.
+
     ``response`` holds long bars or a reshaped wide extract, each (ticker, date) once.
     The window starts two years back on a first run. Nothing new leaves all tables as they were.
     """
@@ -147,13 +150,14 @@ def _append_silver(store: TableStore, stamped: DataFrame, failure=None) -> LoadR
         .orderBy("batch_date")
         .collect()
     )
+    invalid = delta.where(F.col("status") != schemas.STATUS_VALID).select(*FLAGGED_TABLE.names)
+    if any(r["invalid"] for r in counts):
+        store.append(FLAGGED, invalid)  # before silver: a run that stops here lists them again, and readers take each once
     if counts:
         store.append(SILVER, delta)
-        if store.spark.catalog.tableExists(SILVER_VIEW):
-            store.spark.catalog.refreshTable(SILVER_VIEW)  # views over it list its files anew
+        refresh_view(store.spark, SILVER_VIEW)
     for r in counts:
         log.info("silver batch %s: valid=%d invalid=%d", r["batch_date"], r["valid"], r["invalid"])
-    invalid = delta.where(F.col("status") != schemas.STATUS_VALID).select("batch_date", "date", "ticker", "status")
     return LoadReport(per_batch=[r.asDict() for r in counts], invalid=invalid, failure=failure)
 
 
@@ -269,10 +273,11 @@ def run_key_mode(store: TableStore, landing: DataFrame, through: dt.date | None
     return batches
 
 
-def flagged_rows(store: TableStore, batches: list) -> DataFrame:
-    """The invalid silver rows of the given batch dates: batch_date, date, ticker and status."""
-    silver = store.read(SILVER, SILVER_TABLE).where(F.col("batch_date").isin(batches))
-    return silver.where(F.col("status") != schemas.STATUS_VALID).select("batch_date", "date", "ticker", "status")
+def flagged_rows(store: TableStore, batches: list | None = None) -> DataFrame:
+    """The invalid rows that silver loads listed, of the given batch dates or all: batch_date, date, ticker and status."""
+    store.create(FLAGGED, FLAGGED_TABLE)
+    listed = store.read(FLAGGED, FLAGGED_TABLE).distinct()
+    return listed if batches is None else listed.where(F.col("batch_date").isin(batches))
 
 
 _PROGRESS = "fetch_id bigint, batch_date date"

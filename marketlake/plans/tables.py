@@ -121,6 +121,12 @@ def high_water_mark(table: DataFrame | None):
     return table.agg(F.max("date")).first()[0]
 
 
+def refresh_view(spark: SparkSession, name: str) -> None:
+    """Let a temporary view, and views over it, see the files written since it was registered."""
+    if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
+
+
 def dated_from(table: DataFrame, earliest) -> DataFrame:
     """Rows of a dated table from ``earliest`` on; both bounds are literals, so whole years and row groups are skipped."""
     return table.where((F.col("date") >= F.lit(earliest)) & (F.col(YEAR) >= F.lit(earliest.year)))

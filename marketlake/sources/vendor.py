@@ -60,22 +60,19 @@ def fetch_window(mark: dt.date | None, as_of: dt.date, lookback_days: int = 730,
 
 def read_bars(
     feed: DataFrame,
-    symbols: Sequence[str],
+    symbols: Sequence[str] | None,
     mark: dt.date | None,
     as_of: dt.date,
     lookback_days: int = 730,
     lag_days: int = 1,
 ) -> DataFrame:
-    """Delivered bars for ``symbols`` over the window an incremental fetch would request.
+    """Delivered bars for ``symbols`` (None: all) over the window an incremental fetch would request.
 
     Ticker text matches exactly; NaN reads as NULL; rows with a NULL close and repeated
     deliveries are kept as delivered. The symbol and date bounds reach the Parquet scan.
     """
     start, end = fetch_window(mark, as_of, lookback_days, lag_days)
-    wanted = sorted(set(symbols))
-    rows = feed.where(
-        F.col("ticker").isin(wanted) & (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))
-    )
-    if not wanted:
-        rows = rows.limit(0)
+    rows = feed.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
+    if symbols is not None:
+        rows = rows.where(F.col("ticker").isin(sorted(set(symbols)))) if symbols else rows.limit(0)
     return rows.select("date", "ticker", *(nan_to_null(m).alias(m) for m in schemas.MEASURES))

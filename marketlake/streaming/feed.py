@@ -35,7 +35,7 @@ def feed_batch_loader(store: TableStore, silver: bool = True):
             bronze = loads.load_bronze_by_key(store, rows)
             log.info("micro-batch %d: bronze %s", epoch_id, bronze.per_batch)
             if silver:
-                stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                stamp = dt.datetime.now(dt.timezone.utc)
                 report = loads.load_silver_by_key(store, stamp, scope=rows)
                 for r in report.per_batch:
                     log.info("micro-batch %d batch %s: valid=%d invalid=%d", epoch_id, r["batch_date"], r["valid"], r["invalid"])
