@@ -13,8 +13,9 @@ from marketlake import schemas
 from marketlake.functions import utc_date
 from marketlake.jobs import common, quality
 from marketlake.jobs import gold as gold_sql
-from marketlake.operators.landing import BAR_COLUMNS
-from marketlake.plans import daily, gold, loads
+from marketlake.operators.keyed import keyed_silver
+from marketlake.operators.landing import BAR_COLUMNS, fetched_by_end_of
+from marketlake.plans import daily, gold, loads, refresh, repair
 from marketlake.plans.dimension import upsert_ticker_dimension as upsert_dimension
 from marketlake.plans.tables import TableStore, fresh_root
 from marketlake.sources import read_bars as select_bars
@@ -185,6 +186,28 @@ def materialize_gold_tables(spark: SparkSession, data_dir: str, as_of=common.DEF
     return spark.createDataFrame(written, "table_name string, row_count bigint")
 
 
+def repair_watermark_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after repairing the tables that the watermark loads of every batch left, with each key's place before."""
+    store, landing = _store(spark, "repair"), _landing(spark, data_dir)
+    loads.load_bronze_watermark(store, landing)
+    loads.load_silver_watermark(store)
+    repair.repair_watermark_history(store, landing)
+    return repair.silver_with_origin(store).select(*BAR_COLUMNS, "status", "origin")
+
+
+def refresh_gold_tables(spark: SparkSession, data_dir: str, batch_date: dt.date | None = None, as_of=common.DEFAULT_AS_OF) -> DataFrame:
+    """What an evening's load (default: the latest) changes in the stored gold tables, which held the state of the evening before."""
+    store = _store(spark, "gold-refresh")
+    if batch_date is None:
+        batch_date = common.latest_batch_date(spark, data_dir)
+    schema = "table_name string, rows_added bigint, rows_changed bigint, rows_removed bigint, total_rows bigint"
+    silver = keyed_silver(fetched_by_end_of(common.feed(spark, data_dir), batch_date or common.DEFAULT_AS_OF)).checkpoint()
+    dimension = common.dimension_table(spark, data_dir).checkpoint()
+    earlier = F.col("batch_date") < F.lit(batch_date)
+    refresh.store_gold_tables(store, silver.where(earlier), dimension, as_of)
+    return spark.createDataFrame(refresh.refresh_gold_tables(store, silver, silver.where(~earlier), dimension, as_of), schema)
+
+
 # ---- DuckDB cross-checks of the jobs above -----------------------------------------------
 LOAD_BRONZE_BY_KEY_SQL = "WITH " + common.SILVER_SQL + """
 SELECT date, ticker, open, high, low, close, volume FROM silver"""
@@ -260,3 +283,10 @@ runs AS (
   FROM runs r JOIN days d ON year(d.run_day) = year(r.run_day) + 1)
 SELECT s.date, s.ticker, s.open, s.high, s.low, s.close, s.volume, s.status, CAST(r.run_day AS DATE) AS run_day
 FROM silver s JOIN runs r ON s.date >= r.start AND s.date < r.run_day - 1"""
+
+REPAIR_WATERMARK_HISTORY_SQL = "WITH " + common.SILVER_SQL + ",\n" + quality._WATERMARK_SQL.replace(common.LANDING_SQL + ",", "", 1) + """,
+fail AS (SELECT min(batch_date) AS b FROM (SELECT batch_date FROM wm GROUP BY batch_date, ticker, date HAVING count(*) > 1))
+SELECT s.date, s.ticker, s.open, s.high, s.low, s.close, s.volume, s.status,
+       CASE WHEN w.first_batch IS NULL THEN 'feed' WHEN f.b IS NULL OR w.first_batch < f.b THEN 'silver' ELSE 'bronze' END AS origin
+FROM silver s CROSS JOIN fail f
+LEFT JOIN (SELECT ticker, date, min(batch_date) AS first_batch FROM wm GROUP BY ticker, date) w ON w.ticker = s.ticker AND w.date = s.date"""

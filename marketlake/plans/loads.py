@@ -135,10 +135,11 @@ def load_silver_watermark(store: TableStore, load_ts: dt.datetime | None = None)
     if first_failure is not None:
         rows = rows.where(F.col("batch_date") < F.lit(first_failure))
         log.warning("silver (watermark): batch %s repeats a key; it and later batches rejected", first_failure)
-    return _append_silver(store, keyed.stamp_silver(rows, load_ts), failure=first_failure)
+    return append_silver(store, keyed.stamp_silver(rows, load_ts), failure=first_failure)
 
 
-def _append_silver(store: TableStore, stamped: DataFrame, failure=None) -> LoadReport:
+def append_silver(store: TableStore, stamped: DataFrame, failure=None) -> LoadReport:
+    """Append flagged rows with their ``batch_date``, list the invalid ones and let the views see them."""
     delta = _checkpointed(stamped.select(*(f.name for f in SILVER_TABLE.fields)))
     counts = (
         delta.groupBy("batch_date")
@@ -245,7 +246,7 @@ def load_silver_by_key(
         bronze = _from_date(bronze, earliest).join(scope.select(*KEY).distinct(), KEY, "left_semi")
         silver = _from_date(silver, earliest)
     fresh = bronze.join(silver.select(*KEY), KEY, "left_anti")
-    return _append_silver(store, keyed.stamp_silver(fresh, load_ts))
+    return append_silver(store, keyed.stamp_silver(fresh, load_ts))
 
 
 def run_key_mode(store: TableStore, landing: DataFrame, through: dt.date | None = None, load_ts=None) -> list:
