@@ -46,14 +46,20 @@ def wide_schema(suffixes: list[str]) -> T.StructType:
     return T.StructType(fields)
 
 
+def _all_columns(spark: SparkSession, path: str) -> T.StructType:
+    """The columns of all files together: each extract may hold other symbols."""
+    return spark.read.option("mergeSchema", "true").parquet(path).schema
+
+
 def read_wide_extracts(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     """Read the wide extracts with a declared schema of the complete symbols only.
 
-    The physical column set comes from the Parquet footer; only metric columns of
-    symbols that have all five are declared, so everything else is pruned at the scan.
+    The physical column set comes from the Parquet footers; only metric columns of
+    symbols that have all five in some file are declared, so everything else is pruned at
+    the scan. A file without a symbol's columns has NULLs there and gives no bars for it.
     Returns the frame and the complete suffixes.
     """
-    complete, _ = wide_columns(spark.read.parquet(path).schema)
+    complete, _ = wide_columns(_all_columns(spark, path))
     return spark.read.schema(wide_schema(complete)).parquet(path), complete
 
 
@@ -124,8 +130,7 @@ def wide_extract_audit(
     columns; ``landed`` counts requested symbols that give at least one long bar. A
     symbol whose columns exist but whose closes are all NULL is neither.
     """
-    physical = spark.read.parquet(wide_path).schema
-    complete, _ = wide_columns(physical)
+    complete, _ = wide_columns(_all_columns(spark, wide_path))
     wide = spark.read.schema(wide_schema(complete)).parquet(wide_path)
     requests = wide_requests(fetch_runs)
     complete_set = F.array(*(F.lit(s) for s in complete)) if complete else F.array().cast("array<string>")

@@ -66,3 +66,14 @@ def test_symbol_suffix(spark):
         wide.symbol_suffix("s").alias("x")
     )
     assert [r.x for r in got.collect()] == ["jzq_b", "cmx", "zxv_de"]
+
+
+def test_files_with_different_symbols_all_load(spark, tmp_path):
+    """Two made-up extracts, each with columns for its own symbol only."""
+    path = str(tmp_path / "wide")
+    for extract, suffix in ((1, "aaa"), (2, "bbb_l")):
+        columns = ", ".join(f"{metric}_{suffix} double" for metric in schemas.MEASURES)
+        rows = [(extract, dt.date(2024, 1, 2), 1.0, 2.0, 0.5, 1.5, 10.0)]
+        spark.createDataFrame(rows, f"extract_id bigint, date date, {columns}").write.mode("append").parquet(path)
+    bars = wide.reshape_wide_bars(*wide.read_wide_extracts(spark, path), _runs(spark, {1: ["AAA", "BBB.L"], 2: ["AAA", "BBB.L"]}))
+    assert {(r["extract_id"], r["ticker"], r["close"]) for r in bars.collect()} == {(1, "AAA", 1.5), (2, "BBB.L", 1.5)}
