@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from marketlake.jobs import common
 from marketlake.operators import correlation as corr
 from marketlake.operators import cross_section, series, snapshots
+from marketlake.operators.backtest import momentum_backtest as backtest
+from marketlake.operators.tree import correlation_tree as strongest_links
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -64,6 +66,16 @@ def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.drawdown_episodes(*_inputs(spark, data_dir))
 
 
+def correlation_tree(spark: SparkSession, data_dir: str, min_days: int = 60) -> DataFrame:
+    """All tickers linked by their strongest return correlations into one tree."""
+    return strongest_links(corr.correlation(common.silver(spark, data_dir), with_days=True), min_days)
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly returns of the top tenth of tickers by their 30-day return, and of all tickers."""
+    return backtest(common.silver(spark, data_dir))
+
+
 def index_beta(spark: SparkSession, data_dir: str, index_ticker: str = "^CMX") -> DataFrame:
     """Beta and correlation of each ticker's daily returns to the benchmark index."""
     return series.index_beta(*_inputs(spark, data_dir), index_ticker)
@@ -413,3 +425,24 @@ CORRELATION_BY_SECTOR_SQL = common.GOLD_INPUTS_SQL + f""",
 SELECT da.sector, p.ticker_a, p.ticker_b, {common.r("p.c", 4)} AS correlation
 FROM pairs p JOIN dim da ON da.ticker = p.ticker_a JOIN dim db ON db.ticker = p.ticker_b
 WHERE da.sector = db.sector"""
+
+MOMENTUM_BACKTEST_SQL = "WITH " + common.SILVER_SQL + """,
+ends AS (SELECT max(date) AS start_date FROM valid GROUP BY date_trunc('month', date)),
+days AS (SELECT * FROM (SELECT start_date, lead(start_date) OVER (ORDER BY start_date) AS end_date FROM ends) WHERE end_date IS NOT NULL),
+closes AS (
+  SELECT d.start_date, d.end_date, v.ticker,
+         max(v.close) FILTER (WHERE v.date = d.start_date) AS bought,
+         arg_max(v.close, v.date) FILTER (WHERE v.date <= d.start_date - 30) AS base,
+         arg_max(v.close, v.date) AS sold
+  FROM days d JOIN valid v ON v.date <= d.end_date GROUP BY ALL),
+scored AS (
+  SELECT *, bought / base AS score, (sold / bought - 1) * 100 AS gain, count(*) OVER (PARTITION BY start_date) AS n,
+         row_number() OVER (PARTITION BY start_date ORDER BY bought / base DESC, ticker) AS place
+  FROM closes WHERE bought IS NOT NULL AND base IS NOT NULL),
+returns AS (
+  SELECT start_date, end_date, list(ticker ORDER BY place) FILTER (WHERE 10 * (place - 1) < n) AS picks,
+         avg(gain) FILTER (WHERE 10 * (place - 1) < n) AS return_pct, avg(gain) AS all_return_pct
+  FROM scored GROUP BY ALL)
+SELECT *, 100 * product(1 + return_pct / 100) OVER (ORDER BY start_date) AS value,
+       100 * product(1 + all_return_pct / 100) OVER (ORDER BY start_date) AS all_value
+FROM returns"""

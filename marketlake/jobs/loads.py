@@ -15,7 +15,7 @@ from marketlake.jobs import common, quality
 from marketlake.jobs import gold as gold_sql
 from marketlake.operators.keyed import keyed_silver
 from marketlake.operators.landing import BAR_COLUMNS, fetched_by_end_of
-from marketlake.plans import daily, gold, loads, refresh, repair
+from marketlake.plans import daily, gold, loads, refresh, repair, undo
 from marketlake.plans.dimension import upsert_ticker_dimension as upsert_dimension
 from marketlake.plans.tables import TableStore, fresh_root
 from marketlake.sources import read_bars as select_bars
@@ -195,6 +195,18 @@ def repair_watermark_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.silver_with_origin(store).select(*BAR_COLUMNS, "status", "origin")
 
 
+def undo_evening_load(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+    """Silver after the deliveries of one evening (default: the first) were taken back, with the request each row comes from."""
+    store, landing = _store(spark, "undo"), _landing(spark, data_dir)
+    loads.run_key_mode(store, landing)
+    if day is None:
+        day = common.feed(spark, data_dir).agg(utc_date(F.min("fetched_at"))).first()[0]
+    if day is not None:
+        undo.undo_evening_load(store, landing, day)
+    silver = store.read(loads.SILVER, loads.SILVER_TABLE)
+    return undo.with_fetch_id(silver, landing).select(*BAR_COLUMNS, "status", "fetch_id")
+
+
 def refresh_gold_tables(spark: SparkSession, data_dir: str, batch_date: dt.date | None = None, as_of=common.DEFAULT_AS_OF) -> DataFrame:
     """What an evening's load (default: the latest) changes in the stored gold tables, which held the state of the evening before."""
     store = _store(spark, "gold-refresh")
@@ -290,3 +302,8 @@ SELECT s.date, s.ticker, s.open, s.high, s.low, s.close, s.volume, s.status,
        CASE WHEN w.first_batch IS NULL THEN 'feed' WHEN f.b IS NULL OR w.first_batch < f.b THEN 'silver' ELSE 'bronze' END AS origin
 FROM silver s CROSS JOIN fail f
 LEFT JOIN (SELECT ticker, date, min(batch_date) AS first_batch FROM wm GROUP BY ticker, date) w ON w.ticker = s.ticker AND w.date = s.date"""
+
+UNDO_EVENING_LOAD_SQL = "WITH " + common.SILVER_SQL.replace(
+    "FROM landing)", "FROM landing WHERE batch_date > (SELECT min(CAST(timezone('UTC', fetched_at) AS DATE)) FROM bar_feed))", 1
+) + """
+SELECT date, ticker, open, high, low, close, volume, status, fetch_id FROM silver"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.jobs import common
 from marketlake.operators import audit, dimension, keyed, landing, quality, watermark
-from marketlake.plans.dimension import upsert_ticker_dimension as upsert
+from marketlake.plans.dimension import add_to_history, upsert_ticker_dimension as upsert
 from marketlake.plans.tables import TableStore, fresh_root
 from marketlake.sources import table_path, wide_extract_audit as audit_wide
 
@@ -190,6 +190,12 @@ def dimension_as_of(spark: SparkSession, data_dir: str, moment=None) -> DataFram
     return dimension.dimension_as_of(common.profiles(spark, data_dir), moment)
 
 
+def bars_with_past_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silver bar with the company attributes that held on its day, from a stored dimension history."""
+    history = add_to_history(TableStore(spark, fresh_root(spark, "dimension-history")), common.profiles(spark, data_dir))
+    return dimension.with_past_attributes(common.silver(spark, data_dir).select("date", "ticker", "close", "status"), history)
+
+
 def dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates that change a ticker's attributes, and which."""
     return dimension.dimension_changes(common.profiles(spark, data_dir))
@@ -397,3 +403,13 @@ SELECT f.ticker, f.date, f.close AS first_close, l.close AS latest_close,
 FROM f JOIN l USING (ticker, date)
 WHERE f.open IS DISTINCT FROM l.open OR f.high IS DISTINCT FROM l.high OR f.low IS DISTINCT FROM l.low
    OR f.close IS DISTINCT FROM l.close OR f.volume IS DISTINCT FROM l.volume"""
+
+BARS_WITH_PAST_ATTRIBUTES_SQL = "WITH " + common.SILVER_SQL + """,
+updates AS (SELECT DISTINCT ticker, company_name, sector, industry, currency, updated_at, update_id FROM ticker_profiles),
+paired AS (
+  SELECT s.date, s.ticker, s.close, s.status, u.* EXCLUDE (ticker), CAST(timezone('UTC', u.updated_at) AS DATE) <= s.date AS made
+  FROM silver s LEFT JOIN updates u ON u.ticker = s.ticker)
+SELECT date, ticker, close, status, company_name, sector, industry, currency, update_id FROM paired
+QUALIFY row_number() OVER (
+  PARTITION BY ticker, date
+  ORDER BY made DESC, CASE WHEN made THEN updated_at END DESC, CASE WHEN made THEN update_id END DESC, updated_at, update_id) = 1"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake import schemas
+from marketlake.functions import utc_date
 
 ATTRS = list(schemas.DIMENSION_ATTRIBUTES)
 
@@ -44,6 +45,27 @@ def dimension_as_of(updates: DataFrame, moment) -> DataFrame:
     return latest_attributes(updates.where(F.col("updated_at") <= F.lit(moment)))
 
 
+def attribute_versions(updates: DataFrame) -> DataFrame:
+    """Every distinct update with the UTC dates on which its attributes held: from ``valid_from`` up to, not including, ``valid_to``.
+
+    A day takes its last update by ``(updated_at, update_id)``, so an earlier one of that day has an
+    empty period. A ticker's first update also holds for all days before it, with a NULL
+    ``valid_from``, and the last one has no end.
+    """
+    w = Window.partitionBy("ticker").orderBy("updated_at", "update_id")
+    made = utc_date("updated_at")
+    distinct = updates.select("ticker", *ATTRS, "updated_at", "update_id").distinct()
+    return distinct.select("*", F.when(F.row_number().over(w) > 1, made).alias("valid_from"), F.lead(made).over(w).alias("valid_to"))
+
+
+def with_past_attributes(bars: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each bar with the attributes and ``update_id`` that held on its date; NULLs for a ticker without updates."""
+    held = versions.where("valid_from is null or valid_to is null or valid_from < valid_to").withColumnRenamed("ticker", "of")
+    since = F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("date"))
+    until = F.col("valid_to").isNull() | (F.col("date") < F.col("valid_to"))
+    return bars.join(held, (F.col("ticker") == F.col("of")) & since & until, "left").select(*bars.columns, *ATTRS, "update_id")
+
+
 def dimension_changes(updates: DataFrame) -> DataFrame:
     """Updates that change a ticker's attributes, and which attributes they change.
 

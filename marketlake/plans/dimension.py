@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake import schemas
-from marketlake.operators.dimension import latest_updates
+from marketlake.operators.dimension import attribute_versions, latest_updates
 from marketlake.plans.tables import TableStore, refresh_view
 
 DIMENSION = "dim_ticker"
+HISTORY = "dim_ticker_history"
 
 # The stored table also says which update each row comes from, so that a late older one can't replace it.
 DIMENSION_TABLE = T.StructType(
@@ -49,3 +50,15 @@ def compact_dimension(store: TableStore) -> None:
     rows = store.read(DIMENSION, DIMENSION_TABLE)
     if rows is not None:
         store.replace(DIMENSION, latest_updates(rows).select(*DIMENSION_TABLE.names))
+
+
+def add_to_history(store: TableStore, updates: DataFrame) -> DataFrame:
+    """Merge ``updates`` into the stored dimension history and return it: every update with its period of validity.
+
+    Updates may come in any order and more than once.
+    """
+    rows, stored = updates.select(*DIMENSION_TABLE.names), store.read(HISTORY)
+    if stored is not None:
+        rows = rows.unionByName(stored.select(*DIMENSION_TABLE.names))
+    store.replace(HISTORY, attribute_versions(rows))
+    return store.read(HISTORY)

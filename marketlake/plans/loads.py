@@ -31,6 +31,7 @@ from marketlake.sources.vendor import read_bars
 log = logging.getLogger("marketlake.loads")
 
 LANDING, BRONZE, SILVER, PROGRESS, FLAGGED = "landing", "bronze", "silver", "load_progress", "flagged_rows"
+WITHDRAWN = "withdrawn_days"
 
 # Stored bronze and silver carry the batch that wrote each row, for audits and replays.
 _STORED = [T.StructField("batch_date", T.DateType()), T.StructField(YEAR, T.IntegerType())]
@@ -166,9 +167,10 @@ def load_bronze_by_key(store: TableStore, landing: DataFrame) -> LoadReport:
     """Insert landing rows whose (ticker, date) bronze lacks; existing rows win.
 
     Within the input the earliest delivery of a key is kept. Reports inserted and
-    skipped counts per batch; a rerun inserts nothing.
+    skipped counts per batch; a rerun inserts nothing. Deliveries of withdrawn days are passed over.
     """
     store.create(BRONZE, BRONZE_TABLE)
+    landing = without_withdrawn_days(store, landing)
     bronze = _from_earliest(store.read(BRONZE, BRONZE_TABLE), landing)
     kept = keyed.first_deliveries(landing).join(bronze.select(*KEY), KEY, "left_anti")
     delta = _checkpointed(kept.select(*BAR_COLUMNS, "batch_date", _year()))
@@ -281,4 +283,22 @@ def flagged_rows(store: TableStore, batches: list | None = None) -> DataFrame:
     return listed if batches is None else listed.where(F.col("batch_date").isin(batches))
 
 
+def withdraw_day(store: TableStore, day: dt.date) -> None:
+    """Note that everything fetched on UTC date ``day`` is faulty."""
+    if day not in _withdrawn_days(store):
+        store.append(WITHDRAWN, store.spark.createDataFrame([(day,)], "batch_date date").coalesce(1))
+
+
+def without_withdrawn_days(store: TableStore, landing: DataFrame) -> DataFrame:
+    """The deliveries of all days but the withdrawn ones."""
+    days = _withdrawn_days(store)
+    return landing.where(~F.col("batch_date").isin(days)) if days else landing
+
+
+def _withdrawn_days(store: TableStore) -> list[dt.date]:
+    """One entry per evening that was ever taken back."""
+    noted = store.read(WITHDRAWN, "batch_date date")
+    return [] if noted is None else [r[0] for r in noted.distinct().collect()]
+
+
 _PROGRESS = "fetch_id bigint, batch_date date"
