@@ -49,10 +49,13 @@ class ToxicityModel:
     bias: float
     known: np.ndarray
 
-    def embed(self, words: np.ndarray) -> np.ndarray:
-        """(words, 2 * HALF); a word that either table doesn't know is all zeros."""
+    def known_places(self, words: np.ndarray) -> np.ndarray:
+        """Where in a text the words stand that both tables know."""
+        return np.flatnonzero(self.known[0][words[0]] & self.known[1][words[1]])
+
+    def embed(self, words: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """(words, 2 * HALF); all zeros but at the places `at`, those of known words."""
         vectors = np.zeros((words.shape[1], 2 * HALF), np.float32)
-        at = np.flatnonzero(self.known[0][words[0]] & self.known[1][words[1]])
         vectors[at, :HALF] = self.tables[0][words[0][at]]
         vectors[at, HALF:] = self.tables[1][words[1][at]]
         return vectors
@@ -67,7 +70,7 @@ class ToxicityModel:
                 places.append(np.full(FILTERS, -1))
                 continue
             answers = sum(vectors[i:i + n] @ weights[i] for i in range(width))
-            at = answers.argmax(0)
+            at = np.ascontiguousarray(answers.T).argmax(1)  # far quicker along rows
             top = answers[at, np.arange(FILTERS)]
             tops.append(np.maximum(top, 0))
             places.append(np.where(top > 0, at, -1))
@@ -75,7 +78,8 @@ class ToxicityModel:
 
     def logit(self, codes: np.ndarray) -> float:
         """The raw answer for a whole text; a text without words gets the bias."""
-        return float(self.pooled(self.embed(buckets(codes)))[0] @ self.output + self.bias)
+        words = buckets(codes)
+        return float(self.pooled(self.embed(words, self.known_places(words)))[0] @ self.output + self.bias)
 
 
 def _fresh_model(words: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
@@ -100,25 +104,30 @@ def train_network(words: list[np.ndarray], labels: np.ndarray, epochs: int = 6,
     """Gradient descent over single texts; only the words that filters picked are changed. Both classes weigh the same."""
     model = _fresh_model(words, labels)
     shares = np.bincount(labels, minlength=2) / len(labels)
+    known = [model.known_places(w).astype(np.int32) for w in words]
     shuffle = np.random.default_rng(13)
     for epoch in range(epochs):
         for i in shuffle.permutation(len(words)):
-            vectors = model.embed(words[i])
+            vectors = model.embed(words[i], known[i])
             tops, places = model.pooled(vectors)
             chance = 1 / (1 + np.exp(-np.clip(tops @ model.output + model.bias, -30, 30)))
             error = (chance - labels[i]) * min(5.0, 0.5 / max(shares[labels[i]], 1e-3)) * rate / (1 + epoch)
             back = error * model.output
             model.output -= error * tops
             model.bias -= error
-            for k in np.flatnonzero(places >= 0):
-                width, f = divmod(k, FILTERS)
-                for offset in range(WIDTHS[width]):
-                    at = places[k] + offset
-                    change = back[k] * model.filters[width][offset][:, f]
-                    model.filters[width][offset][:, f] -= back[k] * vectors[at]
-                    if model.known[0][words[i][0, at]] and model.known[1][words[i][1, at]]:
-                        model.tables[0][words[i][0, at]] -= change[:HALF]
-                        model.tables[1][words[i][1, at]] -= change[HALF:]
+            for width, weights in enumerate(model.filters):
+                first = width * FILTERS
+                used = np.flatnonzero(places[first:first + FILTERS] >= 0)
+                if not len(used):
+                    continue
+                at = places[first + used][:, None] + np.arange(WIDTHS[width])
+                step = back[first + used][:, None, None]
+                change = step * weights[:, :, used].transpose(2, 0, 1)
+                weights[:, :, used] -= (step * vectors[at]).transpose(1, 2, 0)
+                rows = words[i][:, at]
+                both = model.known[0][rows[0]] & model.known[1][rows[1]]
+                np.subtract.at(model.tables[0], rows[0][both], change[both][:, :HALF])
+                np.subtract.at(model.tables[1], rows[1][both], change[both][:, HALF:])
     return model
 
 
