@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.plans.tables import fresh_root
+from marketlake.plans.tables import stored
+
+__all__ = ["read", "sample_place", "stored"]
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,16 +15,6 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """The frame, written as Parquet to the shared folder and read again.
-
-    Later steps don't recompute it, it outlives lost executors, and joins know its true size.
-    """
-    folder = fresh_root(frame.sparkSession, "step")
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
-
-
 def sample_place(key: str) -> Column:
     """A number from 0 to below 1 by a hash of the key: rows below a share are an even sample of that share."""
     return F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) / (1 << 30)

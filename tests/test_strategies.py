@@ -3,12 +3,13 @@
 import datetime as dt
 import random
 
+import pyarrow as pa
 import pytest
 
 from marketlake import schemas
 from marketlake.operators.backtest import momentum_backtest
 from marketlake.operators.dimension import with_past_attributes
-from marketlake.operators.tree import correlation_tree
+from marketlake.operators.tree import correlation_tree, strongest_of_task
 from marketlake.plans.dimension import add_to_history
 from marketlake.plans.tables import TableStore, fresh_root
 from tests.helpers import D, as_set, bars_frame
@@ -37,6 +38,17 @@ def test_tree_equals_one_built_pair_by_pair(spark, tickers, share, seed):
     assert as_set(correlation_tree(spark.createDataFrame(pairs, PAIRS))) == tree_by_hand(pairs, 60)
 
 
+@pytest.mark.parametrize("gathered", [1, 500, 10_000])
+def test_a_task_keeps_only_pairs_that_may_be_in_the_tree(gathered):
+    draw = random.Random(4)
+    names = [f"T{i}" for i in range(50)]
+    pairs = [(a, b, round(draw.uniform(-1, 1), 1), 60) for i, a in enumerate(names) for b in names[i + 1:]]
+    pairs = [(min(a, b), max(a, b), c, days) for a, b, c, days in pairs]
+    rows = pa.table(dict(zip(["ticker_a", "ticker_b", "correlation", "shared_days"], map(list, zip(*pairs)))))
+    kept = {tuple(r.values()) for batch in strongest_of_task(gathered)(iter(rows.to_batches(100))) for r in batch.to_pylist()}
+    assert kept == tree_by_hand(pairs, 60)
+
+
 def test_no_pairs_give_no_tree(spark):
     assert correlation_tree(spark.createDataFrame([], PAIRS)).count() == 0
 
