@@ -13,7 +13,7 @@ from marketlake.operators.keyed import first_deliveries
 from marketlake.operators.landing import landing_rows
 from marketlake.plans import gold, loads
 from marketlake.plans.dimension import DIMENSION, compact_dimension, current_dimension, upsert_ticker_dimension
-from marketlake.plans.tables import TableStore
+from marketlake.plans.tables import TableStore, dealt_by_range
 
 log = logging.getLogger("marketlake.daily")
 
@@ -100,7 +100,7 @@ def compact_silver(store: TableStore, as_of: dt.date | None = None) -> None:
     only once it is complete. No load may run meanwhile.
     """
     store.create(loads.SILVER, loads.SILVER_TABLE)
-    store.replace(loads.SILVER, store.read(loads.SILVER, loads.SILVER_TABLE))
+    store.replace(loads.SILVER, dealt_by_range(store.read(loads.SILVER, loads.SILVER_TABLE)))
     compact_dimension(store)
     publish_views(store, as_of)
 

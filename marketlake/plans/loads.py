@@ -230,24 +230,27 @@ def load_history_by_key(store: TableStore, deliveries: DataFrame) -> dict:
 
 
 def load_silver_by_key(
-    store: TableStore, load_ts: dt.datetime | None = None, scope: DataFrame | None = None
+    store: TableStore, load_ts: dt.datetime | None = None, scope: DataFrame | None = None, scope_is_all: bool = False
 ) -> LoadReport:
     """Validate bronze rows whose (ticker, date) silver lacks and append them, flagged.
 
     ``scope`` (a frame with ``ticker, date``) limits the step to those keys, e.g. the
     keys of one streaming micro-batch; bronze rows of the scope that an interrupted run
-    left out of silver are picked up too.
+    left out of silver are picked up too. ``scope_is_all`` tells that bronze has no other
+    keys, which saves the lookup.
     """
     store.create(SILVER, SILVER_TABLE)
     silver = store.read(SILVER, SILVER_TABLE)
     bronze = store.read(BRONZE, BRONZE_TABLE)
     if bronze is None:
         return LoadReport()
-    if scope is not None:
+    if scope_is_all:
+        bronze = bronze.dropna(subset=KEY)  # as a lookup would
+    elif scope is not None:
         earliest = scope.agg(F.min("date")).first()[0]
         bronze = _from_date(bronze, earliest).join(scope.select(*KEY).distinct(), KEY, "left_semi")
         silver = _from_date(silver, earliest)
-    fresh = bronze.join(silver.select(*KEY), KEY, "left_anti")
+    fresh = bronze if silver.isEmpty() else bronze.join(silver.select(*KEY), KEY, "left_anti")
     return append_silver(store, keyed.stamp_silver(fresh, load_ts))
 
 
@@ -270,8 +273,9 @@ def run_key_mode(store: TableStore, landing: DataFrame, through: dt.date | None
     batches = [r[0] for r in pending.select("batch_date").distinct().orderBy("batch_date").collect()]
     if not batches:
         return []
+    first = store.read(BRONZE, BRONZE_TABLE).isEmpty()
     load_bronze_by_key(store, pending)
-    load_silver_by_key(store, load_ts, scope=pending)
+    load_silver_by_key(store, load_ts, scope=pending, scope_is_all=first)
     store.append(PROGRESS, pending.select("fetch_id", "batch_date").distinct())
     return batches
 
