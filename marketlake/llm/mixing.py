@@ -148,3 +148,18 @@ def training_copies(plan: DataFrame) -> DataFrame:
 def in_training_order(copies: DataFrame) -> DataFrame:
     """Rows with a struct `row` and a `position`, range-sorted by position; ties by doc_id."""
     return copies.repartitionByRange("position").sortWithinPartitions("position", "row.doc_id")
+
+
+def with_words_before(copies: DataFrame, size: str) -> DataFrame:
+    """The copies in training order, with `words_before`: how many words a trainer has read when it comes to a copy.
+
+    `size` names the field of `row` with a copy's words. The ordered mix is stored; running sums are taken
+    over its ranges and within each, so no task sees it whole.
+    """
+    ordered = stored(in_training_order(copies).withColumn("lot", F.spark_partition_id()))
+    words = F.col(f"row.{size}")
+    lots = ordered.groupBy("lot").agg(F.sum(words).alias("held"))  # one row per range
+    lots = lots.select("lot", (F.sum("held").over(Window.orderBy("lot")) - F.col("held")).alias("earlier"))
+    upto = Window.partitionBy("lot").orderBy("position", "row.doc_id", words).rowsBetween(Window.unboundedPreceding, 0)
+    inside = ordered.withColumn("inside", F.sum(words).over(upto) - words)
+    return inside.join(F.broadcast(lots), "lot").select("row", "position", (F.col("earlier") + F.col("inside")).alias("words_before"))

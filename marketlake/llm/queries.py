@@ -36,12 +36,15 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a mix of all sources takes of each document, with the training time of its first copy."""
+    """What the mix of all sources, put in training order, holds of each document, and when its first copy comes."""
     documents = read(spark, data_dir, "documents")
     sized = documents.select("doc_id", "source", mixing.word_count(F.col("text")).alias("words"))
     plan = mixing.plan_mix(sized, F.col("words"))
-    return plan.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.size("positions")).alias("taken"),
-                       F.get("positions", F.lit(0)).alias("first_position"))
+    plan = stored(plan.withColumn("row", F.struct("row.*", F.monotonically_increasing_id().alias("at"))))  # doc_id may be null or repeated
+    mix = mixing.with_words_before(mixing.training_copies(plan), "words")
+    held = mix.groupBy("row.at").agg(F.sum("row.words").alias("taken"), F.min_by("position", "words_before").alias("first_position"), F.min("words_before").alias("words_before"))
+    found = plan.select("row.at", "row.doc_id", "size", "source_size", "target").join(held, "at", "left")
+    return found.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"), "first_position", "words_before")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

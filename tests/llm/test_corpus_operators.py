@@ -9,6 +9,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from marketlake.llm import exact_dedup, line_dedup, mixing, simhash, warc
+from marketlake.llm.queries import source_mix
 
 LONG = " ".join(f"w{i}" for i in range(60))
 DOCUMENTS = "doc_id long, text string, source string"
@@ -136,3 +137,14 @@ def test_archives_round_trip(spark, tmp_path):
     plain = b"".join(zstandard.ZstdDecompressor().stream_reader(io.BytesIO(f.read_bytes()), read_across_frames=True).read() for f in sorted(tmp_path.iterdir()))
     assert plain.count(b"WARC/1.1\r\n") == len(rows)
     assert warc.unpack(warc.pack(pages.limit(0))).count() == 0
+
+
+def test_the_source_mix_is_put_in_training_order(spark, tmp_path):
+    rows = [(i if i % 9 else None, f"s{i % 3}", "word " * (i % 11)) for i in range(300)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = source_mix(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows)
+    taken = sorted((r for r in found if r["taken"]), key=lambda r: r["words_before"])
+    assert taken[0]["words_before"] == 0 and len({r["words_before"] for r in taken}) == len(taken)
+    assert [r["first_position"] for r in taken] == sorted(r["first_position"] for r in taken)
+    assert taken[-1]["words_before"] < sum(r["taken"] for r in found)
