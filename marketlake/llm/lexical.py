@@ -49,8 +49,8 @@ class Items:
 def item_blocks(items: DataFrame, block_terms: int = BLOCK_TERMS) -> Iterator[Items]:
     """`items` (item_id, text) in blocks of about `block_terms` terms."""
     texts = items.select("item_id", "text")
-    length = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = length // (4 * block_terms) + 1  # a term and what follows it take four characters or more, as a rule
+    held = texts.agg(F.sum(F.regexp_count("text", F.lit(TERM.pattern)))).first()[0] or 0
+    blocks = held // block_terms + 1
     for block in range(blocks):
         found = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         vocabulary, holders = {}, []
