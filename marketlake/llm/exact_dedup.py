@@ -115,13 +115,14 @@ def _groups(entries: DataFrame, buckets: int) -> DataFrame:
 def snapshot(entries: DataFrame) -> Snapshot:
     """The snapshot of a frame of (doc_id, digest); its two frames can be saved as tables."""
     buckets = max(LEAST_BUCKETS, entries.count() // BUCKET_DIGESTS)
-    groups = _groups(entries, buckets).checkpoint()
+    groups = stored(_groups(entries, buckets))
 
     def build(keys: pd.DataFrame) -> pd.DataFrame:
         seed, segment, table = fuse_filter(keys["key"].to_numpy().view(np.uint64))
         return pd.DataFrame({"bucket": keys["bucket"].iloc[:1], "seed": seed, "segment": segment, "slots": [table.tobytes()]})
 
-    return Snapshot(groups, groups.select("bucket", "key").groupBy("bucket").applyInPandas(build, FILTER), buckets)
+    # Stored, so that a task which tests a batch doesn't build the filters too, in a second Python worker.
+    return Snapshot(groups, stored(groups.select("bucket", "key").groupBy("bucket").applyInPandas(build, FILTER)), buckets)
 
 
 def screen(groups: DataFrame, old: Snapshot) -> DataFrame:
@@ -140,8 +141,8 @@ def screen(groups: DataFrame, old: Snapshot) -> DataFrame:
 
 def group_with_snapshot(entries: DataFrame, old: Snapshot) -> DataFrame:
     """(digest, keep_id, group_size) over a snapshot and a new batch of (doc_id, digest)."""
-    new = _groups(entries, old.buckets).checkpoint()
-    seen = screen(new, old).join(old.groups.select("digest", "last_id", "copies"), "digest").checkpoint()
+    new = stored(_groups(entries, old.buckets))
+    seen = stored(screen(new, old).join(old.groups.select("digest", "last_id", "copies"), "digest"))
     both = new.select("digest", "last_id", "copies").unionByName(seen)
     known = old.groups.select("digest", "last_id", "copies").join(seen.select("digest"), "digest", "left_anti")
     merged = both.groupBy("digest").agg(F.max("last_id").alias("keep_id"), F.sum("copies").alias("group_size"))
@@ -169,8 +170,8 @@ def deduplicate(older: DataFrame, newer: DataFrame) -> DataFrame:
     Null ids stay only where the whole group has none; rows that repeat id and text stay
     together. A text whose bytes differ from the kept row's, though the digest is the same, stays.
     """
-    old, new = digests(older).checkpoint(), digests(newer).checkpoint()
-    groups = group_with_snapshot(new, snapshot(old)).checkpoint()
+    old, new = stored(digests(older)), stored(digests(newer))
+    groups = stored(group_with_snapshot(new, snapshot(old)))
     apart = differing(older.select("doc_id", "text").unionByName(newer.select("doc_id", "text")), groups)
     apart = apart.distinct().select(F.col("doc_id").alias("own_id"), F.col("digest").alias("own_digest"))
     rows = old.unionByName(new).join(groups, "digest")

@@ -6,6 +6,7 @@ import io
 import os
 
 from marketlake.jobs import common, gold
+from marketlake.llm import exact_dedup
 from marketlake.sources import read_bars
 
 
@@ -53,3 +54,10 @@ def test_correlation_has_no_pair_join(spark, data_root):
     plan = _plan(correlation.pair_correlations(correlation.daily_return_fractions(silver), 2))
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
     assert "FlatMapGroupsInPandas" in plan
+
+
+def test_a_batch_of_texts_meets_filters_that_are_built_once(spark):
+    entries = exact_dedup.digests(spark.createDataFrame([(i, f"text {i % 3}") for i in range(9)], "doc_id long, text string"))
+    old = exact_dedup.snapshot(entries)
+    plan = _plan(exact_dedup.screen(old.groups, old))
+    assert "FlatMapCoGroupsInPandas" in plan and "FlatMapGroupsInPandas" not in plan
