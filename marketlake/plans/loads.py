@@ -3,7 +3,7 @@
 Every step takes any number of landing batches at once; the operators it uses give
 the same table as applying the batches one evening at a time (see
 ``marketlake.operators.keyed`` and ``marketlake.operators.watermark``). A step writes
-only what is new and never rewrites an append table. Each delta is checkpointed to
+only what is new and never rewrites an append table. Each delta is stored in
 the shared checkpoint folder before it is counted and appended, so the counts and
 the append see the same rows even if the anti-join against the target would read
 differently afterwards or an executor is lost.
@@ -25,7 +25,7 @@ from marketlake.functions import bar_status, whole_volume
 from marketlake.operators import keyed, watermark
 from marketlake.operators.keyed import KEY
 from marketlake.operators.landing import BAR_COLUMNS, landing_batch
-from marketlake.plans.tables import YEAR, TableStore, dated_from, high_water_mark, refresh_view
+from marketlake.plans.tables import YEAR, TableStore, dated_from, high_water_mark, refresh_view, stored
 from marketlake.sources.vendor import read_bars
 
 log = logging.getLogger("marketlake.loads")
@@ -82,10 +82,6 @@ def _year():
     return F.year("date").alias(YEAR)
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
 def load_bronze_watermark(store: TableStore, landing: DataFrame) -> LoadReport:
     """Append landing rows dated after bronze's latest date (the date watermark).
 
@@ -95,7 +91,7 @@ def load_bronze_watermark(store: TableStore, landing: DataFrame) -> LoadReport:
     """
     created = store.create(BRONZE, BRONZE_TABLE)
     start = high_water_mark(store.read(BRONZE, BRONZE_TABLE))
-    delta = _checkpointed(
+    delta = stored(
         watermark.watermark_appends(landing, start).select(*BAR_COLUMNS, "batch_date", _year())
     )
     counts = delta.groupBy("batch_date").agg(F.count("*").alias("inserted")).orderBy("batch_date").collect()
@@ -141,7 +137,7 @@ def load_silver_watermark(store: TableStore, load_ts: dt.datetime | None = None)
 
 def append_silver(store: TableStore, stamped: DataFrame, failure=None) -> LoadReport:
     """Append flagged rows with their ``batch_date``, list the invalid ones and let the views see them."""
-    delta = _checkpointed(stamped.select(*(f.name for f in SILVER_TABLE.fields)))
+    delta = stored(stamped.select(*(f.name for f in SILVER_TABLE.fields)))
     counts = (
         delta.groupBy("batch_date")
         .agg(
@@ -173,7 +169,7 @@ def load_bronze_by_key(store: TableStore, landing: DataFrame) -> LoadReport:
     landing = without_withdrawn_days(store, landing)
     bronze = _from_earliest(store.read(BRONZE, BRONZE_TABLE), landing)
     kept = keyed.first_deliveries(landing).join(bronze.select(*KEY), KEY, "left_anti")
-    delta = _checkpointed(kept.select(*BAR_COLUMNS, "batch_date", _year()))
+    delta = stored(kept.select(*BAR_COLUMNS, "batch_date", _year()))
     inserted = delta.groupBy("batch_date").agg(F.count("*").alias("inserted"))
     rows = landing.groupBy("batch_date").agg(F.count("*").alias("rows"))
     counts = (
@@ -221,7 +217,7 @@ def load_history_by_key(store: TableStore, deliveries: DataFrame) -> dict:
     size = rows.agg(F.count("*").alias("rows"), F.min("date").alias("earliest")).first()
     history = _from_date(store.read(BAR_HISTORY, BAR_HISTORY_TABLE), size["earliest"])
     fresh = kept.join(history.select(*KEY), KEY, "left_anti").select("*", bar_status().alias("status"), _year())
-    delta = _checkpointed(fresh.select(*BAR_HISTORY_TABLE.names))
+    delta = stored(fresh.select(*BAR_HISTORY_TABLE.names))
     inserted = delta.count()
     if inserted:
         store.append(BAR_HISTORY, delta)

@@ -210,3 +210,9 @@ def test_restatement_impact(spark):
         ("A", D(2024, 1, 2)): (10.0, "valid", "valid"),
         ("B", D(2024, 1, 3)): (None, "invalid_price", "valid"),
     }
+
+
+def test_a_load_keeps_its_new_rows_as_parquet(spark, store):
+    loads.load_bronze_by_key(store, landing.landing_rows(_feed(spark, [(1, D(2024, 1, 2), D(2024, 1, 2), "AAA", -1.0)])))
+    invalid = loads.load_silver_by_key(store).invalid
+    assert invalid.count() == 1 and invalid.inputFiles()
