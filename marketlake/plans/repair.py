@@ -12,7 +12,7 @@ from marketlake import schemas
 from marketlake.operators import keyed
 from marketlake.operators.keyed import KEY
 from marketlake.plans import loads
-from marketlake.plans.tables import YEAR, TableStore
+from marketlake.plans.tables import YEAR, TableStore, stored
 
 log = logging.getLogger("marketlake.repair")
 
@@ -46,7 +46,7 @@ def repair_watermark_history(store: TableStore, landing: DataFrame) -> dict[str,
     is kept; later loads of any kind go on from the repaired tables. Nothing is written where nothing is amiss.
     """
     bronze, silver = store.read(loads.BRONZE, loads.BRONZE_TABLE), store.read(loads.SILVER, loads.SILVER_TABLE)
-    keys = reconcile(landing, bronze, silver).checkpoint()
+    keys = stored(reconcile(landing, bronze, silver))
     if not keys.where(F.col("copies") != 1).isEmpty():
         store.replace(loads.BRONZE, keys.where(F.col("batch_date").isNotNull()).select(*loads.BRONZE_TABLE.names))
     missing = keys.where(F.col("origin") != "silver")
