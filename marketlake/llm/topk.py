@@ -2,10 +2,11 @@
 
 The dimensions of the vectors are cut into slices, and each slice is searched by tasks of its
 own, which see only their part of the vectors. First, every slice sends the best few entries of
-its list; the k-th best of their full scores is a score that the answer is known to reach. Then
-that cutoff, divided evenly among the slices, goes back to them: a row whose part is below it in
-every slice can't reach the total, and all others are sent. Last, the parts that are still
-missing are computed for those rows alone, and the best k stay.
+each block of rows; the k-th best of their full scores is a score that the answer is known to
+reach. Entries from all blocks bring it close to the answer's own k-th score, so that few others
+need a look. Then that cutoff, divided evenly among the slices, goes back to them: a row whose
+part is below it in every slice can't reach the total, and all others are sent. Last, the parts
+that are still missing are computed for those rows alone, and the best k stay.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def _parts(queries: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
 
 
 def local_lists(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
-    """The k best entries of each query in each slice, other than its own; both frames are `sliced`."""
+    """Each query's k best entries of every block of rows in each slice, other than its own; both frames are `sliced`."""
 
     def heads(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
         parts = _parts(q, r)
@@ -51,9 +52,7 @@ def local_lists(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
         np.put_along_axis(chosen, np.argpartition(-ranked.astype(np.float64), min(k, len(r)) - 1, axis=1)[:, :k], True, axis=1)
         return _entries(parts, chosen, q, r)
 
-    order = Window.partitionBy("query_id", "slice").orderBy(F.desc("part"), "vec_id")
-    found = in_grid(queries, rows, heads, ENTRIES, ("slice",))
-    return found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).drop("place")
+    return in_grid(queries, rows, heads, ENTRIES, ("slice",))
 
 
 def sufficient_entries(queries: DataFrame, rows: DataFrame, cutoffs: DataFrame) -> DataFrame:

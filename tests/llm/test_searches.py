@@ -53,6 +53,16 @@ def test_rows_below_the_cutoff_in_every_slice_are_not_sent(vectors):
     assert len({(q, i) for q, i, _, _ in expected}) < len(asked) * len(whole) / 3
 
 
+def test_every_block_of_rows_sends_its_best_entries(vectors, monkeypatch):
+    ready, whole = vectors
+    monkeypatch.setattr("marketlake.llm.vectors.ROW_BLOCK", 200)  # four blocks in each of the two slices
+    queries, rows = (stored(topk.sliced(f, 8)) for f in (ready.where("vec_id % 50 = 0"), ready))
+    sent = topk.local_lists(queries, rows, 5).groupBy("query_id", "slice").count().collect()
+    assert len(sent) == 2 * sum(q % 50 == 0 for q in whole) and all(row["count"] == 4 * 5 for row in sent)
+    expected = [(q, rank + 1, i, s) for q in whole if q % 50 == 0 for rank, (s, i) in enumerate(ranked(whole, q)[:5])]
+    assert sorted(map(tuple, topk.top_k(ready.where("vec_id % 50 = 0"), ready, 5).collect())) == sorted(expected)
+
+
 def test_hard_negatives_equal_brute_force(vectors):
     ready, whole = vectors
     expected = []
