@@ -103,8 +103,8 @@ class Snapshot:
 
 
 def digests(documents: DataFrame) -> DataFrame:
-    """(doc_id, digest): the SHA-256 of each text with A-Z in lower case."""
-    return documents.select("doc_id", F.sha2(ascii_lower("text"), 256).alias("digest"))
+    """(doc_id, digest, text_hash): the SHA-256 of each text with A-Z in lower case, and a short hash of the text as it is."""
+    return documents.select("doc_id", F.sha2(ascii_lower("text"), 256).alias("digest"), F.xxhash64("text").alias("text_hash"))
 
 
 def _groups(entries: DataFrame, buckets: int) -> DataFrame:
@@ -149,14 +149,23 @@ def group_with_snapshot(entries: DataFrame, old: Snapshot) -> DataFrame:
     return merged.unionByName(known.select("digest", F.col("last_id").alias("keep_id"), F.col("copies").alias("group_size")))
 
 
-def differing(documents: DataFrame, groups: DataFrame) -> DataFrame:
+def repeated_texts(documents: DataFrame, entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """(doc_id, bytes, digest, keep_id, parts) of the documents whose digest others have too; `entries` are their `digests`.
+
+    They are found by the short hash, so that all other texts stay where they are while few repeat.
+    """
+    repeated = groups.where("group_size > 1").select("digest", "keep_id", F.ceil(F.col("group_size") / COPIES_AT_ONCE).alias("parts"))
+    wanted = stored(entries.select("text_hash", "digest").distinct().join(repeated, "digest"))
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(wanted, "text_hash")
+    return texts.select("doc_id", ascii_lower("text").alias("bytes"), "digest", "keep_id", "parts").where(F.sha2("bytes", 256) == F.col("digest"))
+
+
+def differing(documents: DataFrame, entries: DataFrame, groups: DataFrame) -> DataFrame:
     """(doc_id, digest) of documents whose bytes differ from those of the row that their digest keeps.
 
     Copies of a text are dealt into parts of about `COPIES_AT_ONCE`, each with the kept text beside it.
     """
-    repeated = groups.where("group_size > 1").select("digest", "keep_id", F.ceil(F.col("group_size") / COPIES_AT_ONCE).alias("parts"))
-    texts = documents.select("doc_id", ascii_lower("text").alias("bytes")).withColumn("digest", F.sha2("bytes", 256))
-    copies = stored(texts.join(repeated, "digest").withColumn("part", F.pmod(F.monotonically_increasing_id(), "parts")))
+    copies = stored(repeated_texts(documents, entries, groups).withColumn("part", F.pmod(F.monotonically_increasing_id(), "parts")))
     kept = copies.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("digest", "parts").agg(F.first("bytes").alias("kept"))
     kept = stored(kept.select("digest", "kept", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
     return copies.join(kept, ["digest", "part"]).where("bytes != kept").select("doc_id", "digest")
@@ -172,9 +181,10 @@ def deduplicate(older: DataFrame, newer: DataFrame) -> DataFrame:
     """
     old, new = stored(digests(older)), stored(digests(newer))
     groups = stored(group_with_snapshot(new, snapshot(old)))
-    apart = differing(older.select("doc_id", "text").unionByName(newer.select("doc_id", "text")), groups)
+    entries = old.unionByName(new)
+    apart = differing(older.select("doc_id", "text").unionByName(newer.select("doc_id", "text")), entries, groups)
     apart = apart.distinct().select(F.col("doc_id").alias("own_id"), F.col("digest").alias("own_digest"))
-    rows = old.unionByName(new).join(groups, "digest")
+    rows = entries.join(groups, "digest")
     rows = rows.join(apart, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("digest") == F.col("own_digest")), "left")
     alone = F.col("own_digest").isNotNull()
     keep_id = F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id"))

@@ -5,6 +5,8 @@ import datetime as dt
 import io
 import os
 
+from pyspark.sql import functions as F
+
 from marketlake.jobs import common, gold
 from marketlake.llm import exact_dedup
 from marketlake.sources import read_bars
@@ -61,3 +63,13 @@ def test_a_batch_of_texts_meets_filters_that_are_built_once(spark):
     old = exact_dedup.snapshot(entries)
     plan = _plan(exact_dedup.screen(old.groups, old))
     assert "FlatMapCoGroupsInPandas" in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_texts_that_do_not_repeat_are_not_moved(spark):
+    texts = spark.createDataFrame([(i, f"Text {max(i, 2)}") for i in range(9)], "doc_id long, text string")
+    entries = exact_dedup.digests(texts)
+    groups = exact_dedup.snapshot(entries).groups.select("digest", F.col("last_id").alias("keep_id"), F.col("copies").alias("group_size"))
+    repeated = exact_dedup.repeated_texts(texts, entries, groups)
+    assert sorted((r["doc_id"], r["bytes"], r["keep_id"]) for r in repeated.collect()) == [(i, "text 2", 2) for i in range(3)]
+    plan = _plan(repeated)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
